@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..functions.text import strip_whitespace
+from ..session import ship_package
 
 _CACHE: dict[str, object] = {}
 
@@ -46,6 +47,7 @@ def embed_column(text: Column, encoder_factory: Callable[[], object]) -> Column:
 
 def embed_text(df: DataFrame, column: str, encoder_factory, out: str = "embedding") -> DataFrame:
     """Add ``out`` with the embedding of ``column``."""
+    ship_package(df.sparkSession)
     return df.withColumn(out, embed_column(F.col(column), encoder_factory))
 
 
@@ -56,6 +58,7 @@ def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], C
     A call that raises or runs past ``timeout_s`` gives a null response and an error text
     starting with 'ERROR: '; the other rows are unaffected and the job continues.
     """
+    ship_package(df.sparkSession)
     out_cols = list(keep)
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in out_cols]
                        + ["response string", "error string"])
@@ -87,7 +90,7 @@ def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], C
         finally:
             pool.shutdown(wait=False)
 
-    return df.select(*out_cols, prompt).mapInPandas(_generate, schema)
+    return df.select(*dict.fromkeys([*out_cols, prompt])).mapInPandas(_generate, schema)
 
 
 def tokenize_column(text: Column, tokenizer_factory) -> Column:
@@ -105,6 +108,7 @@ def tokenize_column(text: Column, tokenizer_factory) -> Column:
 def tokenize_examples(df: DataFrame, tokenizer_factory, max_tokens: int = 2048, text: str = "text",
                       keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Tokens cut to the context length: ``tokens``, ``n_tokens`` and ``truncated``."""
+    ship_package(df.sparkSession)
     full = df.select(*keep, tokenize_column(F.col(text), tokenizer_factory).alias("_all"))
     return full.select(*keep, F.slice("_all", 1, max_tokens).alias("tokens"),
                        F.least(F.size("_all"), F.lit(max_tokens)).cast("int").alias("n_tokens"),

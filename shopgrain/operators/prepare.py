@@ -88,7 +88,7 @@ def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return out.persist(StorageLevel.DISK_ONLY)
 
 
-def generation_inputs(df: DataFrame, key: str = "review_id") -> DataFrame:
+def generation_inputs(df: DataFrame, key: str = "review_id", keep: Sequence[str] = ()) -> DataFrame:
     """Per-review rendering inputs from cleaned, topic-labelled reviews.
 
     stars: rating unless null or 0, else overall, truncated; 3 when nothing is left.
@@ -97,7 +97,7 @@ def generation_inputs(df: DataFrame, key: str = "review_id") -> DataFrame:
     overall = F.col("overall") if "overall" in df.columns else F.lit(None).cast("double")
     text = F.coalesce(F.col("text"), F.lit(""))
     return df.select(
-        F.col(key),
+        F.col(key), *keep,
         T.whole_stars(F.col("rating"), overall).alias("stars"),
         F.coalesce(F.col("category"), F.lit("General")).alias("category"),
         F.coalesce(F.col("topic"), F.lit("Unknown")).alias("topic"),
@@ -146,7 +146,7 @@ def _case(idx, values):
 
 
 def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str = "review_id",
-                      seed: int = 42, system: str = DEFAULT_SYSTEM) -> DataFrame:
+                      seed: int = 42, system: str = DEFAULT_SYSTEM, keep: Sequence[str] = ()) -> DataFrame:
     """Render one instruction example per input row (output of :func:`generation_inputs`).
 
     The template (and so the task) is drawn uniformly per key; its instruction is filled in a
@@ -161,7 +161,7 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
     texts = [format_example(system, compile_template(t.instruction, F.col("context"), F.col("category")),
                             reports[t.task_type]) for t in templates]
     return inputs.select(
-        F.col(key),
+        F.col(key), *keep,
         _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint").alias("template_id"),
         _case(idx, [F.lit(t.task_type) for t in templates]).alias("task_type"),
         _case(idx, texts).alias("text"),

@@ -54,3 +54,30 @@ def work_folder(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return os.path.join(root.replace("file:", "", 1) if root.startswith("file:") else root,
                         f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (``addPyFile`` of a zip, once per context).
+
+    Workers unpickle the Arrow UDFs and grouped-map functions, which refer to this package.
+    On a cluster this is what ``--py-files`` does; calling it twice is harmless.
+    """
+    import zipfile
+
+    ctx_id = spark.sparkContext.applicationId
+    if ctx_id in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="shopgrain-pkg-")
+    archive = os.path.join(folder, "shopgrain.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("shopgrain", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(ctx_id)
