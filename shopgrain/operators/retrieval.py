@@ -94,6 +94,10 @@ def _field(df: DataFrame, name: str) -> T.StructField:
     return df.schema[name]
 
 
+def _long_range(n: int) -> F.Column:
+    return F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))
+
+
 def _tiled_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey: str, vec: str,
                 q_extra: Sequence[str], c_extra: Sequence[str], q_block: F.Column, q_blocks: int,
                 c_block: F.Column, c_blocks: F.Column | int) -> DataFrame:
@@ -102,13 +106,14 @@ def _tiled_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey:
     schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
                            _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
                            T.StructField("distance", T.DoubleType())])
-    q = queries.withColumn("_qb", q_block)
-    c = corpus.withColumn("_cb", c_block)
+    # Both sides must use the same key types, or equal keys hash to different partitions.
+    q = queries.withColumn("_qb", q_block.cast("bigint"))
+    c = corpus.withColumn("_cb", c_block.cast("bigint"))
     if isinstance(c_blocks, int):
-        q = q.withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))))
+        q = q.withColumn("_cb", F.explode(_long_range(c_blocks)))
     else:
-        q = q.withColumn("_cb", F.explode(c_blocks))
-    c = c.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
+        q = q.withColumn("_cb", F.explode(F.transform(c_blocks, lambda b: b.cast("bigint"))))
+    c = c.withColumn("_qb", F.explode(_long_range(q_blocks)))
     kernel = _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra)
     q = q.select("_qb", "_cb", qkey, *q_extra, vec)
     c = c.select("_qb", "_cb", ckey, *c_extra, vec)

@@ -29,7 +29,12 @@ def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_ve
                .dropDuplicates(["query_id"]).select("query_id", "query"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ctx = gated_retrieval(batch, query_vectors, index_vectors, chunks)
+        # The search runs several actions; stage the batch's new questions once and work
+        # from that plain table, so the stateful stream plan is evaluated a single time.
+        staged = os.path.join(os.path.dirname(out.rstrip("/")), "_arrived", f"batch={batch_id}")
+        batch.write.mode("overwrite").parquet(staged)
+        rows = batch.sparkSession.read.parquet(staged)
+        ctx = gated_retrieval(rows, query_vectors, index_vectors, chunks)
         prompts = ctx.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
         prompts.select(*PROMPT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
