@@ -167,13 +167,13 @@ def _with_cells(df: DataFrame, centroids: np.ndarray, vec: str, n: int) -> DataF
 
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
                     ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
-                    c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int = 16,
+                    c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int | None = None,
                     tile_rows: int = TILE_ROWS, seed: int = 42) -> DataFrame:
     """Approximate k-NN with an inverted-file layout; distances of returned pairs are exact.
 
-    The corpus is assigned to the nearest of ``n_cells`` centroids (about sqrt(n) corpus
+    The corpus is assigned to the nearest of ``n_cells`` centroids (by default sqrt(n)/4 corpus
     vectors picked by seeded hash; only these centroids reach the driver); a query visits its
-    ``n_probe`` nearest cells. A cell larger than ``tile_rows`` is split into sub-tiles by
+    ``n_probe`` nearest cells (by default 5% of the cells, at least 16). A cell larger than ``tile_rows`` is split into sub-tiles by
     hash, so a hot cell never lands in one task. Queries that find fewer than
     ``min(k, corpus size)`` vectors are answered by the exact join, so none is short.
     """
@@ -181,7 +181,8 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
     nc = corpus.count()
     if nc == 0:
         return knn_join(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    cells = n_cells or max(1, int(math.ceil(math.sqrt(nc))))
+    cells = n_cells or max(1, int(math.ceil(math.sqrt(nc) / 4)))
+    n_probe = n_probe or max(16, int(math.ceil(0.05 * cells)))
     picked = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "centroid", seed))
               .orderBy("_o", ckey).limit(cells).collect())
     centroids = np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked])
