@@ -84,12 +84,12 @@ def eda_report(df: DataFrame, text: str = "text", names: Sequence[str] = SPLIT_N
                .when(F.col("_ge") == 0, F.array(entry("sentiment", F.col("sentiment"), F.col("_c"))))
                .otherwise(F.array(entry("topic", F.col("topic"), F.col("_c")))))
     long = agg.select(split_label.alias("split"), F.inline(entries))
-    # Splits without rows still report rows = 0.
-    present = long.filter(F.col("measure") == "rows").select("split")
-    zeros = (long.sparkSession.createDataFrame([(s,) for s in names], "split string")
-             .join(present, "split", "left_anti")
-             .select("split", F.lit("rows").alias("measure"), null_label.alias("label"), F.lit(0.0).alias("value")))
-    return long.unionByName(zeros)
+    # Splits without rows still report rows = 0: add a zero for every split and re-sum the
+    # (tiny) result, so the input is aggregated once.
+    zeros = long.sparkSession.createDataFrame(
+        [(s, "rows", None, 0.0) for s in names], "split string, measure string, label string, value double")
+    return (long.unionByName(zeros).groupBy("split", "measure", "label")
+            .agg(F.sum("value").alias("value")))
 
 
 # ---------------------------------------------------------------------------------------------
