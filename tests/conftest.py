@@ -15,6 +15,9 @@ def spark():
 
     session = build_session("shopgrain-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # Results must not depend on adaptive execution; the suite can run with it switched off.
+    if os.environ.get("SHOPGRAIN_TEST_AQE", "on") == "off":
+        session.conf.set("spark.sql.adaptive.enabled", "false")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="shopgrain-test-ckpt-")
         session.conf.set("spark.checkpoint.dir", folder)
