@@ -119,3 +119,31 @@ def read_review_lines(spark: SparkSession, root: str, categories: Sequence[str])
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.withColumn("line_id", F.xxhash64("file_name", "line")), missing
+
+
+def load_categories(spark: SparkSession, root: str, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Read and parse the JSONL folders of several categories.
+
+    Returns (reviews, skipped): reviews has line_id, category, text, rating and overall, each
+    category read with its own fields; skipped lists categories that are missing or have no
+    rating field. Fails when none can be used.
+    """
+    lines, missing = read_review_lines(spark, root, categories)
+    report = load_categories_report(lines, [c for c in categories if c not in missing])
+    usable = require_loaded(report)
+    skipped = [*missing, *[c for c in categories if c not in missing and c not in usable]]
+    reviews = union_review_sources(lines.filter(F.col("category").isin(usable)))
+    return reviews, skipped
+
+
+def read_reviews(spark: SparkSession, root: str, category: str) -> DataFrame:
+    """One category's reviews (text, rating, overall) from ``<root>/raw_input/<category>/``."""
+    reviews, _ = load_categories(spark, root, [category])
+    return reviews
+
+
+def resolve_rating(df: DataFrame) -> DataFrame:
+    """Add ``stars``: ``rating`` when present, else ``overall``."""
+    overall = F.col("overall") if "overall" in df.columns else F.lit(None).cast("double")
+    rating = F.col("rating") if "rating" in df.columns else F.lit(None).cast("double")
+    return df.withColumn("stars", F.coalesce(rating, overall))
