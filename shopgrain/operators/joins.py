@@ -18,3 +18,13 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance a scan that yields fewer partitions than the cluster can run at once.
+
+    Large inputs already arrive in many splits and are returned unchanged (no shuffle); a
+    small file with one row group would otherwise put all per-row text work in one task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

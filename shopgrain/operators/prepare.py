@@ -150,19 +150,23 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
     """Render one instruction example per input row (output of :func:`generation_inputs`).
 
     The template (and so the task) is drawn uniformly per key; its instruction is filled in a
-    single pass; the response is the task's report. Everything is a native expression: each
-    template position becomes one branch of a CASE whose value is compiled literals and slots.
+    single pass; the response is the task's report. Everything is a native expression: the
+    instruction is a CASE over compiled templates and the report a CASE over task types, each
+    report expression built once however many templates share its task.
     """
     idx = template_index(F.col(key), templates, seed)
     inp = ReportInputs(key=F.col(key), category=F.col("category"), topic=F.col("topic"),
                        quote=F.col("quote"), stars=F.col("stars"), seed=seed)
-    # One report expression per distinct task type, shared by templates of that type.
-    reports = {t.task_type: render_report_for(t.task_type, inp) for t in templates}
-    texts = [format_example(system, compile_template(t.instruction, F.col("context"), F.col("category")),
-                            reports[t.task_type]) for t in templates]
-    return inputs.select(
-        F.col(key), *keep,
-        _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint").alias("template_id"),
-        _case(idx, [F.lit(t.task_type) for t in templates]).alias("task_type"),
-        _case(idx, texts).alias("text"),
-    )
+    task_types = list(dict.fromkeys(t.task_type for t in templates))
+    instruction = _case(idx, [compile_template(t.instruction, F.col("context"), F.col("category"))
+                              for t in templates])
+    task = _case(idx, [F.lit(t.task_type) for t in templates])
+    report = F.when(F.col("task_type") == F.lit(task_types[0]), render_report_for(task_types[0], inp))
+    for tt in task_types[1:]:
+        report = report.when(F.col("task_type") == F.lit(tt), render_report_for(tt, inp))
+    carried = list(dict.fromkeys([*keep, "category", "topic", "quote", "stars"]))
+    staged = inputs.select(F.col(key), *carried,
+                           _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint").alias("template_id"),
+                           task.alias("task_type"), instruction.alias("_instruction"))
+    return staged.select(F.col(key), *keep, "template_id", "task_type",
+                         format_example(system, F.col("_instruction"), report).alias("text"))

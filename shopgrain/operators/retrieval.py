@@ -23,7 +23,7 @@ from ..session import ship_package
 from .joins import small_side
 
 CHUNK_SIZE = 300
-TILE_ROWS = 20000
+TILE_ROWS = 50000
 QUERY_BATCH = 256
 
 

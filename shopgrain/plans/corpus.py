@@ -21,7 +21,7 @@ FILE_ORDER = ("part_file", "line_no", "line_id")
 
 
 def lines(spark, root) -> DataFrame:
-    return read_table(spark, root, "example_lines")
+    return read_table(spark, root, "example_lines", balanced=True)
 
 
 def valid_examples(spark, root) -> DataFrame:

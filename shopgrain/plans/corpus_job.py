@@ -51,30 +51,35 @@ def review_corpus_job(spark, lines: DataFrame, templates_df: DataFrame, out: str
 
     Writes ``train.jsonl``, ``val.jsonl`` and ``test.jsonl`` (one ``{"text": ...}`` per line),
     ``profile`` (the split profile, including 'all'), ``load_report`` and ``examples``
-    (line_id, category, split, text). Skipped categories are logged; the job fails when no
-    category loads. Returns the examples table read back.
+    (line_id, category, split, text). Lines are parsed once into ``_parsed``, which every later
+    step reads, so JSON parsing is not repeated and recovery restarts from that table.
+    Skipped categories are logged; the job fails when no category loads. Returns the examples.
     """
-    report = RV.load_categories_report(lines, categories)
-    report.write.mode("overwrite").parquet(os.path.join(out, "load_report"))
-    loaded = RV.require_loaded(spark.read.parquet(os.path.join(out, "load_report")))
-    parsed = RV.parse_review_lines(lines.filter(F.col("category").isin(loaded)))
+    parsed_path = os.path.join(out, "_parsed")
+    RV.line_fields(lines.filter(F.col("category").isin(list(categories)))) \
+        .write.mode("overwrite").parquet(parsed_path)
+    fields = spark.read.parquet(parsed_path)
+    report_path = os.path.join(out, "load_report")
+    RV.report_from_fields(fields, categories).write.mode("overwrite").parquet(report_path)
+    loaded = RV.require_loaded(spark.read.parquet(report_path))
+    parsed = RV.stars_from_fields(fields.filter(F.col("category").isin(loaded)))
     capped = prepare.cap_per_category(parsed, n=cap, order_by="line_id")
     templates = prepare.load_templates(templates_df)
     labelled, examples = label_and_render(capped, templates, "line_id", seed)
+    examples_path = os.path.join(out, "examples")
     labelled = labelled.persist(StorageLevel.DISK_ONLY)
     try:
         profile.eda_report(labelled).write.mode("overwrite").parquet(os.path.join(out, "profile"))
-        examples.select("line_id", "category", "split", "text") \
-            .write.mode("overwrite").parquet(os.path.join(out, "examples"))
+        examples.select("line_id", "category", "split", "text").write.mode("overwrite").parquet(examples_path)
     finally:
         labelled.unpersist()
-    result = spark.read.parquet(os.path.join(out, "examples"))
+    result = spark.read.parquet(examples_path)
     write_corpus(result, out)
     return result
 
 
 def run_review_corpus_job(spark, root):
-    return review_corpus_job(spark, read_table(spark, root, "review_lines"),
+    return review_corpus_job(spark, read_table(spark, root, "review_lines", balanced=True),
                              read_table(spark, root, "prompt_templates"), work_folder(spark, "review-corpus"))
 
 
@@ -92,12 +97,12 @@ def build_corpus(reviews: DataFrame, templates_df: DataFrame, seed: int = SEED)
 
 
 def run_build_corpus(spark, root):
-    return build_corpus(read_table(spark, root, "reviews"), read_table(spark, root, "prompt_templates"))
+    return build_corpus(read_table(spark, root, "reviews", balanced=True), read_table(spark, root, "prompt_templates"))
 
 
 def run_parse_review_lines(spark, root):
-    return RV.parse_review_lines(read_table(spark, root, "review_lines"))
+    return RV.parse_review_lines(read_table(spark, root, "review_lines", balanced=True))
 
 
 def run_union_review_sources(spark, root):
-    return RV.union_review_sources(read_table(spark, root, "review_lines"))
+    return RV.union_review_sources(read_table(spark, root, "review_lines", balanced=True))

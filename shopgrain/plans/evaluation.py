@@ -18,11 +18,11 @@ from ..sources.tables import read_table
 
 
 def generations(spark, root) -> DataFrame:
-    return read_table(spark, root, "generations")
+    return read_table(spark, root, "generations", balanced=True)
 
 
 def train_log(spark, root) -> DataFrame:
-    return read_table(spark, root, "train_log")
+    return read_table(spark, root, "train_log", balanced=True)
 
 
 def run_extract_response(spark, root):

@@ -23,12 +23,12 @@ HIT_COLUMNS = ("query_vec_id", "query_id", "rank", "vec_id", "doc_id", "chunk_no
 # --- inputs ------------------------------------------------------------------------------------
 
 def docs(spark, root) -> DataFrame:
-    return read_table(spark, root, "knowledge_docs")
+    return read_table(spark, root, "knowledge_docs", balanced=True)
 
 
 def stored_vectors(spark, root) -> DataFrame:
     """Stored vectors with an embedding, once per vec_id (copies are identical)."""
-    return (read_table(spark, root, "text_vectors").filter(F.col("embedding").isNotNull())
+    return (read_table(spark, root, "text_vectors", balanced=True).filter(F.col("embedding").isNotNull())
             .dropDuplicates(["vec_id"]))
 
 
@@ -56,7 +56,7 @@ def current_index_vectors(spark, root) -> DataFrame:
 
 def cleaned_questions(spark, root) -> DataFrame:
     """clean_questions: one row per query_id with a non-blank, stripped query."""
-    q = read_table(spark, root, "questions").dropDuplicates(["query_id"])
+    q = read_table(spark, root, "questions", balanced=True).dropDuplicates(["query_id"])
     return (q.withColumn("query", T.strip_whitespace("query"))
             .filter(F.col("query").isNotNull() & (F.length("query") > 0))
             .select("query_id", "session_id", "asked_at", "query"))
@@ -238,6 +238,6 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
 def run_batch_answer_job(spark, root, encoder_factory=None, generator_factory=None):
     enc = encoder_factory or hashing_encoder()
     index, _ = knowledge_index_job(spark, docs(spark, root), work_folder(spark, "knowledge-index"), enc)
-    questions = read_table(spark, root, "questions").select("query_id", "query")
+    questions = read_table(spark, root, "questions", balanced=True).select("query_id", "query")
     return batch_answer_job(spark, questions, index, enc, generator_factory or echo_generator(),
                             work_folder(spark, "answers"))

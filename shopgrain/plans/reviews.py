@@ -15,7 +15,7 @@ SEED = 42
 
 
 def reviews(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "reviews")
+    return read_table(spark, root, "reviews", balanced=True)
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:

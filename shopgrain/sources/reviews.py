@@ -26,31 +26,48 @@ def non_blank(df: DataFrame, line: str = "line") -> DataFrame:
     return df.filter(F.length(strip_whitespace(F.col(line))) > 0)
 
 
-def with_parsed(df: DataFrame, line: str = "line") -> DataFrame:
-    return non_blank(df, line).withColumn("_v", parse_line(F.col(line)))
+def line_fields(lines: DataFrame, line: str = "line", keep: Sequence[str] = ("line_id", "category")) -> DataFrame:
+    """Non-blank lines with their typed review members, parsed once.
+
+    ``text`` (string member or null), ``rating`` and ``overall`` (numbers or numeric strings),
+    and whether the line has a ``rating`` or ``overall`` key at all (even with a null value).
+    """
+    v = parse_line(F.col(line))
+    return non_blank(lines, line).select(
+        *keep, string_member(v, "text").alias("text"),
+        number_member(v, "rating").alias("rating"), number_member(v, "overall").alias("overall"),
+        has_member(v, "rating").alias("has_rating_key"), has_member(v, "overall").alias("has_overall_key"))
 
 
-def category_fields(parsed: DataFrame, category: str = "category") -> DataFrame:
+def category_fields(fields: DataFrame, category: str = "category") -> DataFrame:
     """Per category: line count and whether any line has a ``rating`` or an ``overall`` key."""
-    return parsed.groupBy(category).agg(
+    return fields.groupBy(category).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.max(has_member(F.col("_v"), "rating").cast("int")).cast("boolean").alias("has_rating"),
-        F.max(has_member(F.col("_v"), "overall").cast("int")).cast("boolean").alias("has_overall"))
+        F.max(F.col("has_rating_key").cast("int")).cast("boolean").alias("has_rating"),
+        F.max(F.col("has_overall_key").cast("int")).cast("boolean").alias("has_overall"))
 
 
-def union_review_sources(lines: DataFrame, category: str = "category") -> DataFrame:
-    """All non-blank lines with ``text``, ``rating`` and ``overall`` read by each category's fields.
+def sources_from_fields(fields: DataFrame, category: str = "category") -> DataFrame:
+    """Stack categories by field name: a field the category lacks is null; duplicates stay."""
+    per_cat = small_side(category_fields(fields, category))
+    return (fields.join(per_cat, category)
+            .select("line_id", category, "text",
+                    F.when(F.col("has_rating"), F.col("rating")).alias("rating"),
+                    F.when(F.col("has_overall"), F.col("overall")).alias("overall")))
 
-    A field the category lacks is null; duplicates stay.
-    """
-    parsed = with_parsed(lines)
-    fields = small_side(category_fields(parsed, category))
-    v = F.col("_v")
-    return (parsed.join(fields, category)
-            .select("line_id", category,
-                    string_member(v, "text").alias("text"),
-                    F.when(F.col("has_rating"), number_member(v, "rating")).alias("rating"),
-                    F.when(F.col("has_overall"), number_member(v, "overall")).alias("overall")))
+
+def stars_from_fields(fields: DataFrame, category: str = "category") -> DataFrame:
+    """Parsed reviews with ``stars`` from the category's rating field (``rating``, else ``overall``)."""
+    per_cat = small_side(category_fields(fields, category))
+    stars = F.when(F.col("has_rating"), F.col("rating")).otherwise(F.col("overall"))
+    return (fields.join(per_cat, category)
+            .filter(F.col("has_rating") | F.col("has_overall"))
+            .select("line_id", category, "text", stars.alias("stars")))
+
+
+def union_review_sources(lines: DataFrame, category: str = "category") -> DataFrame:
+    """All non-blank lines with ``text``, ``rating`` and ``overall`` read by each category's fields."""
+    return sources_from_fields(line_fields(lines), category)
 
 
 def parse_review_lines(lines: DataFrame, category: str = "category") -> DataFrame:
@@ -59,29 +76,28 @@ def parse_review_lines(lines: DataFrame, category: str = "category") -> DataFram
     ``stars`` comes from ``rating`` when the category has that field, else from ``overall``;
     categories with neither give no rows. Truncated lines keep a row with null text and stars.
     """
-    parsed = with_parsed(lines)
-    fields = small_side(category_fields(parsed, category))
-    v = F.col("_v")
-    stars = F.when(F.col("has_rating"), number_member(v, "rating")).otherwise(number_member(v, "overall"))
-    return (parsed.join(fields, category)
-            .filter(F.col("has_rating") | F.col("has_overall"))
-            .select("line_id", category, string_member(v, "text").alias("text"), stars.alias("stars")))
+    return stars_from_fields(line_fields(lines), category)
 
 
-def load_categories_report(lines: DataFrame, categories: Sequence[str], category: str = "category") -> DataFrame:
+def report_from_fields(fields: DataFrame, categories: Sequence[str], category: str = "category") -> DataFrame:
     """Per requested category: loaded, reason ('missing' or 'no rating field') and line count."""
-    spark = lines.sparkSession
+    spark = fields.sparkSession
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(categories)], f"{category} string")
-    fields = category_fields(with_parsed(lines), category)
+    per_cat = category_fields(fields, category)
     usable = F.col("has_rating") | F.col("has_overall")
     loaded = F.coalesce(F.col("lines") > 0, F.lit(False)) & F.coalesce(usable, F.lit(False))
-    return (requested.join(fields, category, "left")
+    return (requested.join(per_cat, category, "left")
             .select(category, loaded.alias("loaded"),
                     F.when(F.col("lines").isNull(), F.lit("missing"))
                     .when(~usable, F.lit("no rating field")).alias("reason"),
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")))
 
 
+def load_categories_report(lines: DataFrame, categories: Sequence[str], category: str = "category") -> DataFrame:
+    """Per requested category: loaded, reason ('missing' or 'no rating field') and line count."""
+    return report_from_fields(line_fields(lines), categories, category)
+
+
 def require_loaded(report: DataFrame) -> list[str]:
     """Names of loaded categories; raises when none loaded. Logs the skipped ones."""
     rows = report.collect()

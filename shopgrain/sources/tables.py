@@ -6,7 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.joins import spread
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from the folder ``root``."""
-    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+def read_table(spark: SparkSession, root: str, name: str, balanced: bool = False) -> DataFrame:
+    """Read table ``name`` from the folder ``root``.
+
+    ``balanced`` spreads a scan with fewer splits than the cluster's parallelism over all
+    cores, for tables that feed heavy per-row work (see :func:`spread`).
+    """
+    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+    return spread(df) if balanced else df
