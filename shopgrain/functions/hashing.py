@@ -49,7 +49,4 @@ def seeded_choice(options: Sequence, key, slot: str, seed: int = 42) -> Column:
     if len(opts) == 1:
         return opts[0]
     idx = seeded_index(key, slot, len(opts), seed)
-    expr = F.when(idx == 0, opts[0])
-    for i, o in enumerate(opts[1:-1], start=1):
-        expr = expr.when(idx == i, o)
-    return expr.otherwise(opts[-1])
+    return F.element_at(F.array(*opts), idx + 1)

@@ -210,10 +210,13 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
     cands = _tiled_topk(q_routed, c_tiles, k, qkey, ckey, vec, q_extra, c_extra,
                         F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks, F.col("_cb"), F.col("_cbs"))
     merged = _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
+    merged = merged.checkpoint(eager=True)
     want = min(k, nc)
     complete = merged.groupBy(qkey).count().filter(F.col("count") >= want).select(qkey)
-    exact = knn_join(queries.join(complete, qkey, "left_anti"), corpus, k, qkey, ckey, vec, q_extra, c_extra,
-                     tile_rows)
+    short = queries.join(complete, qkey, "left_anti")
+    if short.isEmpty():
+        return merged
+    exact = knn_join(short, corpus, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
     return merged.join(complete, qkey, "left_semi").unionByName(exact)
 
 

@@ -76,13 +76,23 @@ def run_length_boxplot(spark, root):
 def corpus_profile_job(spark, lines_df: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Profile a corpus: write the long profile table and the line-status counts under ``out``.
 
-    Returns (profile, line status counts), both read back from what was written.
+    Lines are parsed and featurised once into ``_features`` (one narrow row per line with its
+    status); the status counts and all six profiles read that table. Returns (profile, line
+    status counts), both read back from what was written.
     """
-    valid, _ = C.read_example_lines(lines_df)
-    prof = profile.corpus_profile(profile.example_features(valid))
+    classified = C.classify_lines(lines_df)
+    feats = profile.example_features(classified.filter(F.col("_status") == "valid"))
+    staged_path = os.path.join(out, "_features")
+    invalid = classified.filter(F.col("_status") != "valid").select(
+        "line_id", "split", F.lit(None).cast("bigint").alias("n_chars"), F.lit(None).cast("bigint").alias("positive_hits"),
+        F.lit(None).cast("bigint").alias("negative_hits"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("string").alias("polarity"), F.col("_status").alias("status"))
+    feats.withColumn("status", F.lit("valid")).unionByName(invalid).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    prof = profile.corpus_profile(staged.filter(F.col("status") == "valid"))
     prof_path, status_path = os.path.join(out, "profile"), os.path.join(out, "line_status")
     prof.write.mode("overwrite").parquet(prof_path)
-    C.line_status_counts(lines_df).write.mode("overwrite").parquet(status_path)
+    staged.groupBy("status").count().write.mode("overwrite").parquet(status_path)
     return spark.read.parquet(prof_path), spark.read.parquet(status_path)
 
 
