@@ -165,15 +165,61 @@ def _with_cells(df: DataFrame, centroids: np.ndarray, vec: str, n: int) -> DataF
     return df.mapInPandas(_nearest_cells(centroids, vec, n, "_cells"), schema)
 
 
+def _partial_sums(centroids: np.ndarray, vec: str):
+    """mapInPandas function: per partition, vector sums and counts per nearest centroid."""
+    def run(batches):
+        dim = centroids.shape[1]
+        sums = np.zeros_like(centroids)
+        counts = np.zeros(len(centroids), dtype=np.int64)
+        cc = (centroids * centroids).sum(1)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+            if X.shape[1] != dim:
+                continue
+            nearest = np.argmin(cc[None, :] - 2.0 * X @ centroids.T, axis=1)
+            np.add.at(sums, nearest, X)
+            counts += np.bincount(nearest, minlength=len(centroids))
+        used = np.nonzero(counts)[0]
+        yield pd.DataFrame({"cell": used.astype(np.int32), "n": counts[used],
+                            "s": [sums[i].tolist() for i in used]})
+    return run
+
+
+def _combine_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum(np.stack(pdf["s"].to_numpy()), axis=0)
+    return pd.DataFrame({"cell": [pdf["cell"].iloc[0]], "n": [int(pdf["n"].sum())], "s": [total.tolist()]})
+
+
+def refine_centroids(corpus: DataFrame, centroids: np.ndarray, vec: str = "embedding", steps: int = 2) -> np.ndarray:
+    """Lloyd (k-means) steps over the corpus; empty cells keep their centroid.
+
+    Each step is one pass: partial sums per partition, combined per cell (at most one row
+    per partition and cell), so only ``cells x dim`` numbers reach the driver.
+    """
+    schema = "cell int, n long, s array<double>"
+    for _ in range(steps):
+        partial = corpus.select(vec).mapInPandas(_partial_sums(centroids, vec), schema)
+        rows = partial.groupBy("cell").applyInPandas(_combine_sums, schema).collect()
+        updated = centroids.copy()
+        for r in rows:
+            if r["n"] > 0:
+                updated[r["cell"]] = np.asarray(r["s"], dtype=np.float64) / r["n"]
+        centroids = updated
+    return centroids
+
+
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
                     ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
                     c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int | None = None,
-                    tile_rows: int = TILE_ROWS, seed: int = 42) -> DataFrame:
+                    tile_rows: int = TILE_ROWS, seed: int = 42, refine_steps: int = 2) -> DataFrame:
     """Approximate k-NN with an inverted-file layout; distances of returned pairs are exact.
 
     The corpus is assigned to the nearest of ``n_cells`` centroids (by default sqrt(n)/4 corpus
     vectors picked by seeded hash; only these centroids reach the driver); a query visits its
-    ``n_probe`` nearest cells (by default 5% of the cells, at least 16). A cell larger than ``tile_rows`` is split into sub-tiles by
+    ``n_probe`` nearest cells (by default 5% of the cells, at least 16). The centroids are first
+    improved by ``refine_steps`` distributed k-means steps. A cell larger than ``tile_rows`` is split into sub-tiles by
     hash, so a hot cell never lands in one task. Queries that find fewer than
     ``min(k, corpus size)`` vectors are answered by the exact join, so none is short.
     """
@@ -186,6 +232,7 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
     picked = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "centroid", seed))
               .orderBy("_o", ckey).limit(cells).collect())
     centroids = np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked])
+    centroids = refine_centroids(corpus, centroids, vec, refine_steps)
     c_cells = _with_cells(corpus.select(ckey, *c_extra, vec), centroids, vec, 1) \
         .withColumn("_cell", F.col("_cells")[0]).drop("_cells")
     sizes = small_side(c_cells.groupBy("_cell").count()

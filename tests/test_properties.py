@@ -117,3 +117,16 @@ def test_batch_generate_records_failures(spark):
     assert rows[1].response == "ok" and rows[1].error is None
     assert rows[2].response is None and rows[2].error.startswith("ERROR: ")
     assert rows[3].response == "ok"
+
+
+def test_kmeans_step_moves_centroids_to_means(spark):
+    rng = np.random.default_rng(3)
+    a = rng.normal(loc=5.0, size=(40, 4))
+    b = rng.normal(loc=-5.0, size=(60, 4))
+    pts = np.vstack([a, b]).astype(np.float32)
+    df = spark.createDataFrame([(i, pts[i].tolist()) for i in range(100)], "vec_id long, embedding array<float>") \
+        .repartition(5)
+    start = np.array([[1.0, 1.0, 1.0, 1.0], [-1.0, -1.0, -1.0, -1.0]])
+    got = retrieval.refine_centroids(df, start, "embedding", steps=1)
+    assert np.allclose(got[0], pts[:40].astype(np.float64).mean(0), atol=1e-5)
+    assert np.allclose(got[1], pts[40:].astype(np.float64).mean(0), atol=1e-5)
