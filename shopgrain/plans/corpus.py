@@ -38,38 +38,47 @@ def features(spark, root) -> DataFrame:
 
 
 def run_read_example_lines(spark, root):
+    """Valid examples of a written corpus (invalid lines set aside)."""
     return valid_examples(spark, root).select("line_id", "split", "part_file", "line_no", "text")
 
 
 def run_example_features(spark, root):
+    """Length, keyword polarity and first category named, per valid example."""
     return features(spark, root).select("line_id", "split", "n_chars", "polarity", "category")
 
 
 def run_keyword_polarity(spark, root):
+    """Keyword hit counts and polarity per valid example."""
     return features(spark, root).select("line_id", "positive_hits", "negative_hits", "polarity")
 
 
 def run_extract_category(spark, root):
+    """First shop category named as a whole word in each valid example."""
     return valid_examples(spark, root).select("line_id", T.extract_category("text").alias("category"))
 
 
 def run_polarity_distribution(spark, root):
+    """Examples per split and keyword polarity."""
     return profile.polarity_distribution(features(spark, root))
 
 
 def run_corpus_category_counts(spark, root):
+    """Examples per split and category named, underscores shown as spaces."""
     return profile.corpus_category_counts(features(spark, root))
 
 
 def run_corpus_summary(spark, root):
+    """Examples and mean length per split."""
     return profile.corpus_summary(features(spark, root))
 
 
 def run_length_histogram(spark, root):
+    """Fifty-bin length histogram per split, empty bins kept."""
     return profile.length_histogram(features(spark, root))
 
 
 def run_length_boxplot(spark, root):
+    """Box-plot statistics of example length per split and polarity."""
     return profile.length_boxplot(features(spark, root))
 
 
@@ -97,19 +106,23 @@ def corpus_profile_job(spark, lines_df: DataFrame, out: str) -> tuple[DataFrame,
 
 
 def run_corpus_profile_job(spark, root):
+    """Profile a written corpus into a fresh work folder; returns the long profile."""
     prof, _ = corpus_profile_job(spark, lines(spark, root), work_folder(spark, "corpus-profile"))
     return prof
 
 
 def run_take_subset(spark, root, n: int = SUBSET_ROWS):
+    """First n train examples in file order; fewer than n is an error."""
     return sampling.take_subset(train_examples(spark, root), n, FILE_ORDER).select("line_id", "text")
 
 
 def run_holdout_split(spark, root):
+    """Exact seeded 10% evaluation holdout of the train examples."""
     return sampling.holdout_split(train_examples(spark, root), "line_id", TEST_SIZE, SEED).select("line_id", "part")
 
 
 def run_preview_sample(spark, root):
+    """One seeded, uniformly drawn train example."""
     return sampling.preview_sample(train_examples(spark, root), "line_id", 1, SEED).select("line_id", "text")
 
 
@@ -120,6 +133,7 @@ def write_corpus_splits(spark, examples: DataFrame, out: str) -> DataFrame:
 
 
 def run_write_corpus_splits(spark, root):
+    """Write the valid examples as three JSONL split folders and read them back."""
     return write_corpus_splits(spark, valid_examples(spark, root), work_folder(spark, "corpus"))
 
 
@@ -141,8 +155,10 @@ def finetune_dataset_job(spark, examples: DataFrame, out: str, n: int = SUBSET_R
 
 
 def run_finetune_dataset_job(spark, root):
+    """Subset, hold out and write the fine-tuning datasets into a fresh work folder."""
     return finetune_dataset_job(spark, train_examples(spark, root), work_folder(spark, "finetune"))
 
 
 def run_tokenize_examples(spark, root, max_tokens: int = 2048):
+    """Train examples tokenised and cut to the context length (stand-in tokenizer)."""
     return inference.tokenize_examples(train_examples(spark, root), word_tokenizer(), max_tokens)

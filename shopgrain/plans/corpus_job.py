@@ -79,6 +79,7 @@ def review_corpus_job(spark, lines: DataFrame, templates_df: DataFrame, out: str
 
 
 def run_review_corpus_job(spark, root):
+    """The whole corpus job over raw review lines, written into a fresh work folder."""
     return review_corpus_job(spark, read_table(spark, root, "review_lines", balanced=True),
                              read_table(spark, root, "prompt_templates"), work_folder(spark, "review-corpus"))
 
@@ -97,12 +98,15 @@ def build_corpus(reviews: DataFrame, templates_df: DataFrame, seed: int = SEED)
 
 
 def run_build_corpus(spark, root):
+    """Table form of the corpus job: split and rendered example per labelled review."""
     return build_corpus(read_table(spark, root, "reviews", balanced=True), read_table(spark, root, "prompt_templates"))
 
 
 def run_parse_review_lines(spark, root):
+    """Raw review lines parsed with each category's fields and rating resolved."""
     return RV.parse_review_lines(read_table(spark, root, "review_lines", balanced=True))
 
 
 def run_union_review_sources(spark, root):
+    """Raw review lines of all categories stacked by field name."""
     return RV.union_review_sources(read_table(spark, root, "review_lines", balanced=True))

@@ -26,26 +26,32 @@ def train_log(spark, root) -> DataFrame:
 
 
 def run_extract_response(spark, root):
+    """Answer text cut out of each decoded output."""
     return E.extracted_responses(generations(spark, root))
 
 
 def run_format_eval_prompt(spark, root):
+    """Evaluation layout of each distinct prompt."""
     return E.eval_prompts(generations(spark, root))
 
 
 def run_compare_responses(spark, root):
+    """Latest successful answers of both models side by side per prompt."""
     return E.compare_responses(generations(spark, root))
 
 
 def run_generation_error_summary(spark, root):
+    """Calls, failures and unanswered prompts per model."""
     return E.generation_error_summary(generations(spark, root))
 
 
 def run_loss_curves(spark, root):
+    """Train and eval loss per run and step, restarts and re-flushes resolved."""
     return TR.loss_curves(train_log(spark, root))
 
 
 def run_loss_summary(spark, root):
+    """First and last train loss, improvement and last eval loss per run."""
     log = train_log(spark, root)
     return TR.loss_summary(TR.loss_curves(log), runs=log.select("run_id"))
 
@@ -60,6 +66,7 @@ def training_report_job(spark, log: DataFrame, out: str) -> DataFrame:
 
 
 def run_training_report_job(spark, root):
+    """Write curves and summary tables into a fresh work folder; returns the summary."""
     return training_report_job(spark, train_log(spark, root), work_folder(spark, "training-report"))
 
 
@@ -93,5 +100,6 @@ def model_comparison_job(spark, gens: DataFrame, base_factory, tuned_factory, ou
 
 
 def run_model_comparison_job(spark, root, base_factory=None, tuned_factory=None):
+    """Run every evaluation prompt through two models and line up the answers."""
     return model_comparison_job(spark, generations(spark, root), base_factory or echo_generator(),
                                 tuned_factory or echo_generator(), work_folder(spark, "model-comparison"))

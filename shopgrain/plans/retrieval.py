@@ -65,23 +65,28 @@ def cleaned_questions(spark, root) -> DataFrame:
 # --- row-level rules ---------------------------------------------------------------------------
 
 def run_clean_questions(spark, root):
+    """Questions stripped of surrounding whitespace, blank ones dropped, one per id."""
     return cleaned_questions(spark, root)
 
 
 def run_needs_retrieval(spark, root):
+    """Whether each cleaned question calls for retrieval."""
     return cleaned_questions(spark, root).select("query_id", T.needs_retrieval("query").alias("needs_retrieval"))
 
 
 def run_read_knowledge_docs(spark, root):
+    """Latest version of each knowledge file with line ends normalised."""
     current, skipped = current_documents(docs(spark, root))
     return current
 
 
 def run_chunk_documents(spark, root):
+    """300-character chunks of every stored document version."""
     return stored_chunks(spark, root).select("doc_id", "source", "chunk_no", "chunk")
 
 
 def run_index_stats(spark, root):
+    """Chunks per source file and vector width of the stored index, plus a total."""
     return profile.index_stats(current_index_vectors(spark, root))
 
 
@@ -94,10 +99,12 @@ def hits(spark, root, approximate: bool = False) -> DataFrame:
 
 
 def run_knn_join(spark, root):
+    """Exact three nearest stored chunk vectors per stored question vector."""
     return hits(spark, root).select(*HIT_COLUMNS)
 
 
 def run_approx_knn_join(spark, root):
+    """Approximate three nearest chunk vectors per question vector, exact distances."""
     return hits(spark, root, approximate=True).select(*HIT_COLUMNS)
 
 
@@ -109,14 +116,17 @@ PASSAGE_COLUMNS = ("query_vec_id", "rank", "source", "doc_id", "chunk_no", "chun
 
 
 def run_attach_passages(spark, root):
+    """Search hits resolved to passage text and source file."""
     return passages(spark, root).select(*PASSAGE_COLUMNS)
 
 
 def run_dedupe_hits(spark, root):
+    """Hits with repeated passage text removed per query, ranks kept."""
     return retrieval.dedupe_hits(passages(spark, root)).select(*PASSAGE_COLUMNS)
 
 
 def run_assemble_context(spark, root):
+    """One labelled context string per question vector."""
     deduped = retrieval.dedupe_hits(passages(spark, root))
     queries = question_vectors(spark, root).select("query_vec_id", "query_id")
     return retrieval.assemble_context(deduped, queries).select("query_vec_id", "query_id", "context")
@@ -146,6 +156,7 @@ def gated_retrieval(questions: DataFrame, query_vectors: DataFrame, index_vector
 
 
 def run_gated_retrieval(spark, root):
+    """Context for gated questions with a stored vector; empty otherwise."""
     return gated_retrieval(cleaned_questions(spark, root).select("query_id", "query"),
                            question_vectors(spark, root), current_index_vectors(spark, root),
                            stored_chunks(spark, root))
@@ -157,14 +168,17 @@ def chat_prompts(spark, root) -> DataFrame:
 
 
 def run_build_chat_prompt(spark, root):
+    """Chat prompt per question with its gated context."""
     return chat_prompts(spark, root)
 
 
 def run_build_request(spark, root):
+    """JSON request body per chat prompt."""
     return chat_prompts(spark, root).select("query_id", L.build_request(F.col("prompt")).alias("request"))
 
 
 def run_batch_generate(spark, root, generator_factory=None):
+    """Model answer per chat prompt (stand-in generator unless one is given)."""
     prompts = chat_prompts(spark, root)
     answers = inference.batch_generate(prompts, "prompt", generator_factory or echo_generator(),
                                        keep=("query_id",), temperature=0.3, max_tokens=512)
@@ -190,12 +204,14 @@ def knowledge_index_job(spark, documents: DataFrame, out: str, encoder_factory)
 
 
 def run_knowledge_index_job(spark, root, encoder_factory=None):
+    """Build and save the retrieval index of current documents (stand-in encoder)."""
     index, _ = knowledge_index_job(spark, docs(spark, root), work_folder(spark, "knowledge-index"),
                                    encoder_factory or hashing_encoder())
     return index
 
 
 def run_embed_text(spark, root, encoder_factory=None):
+    """Embeddings of all chunks and cleaned questions from one encoder."""
     enc = encoder_factory or hashing_encoder()
     chunks = stored_chunks(spark, root).select(F.lit("chunk").alias("kind"), F.col("doc_id").alias("ref_id"),
                                                "chunk_no", F.col("chunk").alias("text"))
@@ -236,6 +252,7 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
 
 
 def run_batch_answer_job(spark, root, encoder_factory=None, generator_factory=None):
+    """Answer every question end to end: clean, gate, retrieve, prompt, generate."""
     enc = encoder_factory or hashing_encoder()
     index, _ = knowledge_index_job(spark, docs(spark, root), work_folder(spark, "knowledge-index"), enc)
     questions = read_table(spark, root, "questions", balanced=True).select("query_id", "query")
