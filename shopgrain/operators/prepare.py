@@ -46,32 +46,35 @@ def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
                      group: str = "category", salt_buckets: int = 64) -> DataFrame:
     """Keep the first ``n`` rows per group in ``order_by`` order; every other column is kept.
 
-    Only the (group, key) pairs are ranked, in two stages so a hot group is split over
-    ``salt_buckets`` tasks: first the top ``n`` per (group, salt), then the top ``n`` per group
-    over at most ``salt_buckets * n`` candidates. The result is one cut-off key per group and
-    a count of how many rows at the cut-off key are kept (equal keys are copies). Rows are then
-    filtered against that small per-group table, so row payloads are never shuffled.
+    Rows with equal keys are copies. Copies are first counted per (group, key), which a
+    map-side partial aggregation collapses however many there are. Distinct keys are then
+    ranked in two stages so a hot group is split over ``salt_buckets`` tasks: the top ``n``
+    keys per (group, salt), then per group over at most ``salt_buckets * n`` keys, with a
+    running row count. That gives one cut-off key per group and how many of its copies fit.
+    Rows below the cut-off pass a map-side filter against that small table (payloads are
+    never shuffled); the copies at the cut-off are emitted from one representative.
     """
-    keys = df.select(F.col(group).alias("_g"), F.col(order_by).alias("_k"))
+    keys = df.groupBy(F.col(group).alias("_g"), F.col(order_by).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
     salt = F.pmod(F.xxhash64("_k"), F.lit(salt_buckets))
     stage1 = (keys.withColumn("_s", salt)
               .withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_s").orderBy("_k")))
-              .filter(F.col("_r") <= n).select("_g", "_k"))
+              .filter(F.col("_r") <= n).drop("_s", "_r"))
+    running = Window.partitionBy("_g").orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (stage1.withColumn("_r", F.row_number().over(Window.partitionBy("_g").orderBy("_k")))
               .filter(F.col("_r") <= n)
-              .withColumn("_first", F.min("_r").over(Window.partitionBy("_g", "_k"))))
-    # Per group: the cut-off key (null when the group has fewer than n rows) and how many rows
-    # equal to it are kept.
-    cut = (ranked.groupBy("_g")
-           .agg(F.count(F.lit(1)).alias("_n"), F.max("_k").alias("_cut"), F.max_by("_first", "_k").alias("_f"))
-           .select("_g", F.when(F.col("_n") < n, F.lit(None)).otherwise(F.col("_cut")).alias("_cut"),
-                   (F.col("_n") - F.col("_f") + 1).alias("_ties")))
+              .withColumn("_before", F.sum("_c").over(running) - F.col("_c")))
+    # Per group: the last key that is at least partly kept and how many of its copies fit.
+    # Groups whose ranked keys hold fewer than n rows are complete and keep everything.
+    last = F.max(F.when(F.col("_before") < n, F.struct("_k", "_c", "_before")))
+    cut = (ranked.groupBy("_g").agg(F.sum("_c").alias("_rows"), last.alias("_l"))
+           .select("_g",
+                   F.when(F.col("_rows") < n, F.lit(None)).otherwise(F.col("_l._k")).alias("_cut"),
+                   F.least(F.col("_l._c"), F.lit(n) - F.col("_l._before")).alias("_ties")))
     cut = small_side(cut, max_rows=MAX_BROADCAST_GROUPS)
     joined = df.join(cut, df[group].eqNullSafe(cut["_g"]), "inner")
     below = joined.filter(F.col("_cut").isNull() | (F.col(order_by) < F.col("_cut")))
-    at_cut = (joined.filter(F.col(order_by) == F.col("_cut"))
-              .withColumn("_r", F.row_number().over(Window.partitionBy(group, order_by).orderBy(F.lit(1))))
-              .filter(F.col("_r") <= F.col("_ties")).drop("_r"))
+    at_cut = (joined.filter(F.col(order_by) == F.col("_cut")).dropDuplicates([group, order_by])
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_ties").cast("int")))).drop("_copy"))
     return below.unionByName(at_cut).drop("_g", "_cut", "_ties")
 
 

@@ -97,3 +97,35 @@ def test_cap_keeps_exactly_n_with_copies(spark):
     df = spark.createDataFrame(rows, "review_id long, category string, text string")
     assert prepare.cap_per_category(df, n=2).count() == 2
     assert prepare.cap_per_category(df, n=3).count() == 3
+
+
+def test_cap_with_hot_copy_group(spark):
+    # One review id repeated many times sits across the cut-off.
+    rows = [(1, "c", "a")] + [(2, "c", "hot")] * 50 + [(3, "c", "z"), (4, "d", "q")]
+    df = spark.createDataFrame(rows, "review_id long, category string, text string").repartition(4)
+    kept = prepare.cap_per_category(df, n=10, salt_buckets=3).collect()
+    c = sorted(r.review_id for r in kept if r.category == "c")
+    assert c == [1] + [2] * 9
+    assert [r.review_id for r in kept if r.category == "d"] == [4]
+    assert prepare.cap_per_category(df, n=51).filter("category = 'c'").count() == 51
+    assert prepare.cap_per_category(df, n=500).count() == 53
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_cap_matches_brute_force(spark, seed):
+    import random
+    rng = random.Random(seed)
+    rows = []
+    for k in range(300):
+        group = rng.choice(["g1", "g1", "g1", "g2", "g3", None])
+        text = None if rng.random() < 0.1 else f"t{k}"
+        rows += [(k, group, text)] * rng.choice([1, 1, 1, 2, 5])
+    rng.shuffle(rows)
+    n = rng.choice([1, 7, 40, 120, 1000])
+    df = spark.createDataFrame(rows, "review_id long, category string, text string").repartition(5)
+    got = sorted(((r.category or ""), r.review_id) for r in prepare.cap_per_category(df, n=n, salt_buckets=4).collect())
+    want = []
+    for g in {r[1] for r in rows}:
+        keys = sorted(r[0] for r in rows if r[1] == g)[:n]
+        want += [((g or ""), k) for k in keys]
+    assert got == sorted(want)
