@@ -268,9 +268,29 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
 
 
 def attach_passages(hits: DataFrame, chunks: DataFrame, doc: str = "doc_id", chunk_no: str = "chunk_no") -> DataFrame:
-    """Resolve hits to chunk text and source by (doc_id, chunk_no); unresolved hits drop out."""
-    return hits.join(chunks.select(doc, chunk_no, "source", "chunk").filter(F.length("chunk") > 0),
-                     [doc, chunk_no], "inner")
+    """Resolve hits to chunk text and source by (doc_id, chunk_no); unresolved hits drop out.
+
+    ``chunks`` holds stored chunk rows (doc_id, chunk_no, source, chunk). Only the chunks that
+    hits point to are read: the distinct hit keys are measured and broadcast when small.
+    """
+    wanted = small_side(hits.select(doc, chunk_no).distinct())
+    needed = chunks.select(doc, chunk_no, "source", "chunk").join(wanted, [doc, chunk_no], "left_semi")
+    return hits.join(needed.filter(F.length("chunk") > 0), [doc, chunk_no], "inner")
+
+
+def slice_passages(hits: DataFrame, docs: DataFrame, size: int = CHUNK_SIZE, doc: str = "doc_id",
+                   chunk_no: str = "chunk_no", source: str = "source", text: str = "text") -> DataFrame:
+    """Resolve hits straight from whole documents: chunk = code points [size*no, size*no + size).
+
+    Only documents that hits point to are read (the hit document ids are measured and
+    broadcast when small); hits whose document is missing, has no text or whose slice is
+    empty drop out.
+    """
+    wanted = small_side(hits.select(doc).distinct())
+    texts = docs.select(doc, F.col(source).alias("source"), text).join(wanted, doc, "left_semi")
+    piece = F.substring(F.col(text), F.col(chunk_no) * F.lit(size) + F.lit(1), F.lit(size))
+    return (hits.join(texts, doc, "inner").withColumn("chunk", piece).drop(text)
+            .filter(F.col("chunk").isNotNull() & (F.length("chunk") > 0)))
 
 
 def dedupe_hits(hits: DataFrame, qkey: str = "query_vec_id") -> DataFrame:

@@ -108,8 +108,13 @@ def run_approx_knn_join(spark, root):
     return hits(spark, root, approximate=True).select(*HIT_COLUMNS)
 
 
+def stored_docs(spark, root) -> DataFrame:
+    """Every stored document version as (doc_id, source, text)."""
+    return docs(spark, root).select("doc_id", F.col("file_name").alias("source"), "text")
+
+
 def passages(spark, root) -> DataFrame:
-    return retrieval.attach_passages(hits(spark, root), stored_chunks(spark, root))
+    return retrieval.slice_passages(hits(spark, root), stored_docs(spark, root))
 
 
 PASSAGE_COLUMNS = ("query_vec_id", "rank", "source", "doc_id", "chunk_no", "chunk")
@@ -133,13 +138,13 @@ def run_assemble_context(spark, root):
 
 
 def gated_retrieval(questions: DataFrame, query_vectors: DataFrame, index_vectors: DataFrame,
-                    chunks: DataFrame, k: int = K) -> DataFrame:
+                    documents: DataFrame, k: int = K) -> DataFrame:
     """Context for questions whose keywords call for retrieval and that have a vector.
 
     ``questions``: query_id, query. ``query_vectors``: query_vec_id, query_id, embedding
     (the smallest query_vec_id per question is used). ``index_vectors``: vec_id, doc_id,
-    chunk_no, embedding. ``chunks``: doc_id, chunk_no, source, chunk. Only gated questions are
-    searched; every other question keeps an empty context.
+    chunk_no, embedding. ``documents``: stored documents (doc_id, source, text), sliced for the
+    hits only. Only gated questions are searched; every other question keeps an empty context.
     """
     gated = questions.withColumn("needs_retrieval", T.needs_retrieval("query"))
     wanted = gated.filter("needs_retrieval").select("query_id")
@@ -147,7 +152,7 @@ def gated_retrieval(questions: DataFrame, query_vectors: DataFrame, index_vector
                  .groupBy("query_id").agg(F.min("query_vec_id").alias("query_vec_id")))
     q = query_vectors.join(first_vec, ["query_id", "query_vec_id"], "left_semi")
     found = retrieval.knn_join(q, index_vectors, k, q_extra=("query_id",), c_extra=("doc_id", "chunk_no"))
-    deduped = retrieval.dedupe_hits(retrieval.attach_passages(found, chunks))
+    deduped = retrieval.dedupe_hits(retrieval.slice_passages(found, documents))
     ctx = retrieval.assemble_context(deduped, q.select("query_vec_id", "query_id")).select("query_id", "context")
     return (gated.join(ctx, "query_id", "left")
             .withColumn("context", F.when(F.col("needs_retrieval"), F.coalesce(F.col("context"), F.lit("")))
@@ -159,7 +164,7 @@ def run_gated_retrieval(spark, root):
     """Context for gated questions with a stored vector; empty otherwise."""
     return gated_retrieval(cleaned_questions(spark, root).select("query_id", "query"),
                            question_vectors(spark, root), current_index_vectors(spark, root),
-                           stored_chunks(spark, root))
+                           stored_docs(spark, root))
 
 
 def chat_prompts(spark, root) -> DataFrame:

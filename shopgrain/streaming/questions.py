@@ -16,7 +16,7 @@ PROMPT_COLUMNS = ("query_id", "query", "needs_retrieval", "context", "prompt")
 
 
 def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_vectors: DataFrame,
-                           chunks: DataFrame, out: str, checkpoint: str,
+                           documents: DataFrame, out: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Turn arriving questions into chat prompts under ``out/batch=<id>``.
 
@@ -34,7 +34,7 @@ def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_ve
         staged = os.path.join(os.path.dirname(out.rstrip("/")), "_arrived", f"batch={batch_id}")
         batch.write.mode("overwrite").parquet(staged)
         rows = batch.sparkSession.read.parquet(staged)
-        ctx = gated_retrieval(rows, query_vectors, index_vectors, chunks)
+        ctx = gated_retrieval(rows, query_vectors, index_vectors, documents)
         prompts = ctx.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
         prompts.select(*PROMPT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
