@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import hashlib
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -52,37 +53,47 @@ def embed_text(df: DataFrame, column: str, encoder_factory, out: str = "embeddin
 
 
 def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], Callable[..., str]],
-                   keep: tuple[str, ...] = (), timeout_s: float = 120.0, **params) -> DataFrame:
+                   keep: tuple[str, ...] = (), timeout_s: float = 120.0, concurrency: int = 1,
+                   **params) -> DataFrame:
     """Call the generator once per prompt: ``response`` (stripped, '' when empty) and ``error``.
 
     A call that raises or runs past ``timeout_s`` gives a null response and an error text
-    starting with 'ERROR: '; the other rows are unaffected and the job continues.
+    starting with 'ERROR: '; the other rows are unaffected and the job continues. Up to
+    ``concurrency`` calls per task are in flight at once (for latency-bound model servers);
+    each call gets its own timeout. Callers that reuse the answers should write them out
+    once (a retried task calls the model again).
     """
     ship_package(df.sparkSession)
     out_cols = list(keep)
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in out_cols]
                        + ["response string", "error string"])
+    width = max(1, int(concurrency))
 
     def _generate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gen = _cached(generator_factory)
-        pool = cf.ThreadPoolExecutor(max_workers=1)
+        pool = cf.ThreadPoolExecutor(max_workers=width)
         try:
             for pdf in batches:
-                responses, errors = [], []
-                for p in pdf[prompt].tolist():
-                    try:
-                        fut = pool.submit(gen, p, **params)
-                        answer = fut.result(timeout=timeout_s)
-                        responses.append((answer or "").strip())
-                        errors.append(None)
-                    except cf.TimeoutError:
-                        responses.append(None)
-                        errors.append(f"ERROR: timed out after {timeout_s:g} s")
+                prompts = pdf[prompt].tolist()
+                responses, errors = [None] * len(prompts), [None] * len(prompts)
+                for start in range(0, len(prompts), width):
+                    group = range(start, min(start + width, len(prompts)))
+                    futures = {i: pool.submit(gen, prompts[i], **params) for i in group}
+                    deadline = time.monotonic() + timeout_s
+                    stuck = False
+                    for i, fut in futures.items():
+                        try:
+                            answer = fut.result(timeout=max(0.0, deadline - time.monotonic()))
+                            responses[i] = (answer or "").strip()
+                        except cf.TimeoutError:
+                            errors[i] = f"ERROR: timed out after {timeout_s:g} s"
+                            stuck = True
+                        except Exception as exc:
+                            errors[i] = f"ERROR: {exc}"
+                    if stuck:
+                        # Abandon threads still blocked in a call; later calls get fresh ones.
                         pool.shutdown(wait=False, cancel_futures=True)
-                        pool = cf.ThreadPoolExecutor(max_workers=1)
-                    except Exception as exc:
-                        responses.append(None)
-                        errors.append(f"ERROR: {exc}")
+                        pool = cf.ThreadPoolExecutor(max_workers=width)
                 res = pdf[out_cols].copy() if out_cols else pd.DataFrame(index=pdf.index)
                 res["response"] = responses
                 res["error"] = errors

@@ -130,3 +130,27 @@ def test_kmeans_step_moves_centroids_to_means(spark):
     got = retrieval.refine_centroids(df, start, "embedding", steps=1)
     assert np.allclose(got[0], pts[:40].astype(np.float64).mean(0), atol=1e-5)
     assert np.allclose(got[1], pts[40:].astype(np.float64).mean(0), atol=1e-5)
+
+
+class SlowOnMarker:
+    """Made-up model for the test: sleeps past the timeout on prompts containing 'slow'."""
+
+    def __call__(self, prompt, **params):
+        import time
+        if "slow" in prompt:
+            time.sleep(3)
+        return f" {prompt} "
+
+
+def slow_model():
+    return SlowOnMarker()
+
+
+@pytest.mark.parametrize("concurrency", [1, 3])
+def test_batch_generate_times_out_per_call(spark, concurrency):
+    df = spark.createDataFrame([(i, "slow" if i == 2 else f"p{i}") for i in range(6)], "query_id long, prompt string")
+    out = inference.batch_generate(df.coalesce(1), "prompt", slow_model, keep=("query_id",), timeout_s=1.0,
+                                   concurrency=concurrency)
+    rows = {r.query_id: r for r in out.collect()}
+    assert rows[2].response is None and "timed out" in rows[2].error
+    assert all(rows[i].response == f"p{i}" and rows[i].error is None for i in (0, 1, 3, 4, 5))
