@@ -129,3 +129,19 @@ def test_cap_matches_brute_force(spark, seed):
         keys = sorted(r[0] for r in rows if r[1] == g)[:n]
         want += [((g or ""), k) for k in keys]
     assert got == sorted(want)
+
+
+def test_cap_prefilter_agrees_with_full_ranking(spark):
+    # A hot group holding most rows, a copy group at the start, and sparse groups.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 5).cast("string")))
+        .alias("category"),
+        F.when(F.col("id") < 300, F.lit(5)).otherwise(F.col("id") * 7 % 19997).alias("review_id"),
+        F.lit("t").alias("text"))
+    for n in (1, 100, 2500):
+        fast = prepare.cap_per_category(df, n=n)
+        full = prepare.cap_per_category(df, n=n, prefilter=False)
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
+        assert fast.filter("category = 'hot'").count() == n
+    candidates = prepare.cap_candidates(df, 100, "review_id", "category")
+    assert candidates.count() < df.count() / 4
