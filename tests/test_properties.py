@@ -154,3 +154,21 @@ def test_batch_generate_times_out_per_call(spark, concurrency):
     rows = {r.query_id: r for r in out.collect()}
     assert rows[2].response is None and "timed out" in rows[2].error
     assert all(rows[i].response == f"p{i}" and rows[i].error is None for i in (0, 1, 3, 4, 5))
+
+
+@pytest.mark.parametrize("n", [1, 37, 120, 203])
+def test_take_subset_matches_sorted_prefix(spark, sf01, n):
+    df = PC.train_examples(spark, sf01)
+    if df.count() < n:
+        pytest.skip("not enough rows")
+    got = sorted(r.line_id for r in sampling.take_subset(df, n, PC.FILE_ORDER).collect())
+    want = sorted(r.line_id for r in df.orderBy(*PC.FILE_ORDER).limit(n).collect())
+    assert got == want
+
+
+def test_take_subset_many_files(spark):
+    rows = [(f"part-{i % 13:05d}", i // 13, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "part_file string, line_no long, line_id long")
+    for n in (1, 13, 14, 250, 500):
+        got = sorted(r.line_id for r in sampling.take_subset(df, n, PC.FILE_ORDER).collect())
+        assert got == sorted(r[2] for r in sorted(rows)[:n])
