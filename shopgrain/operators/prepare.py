@@ -189,6 +189,28 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
     instruction is a CASE over compiled templates and the report a CASE over task types, each
     report expression built once however many templates share its task.
     """
+    spark = inputs.sparkSession
+    cache_key = (spark.sparkContext.applicationId, tuple(templates), key, seed, system)
+    exprs = _RENDER_CACHE.get(cache_key)
+    if exprs is None:
+        exprs = _render_expressions(templates, key, seed, system)
+        if len(_RENDER_CACHE) > 32:
+            _RENDER_CACHE.clear()
+        _RENDER_CACHE[cache_key] = exprs
+    template_id, task, instruction, report = exprs
+    carried = list(dict.fromkeys([*keep, "category", "topic", "quote", "stars"]))
+    staged = inputs.select(F.col(key), *carried, template_id.alias("template_id"), task.alias("task_type"),
+                           instruction.alias("_instruction"))
+    return staged.select(F.col(key), *keep, "template_id", "task_type",
+                         format_example(system, F.col("_instruction"), report).alias("text"))
+
+
+# Built rendering expressions, reused by later jobs of the same application. They refer to
+# columns by name only, so they are valid for any frame with the generation-input columns.
+_RENDER_CACHE: dict = {}
+
+
+def _render_expressions(templates: Sequence[Template], key: str, seed: int, system: str):
     idx = template_index(F.col(key), templates, seed)
     inp = ReportInputs(key=F.col(key), category=F.col("category"), topic=F.col("topic"),
                        quote=F.col("quote"), stars=F.col("stars"), seed=seed)
@@ -199,9 +221,5 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
     report = F.when(F.col("task_type") == F.lit(task_types[0]), render_report_for(task_types[0], inp))
     for tt in task_types[1:]:
         report = report.when(F.col("task_type") == F.lit(tt), render_report_for(tt, inp))
-    carried = list(dict.fromkeys([*keep, "category", "topic", "quote", "stars"]))
-    staged = inputs.select(F.col(key), *carried,
-                           _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint").alias("template_id"),
-                           task.alias("task_type"), instruction.alias("_instruction"))
-    return staged.select(F.col(key), *keep, "template_id", "task_type",
-                         format_example(system, F.col("_instruction"), report).alias("text"))
+    template_id = _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint")
+    return template_id, task, instruction, report
