@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,7 +141,9 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "que
     cands = _tiled_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra,
                         F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks,
                         F.pmod(F.xxhash64(ckey), F.lit(c_blocks)), c_blocks)
-    return _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
+    # The hits are small (k per query) and feed several joins and size checks: keep them.
+    return _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _nearest_cells(centroids: np.ndarray, vec: str, n: int, out: str):
