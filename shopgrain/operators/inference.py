@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ..functions.text import strip_whitespace
 from ..session import ship_package
 
 _CACHE: dict[str, object] = {}
@@ -124,7 +123,3 @@ def tokenize_examples(df: DataFrame, tokenizer_factory, max_tokens: int = 2048,
     return full.select(*keep, F.slice("_all", 1, max_tokens).alias("tokens"),
                        F.least(F.size("_all"), F.lit(max_tokens)).cast("int").alias("n_tokens"),
                        (F.size("_all") > max_tokens).alias("truncated"))
-
-
-def stripped(col: Column) -> Column:
-    return strip_whitespace(col)

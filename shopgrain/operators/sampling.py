@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import TWO_POW_32, seeded_hash, seeded_uniform
+from ..functions.hashing import seeded_hash, seeded_uniform
 from .joins import small_side
 
 SPLIT_NAMES = ("train", "val", "test")
@@ -127,5 +127,3 @@ def preview_sample(df: DataFrame, key: str = "line_id", n: int = 1, seed: int =
     order = seeded_hash(F.col(key), "preview", seed)
     return df.withColumn("_o", order).orderBy("_o", key).limit(n).drop("_o")
 
-
-__all__ = ["split_column", "assign_splits", "take_subset", "holdout_split", "preview_sample", "TWO_POW_32"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,9 @@ def read_knowledge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     found = []
     for p in paths:
         try:
-            spark.read.text(p, wholetext=True).limit(0).collect()
+            spark.read.text(p, wholetext=True)  # resolving the path fails fast when it is missing
             found.append(p)
-        except Exception:
+        except AnalysisException:
             log.warning("skipping missing knowledge file %s", p)
     if not found:
         return spark.createDataFrame([], "source string, text string")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopgrain.sources import corpus as C
+from shopgrain.sources import knowledge as K
 from shopgrain.sources import reviews as RV
 
 # Made-up review lines for the test, with the dirty cases raw files have.
@@ -72,3 +73,13 @@ def test_quarantine_keeps_line_ids(spark):
     assert sorted((r.line_id, r.text) for r in valid.collect()) == [(1, "a"), (8, " keep spaces ")]
     assert sorted(r.line_id for r in quarantine.collect()) == [3, 4, 5, 6, 7]
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_knowledge_files_skip_missing(spark):
+    folder = tempfile.mkdtemp(prefix="shopgrain-docs-")
+    a = os.path.join(folder, "a.md")
+    with open(a, "w", encoding="utf-8", newline="") as fh:
+        fh.write("# A\r\nline two\rend")  # made-up document with mixed line ends
+    df = K.read_knowledge_files(spark, [a, os.path.join(folder, "missing.md")])
+    rows = df.collect()
+    assert [(r.source, r.text) for r in rows] == [("a.md", "# A\nline two\nend")]
