@@ -54,12 +54,16 @@ def current_index_vectors(spark, root) -> DataFrame:
     return chunk_vectors(spark, root).join(current.select("doc_id", "source"), "doc_id")
 
 
+def clean_queries(questions: DataFrame, key: str = "query_id", column: str = "query") -> DataFrame:
+    """One row per question id with surrounding Unicode whitespace stripped; blank ones dropped."""
+    return (questions.dropDuplicates([key]).withColumn(column, T.strip_whitespace(column))
+            .filter(F.col(column).isNotNull() & (F.length(column) > 0)))
+
+
 def cleaned_questions(spark, root) -> DataFrame:
-    """clean_questions: one row per query_id with a non-blank, stripped query."""
-    q = read_table(spark, root, "questions", balanced=True).dropDuplicates(["query_id"])
-    return (q.withColumn("query", T.strip_whitespace("query"))
-            .filter(F.col("query").isNotNull() & (F.length("query") > 0))
-            .select("query_id", "session_id", "asked_at", "query"))
+    """Cleaned questions of the ``questions`` table: query_id, session_id, asked_at, query."""
+    q = read_table(spark, root, "questions", balanced=True)
+    return clean_queries(q).select("query_id", "session_id", "asked_at", "query")
 
 
 # --- row-level rules ---------------------------------------------------------------------------
@@ -199,6 +203,11 @@ def knowledge_index(current: DataFrame, encoder_factory) -> DataFrame:
         "source", "doc_id", "chunk_no", "chunk", "embedding")
 
 
+def build_index(docs_df: DataFrame, encoder_factory) -> DataFrame:
+    """Documents (source, doc_id, text) to searchable, attributed chunks with embeddings."""
+    return knowledge_index(docs_df, encoder_factory)
+
+
 def knowledge_index_job(spark, documents: DataFrame, out: str, encoder_factory) -> tuple[DataFrame, DataFrame]:
     """Build and save the retrieval index under ``out``; returns (index, skipped files)."""
     current, skipped = current_documents(documents)
@@ -233,8 +242,7 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
     (from :func:`knowledge_index_job`). Answers are written under ``out`` before they are read
     again, so a retried task cannot call the model twice for the same final row.
     """
-    q = (questions.dropDuplicates(["query_id"]).withColumn("query", T.strip_whitespace("query"))
-         .filter(F.col("query").isNotNull() & (F.length("query") > 0)).select("query_id", "query"))
+    q = clean_queries(questions).select("query_id", "query")
     gated = q.withColumn("needs_retrieval", T.needs_retrieval("query"))
     to_embed = gated.filter("needs_retrieval").select(F.col("query_id").alias("query_vec_id"), "query_id", "query")
     q_vecs = inference.embed_text(to_embed, "query", encoder_factory).select("query_vec_id", "query_id", "embedding")
@@ -256,6 +264,12 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
     return spark.read.parquet(out)
 
 
+def answer_queries(spark, questions: DataFrame, index: DataFrame, encoder_factory, generator_factory,
+                   out: str) -> DataFrame:
+    """Questions (query_id, query) to context, prompt and answer against a built index."""
+    return batch_answer_job(spark, questions, index, encoder_factory, generator_factory, out)
+
+
 def run_batch_answer_job(spark, root, encoder_factory=None, generator_factory=None):
     """Answer every question end to end: clean, gate, retrieve, prompt, generate."""
     enc = encoder_factory or hashing_encoder()
