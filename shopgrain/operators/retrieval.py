@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import seeded_hash
-from ..session import ship_package
+from ..session import reliable_checkpoint, ship_package
 from .joins import small_side
 
 CHUNK_SIZE = 300
@@ -260,7 +260,7 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
     cands = _tiled_topk(q_routed, c_tiles, k, qkey, ckey, vec, q_extra, c_extra,
                         F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks, F.col("_cb"), F.col("_cbs"))
     merged = _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
-    merged = merged.checkpoint(eager=True)
+    merged = reliable_checkpoint(merged)
     want = min(k, nc)
     complete = merged.groupBy(qkey).count().filter(F.col("count") >= want).select(qkey)
     short = queries.join(complete, qkey, "left_anti")

@@ -11,7 +11,7 @@ from ..functions import layouts as L
 from ..functions import text as T
 from ..models.standins import echo_generator, hashing_encoder
 from ..operators import inference, profile, retrieval
-from ..session import work_folder
+from ..session import reliable_checkpoint, work_folder
 from ..sources.knowledge import current_documents
 from ..sources.tables import read_table
 
@@ -191,7 +191,7 @@ def run_batch_generate(spark, root, generator_factory=None):
     prompts = chat_prompts(spark, root)
     answers = inference.batch_generate(prompts, "prompt", generator_factory or echo_generator(),
                                        keep=("query_id",), temperature=0.3, max_tokens=512)
-    return answers.checkpoint(eager=True).select("query_id", "response", "error")
+    return reliable_checkpoint(answers).select("query_id", "response", "error")
 
 
 # --- index build -------------------------------------------------------------------------------

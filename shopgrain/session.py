@@ -83,3 +83,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("shopgrain", os.path.relpath(full, pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(ctx_id)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` once into the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
