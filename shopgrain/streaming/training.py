@@ -16,38 +16,43 @@ from ..session import ship_package
 
 SUMMARY_SCHEMA = ("run_id string, first_loss double, last_loss double, improvement_pct double, "
                   "last_eval_loss double")
-STATE_SCHEMA = "series array<string>, step array<bigint>, logged_at array<timestamp>, value array<double>"
+# Per run, three tracked points: (step, logged_at, value) of the smallest and largest train
+# step and of the largest eval step. A point at the same step is replaced by a later-logged
+# row (equal times: the larger value), which is all the summary needs; state stays O(1).
+STATE_SCHEMA = ("first_step bigint, first_at timestamp, first_value double, "
+                "last_step bigint, last_at timestamp, last_value double, "
+                "eval_step bigint, eval_at timestamp, eval_value double")
 
 
-def _summarise(points: pd.DataFrame) -> dict:
-    """Summary of one run from its resolved points (one row per series and step)."""
-    train = points[points["series"] == "train"].sort_values("step")
-    ev = points[points["series"] == "eval"].sort_values("step")
-    first = float(train["value"].iloc[0]) if len(train) else None
-    last = float(train["value"].iloc[-1]) if len(train) else None
-    improvement = None if first is None or first == 0 or last is None else (first - last) / first * 100.0
-    last_eval = float(ev["value"].iloc[-1]) if len(ev) else None
-    return {"first_loss": first, "last_loss": last, "improvement_pct": improvement, "last_eval_loss": last_eval}
-
-
-def _resolve(points: pd.DataFrame) -> pd.DataFrame:
-    """Latest logged row per (series, step); equal times keep the larger value."""
-    ordered = points.sort_values(["series", "step", "logged_at", "value"])
-    return ordered.drop_duplicates(["series", "step"], keep="last")
+def _better(new, old, prefer_small_step: bool) -> bool:
+    """Whether point ``new`` = (step, at, value) replaces ``old`` for a min- or max-step slot."""
+    if old is None or old[0] is None:
+        return True
+    if new[0] != old[0]:
+        return new[0] < old[0] if prefer_small_step else new[0] > old[0]
+    return (new[1], new[2]) > (old[1], old[2])
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (run_id,) = key
-    parts = [b[["series", "step", "logged_at", "value"]] for b in batches]
-    if state.exists:
-        s = state.get
-        parts.insert(0, pd.DataFrame({"series": list(s[0]), "step": list(s[1]),
-                                      "logged_at": list(s[2]), "value": list(s[3])}))
-    points = _resolve(pd.concat(parts, ignore_index=True))
-    state.update((points["series"].tolist(), points["step"].astype("int64").tolist(),
-                  points["logged_at"].tolist(), points["value"].astype(float).tolist()))
-    row = {"run_id": run_id, **_summarise(points)}
-    yield pd.DataFrame([row])
+    s = state.get if state.exists else (None,) * 9
+    first, last, ev = (s[0], s[1], s[2]), (s[3], s[4], s[5]), (s[6], s[7], s[8])
+    for b in batches:
+        b = b[b["series"].notna()]
+        for series, step, at, value in zip(b["series"], b["step"], b["logged_at"], b["value"]):
+            point = (int(step), pd.Timestamp(at).to_pydatetime(), float(value))
+            if series == "train":
+                if _better(point, first, True):
+                    first = point
+                if _better(point, last, False):
+                    last = point
+            elif _better(point, ev, False):
+                ev = point
+    state.update((*first, *last, *ev))
+    f, l, e = first[2], last[2], ev[2]
+    improvement = None if f is None or f == 0 or l is None else (f - l) / f * 100.0
+    yield pd.DataFrame([{"run_id": run_id, "first_loss": f, "last_loss": l, "improvement_pct": improvement,
+                         "last_eval_loss": e}])
 
 
 def run_summaries(log_stream: DataFrame) -> DataFrame:
@@ -63,14 +68,7 @@ def run_summaries(log_stream: DataFrame) -> DataFrame:
                                F.lit(None).cast("double").alias("value"))
     both = points.unionByName(marker)
     return both.groupBy("run_id").applyInPandasWithState(
-        _update_dropping_markers, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def _update_dropping_markers(key, batches, state):
-    def real(bs):
-        for b in bs:
-            yield b[b["series"].notna()]
-    return _update(key, real(batches), state)
+        _update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_training_summary(log_stream: DataFrame, out: str, checkpoint: str,
