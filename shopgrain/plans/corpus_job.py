@@ -110,3 +110,50 @@ def run_parse_review_lines(spark, root):
 def run_union_review_sources(spark, root):
     """Raw review lines of all categories stacked by field name."""
     return RV.union_review_sources(read_table(spark, root, "review_lines", balanced=True))
+
+
+# Default instruction templates (task type, instruction) used when no template table is given.
+DEFAULT_TEMPLATES = (
+    ("full_swot", "SWOT REVIEW: Give a full SWOT analysis of our [Category] line from this feedback: [Context]"),
+    ("swot_threats", "THREAT CHECK: Which threats to our [Category] business does this feedback show? "
+                     "Feedback: [Context]"),
+    ("swot_strengths", "STRENGTH CHECK: What are our main strengths in [Category] according to this feedback? "
+                       "Feedback: [Context]"),
+    ("competitor_compare", "RIVAL CHECK: How does our [Category] range compare with our main rival, given "
+                           "these complaints? Feedback: [Context]"),
+    ("trend_prediction", "TREND CHECK: Which trend should our [Category] team lead, judging by this feedback? "
+                         "Feedback: [Context]"),
+)
+
+
+def default_templates(spark) -> DataFrame:
+    rows = [(i + 1, t, text) for i, (t, text) in enumerate(DEFAULT_TEMPLATES)]
+    return spark.createDataFrame(rows, "template_id long, task_type string, instruction string")
+
+
+def main(argv=None) -> None:
+    """Command-line corpus job: raw JSONL review folders in, JSONL splits and profile out."""
+    import argparse
+
+    from ..session import build_session
+
+    parser = argparse.ArgumentParser(description="Build the instruction corpus from raw review folders.")
+    parser.add_argument("--input-root", required=True, help="folder holding raw_input/<category>/ JSONL files")
+    parser.add_argument("--output-path", required=True, help="folder for the split folders and profile")
+    parser.add_argument("--categories", default=",".join(CATEGORIES), help="comma-separated category names")
+    parser.add_argument("--max-per-category", type=int, default=10000)
+    parser.add_argument("--templates", default=None, help="optional Parquet table of instruction templates")
+    parser.add_argument("--seed", type=int, default=SEED)
+    args = parser.parse_args(argv)
+    spark = build_session("shopgrain-corpus")
+    categories = [c.strip() for c in args.categories.split(",") if c.strip()]
+    lines, missing = RV.read_review_lines(spark, args.input_root, categories)
+    for name in missing:
+        log.warning("skipping category %s: no files", name)
+    templates = spark.read.parquet(args.templates) if args.templates else default_templates(spark)
+    present = [c for c in categories if c not in missing]
+    review_corpus_job(spark, lines, templates, args.output_path, present, args.max_per_category, args.seed)
+
+
+if __name__ == "__main__":
+    main()

@@ -83,3 +83,18 @@ def test_knowledge_files_skip_missing(spark):
     df = K.read_knowledge_files(spark, [a, os.path.join(folder, "missing.md")])
     rows = df.collect()
     assert [(r.source, r.text) for r in rows] == [("a.md", "# A\nline two\nend")]
+
+
+def test_corpus_job_command_line(spark, raw_root):
+    from shopgrain.plans import corpus_job
+    out = os.path.join(tempfile.mkdtemp(prefix="shopgrain-job-"), "out")
+    corpus_job.main(["--input-root", raw_root, "--output-path", out, "--categories",
+                     "Books,Electronics,Home_Improvement,Missing", "--max-per-category", "3"])
+    examples = spark.read.parquet(os.path.join(out, "examples"))
+    # Books: first 3 parsed lines by id, one has null text; Electronics: 3 lines, one null text.
+    assert examples.filter("category = 'Books'").count() == 1
+    assert examples.filter("category = 'Electronics'").count() == 2
+    back = C.read_corpus_splits(spark, out)
+    assert back.count() == examples.count()
+    report = {r.category: r.reason for r in spark.read.parquet(os.path.join(out, "load_report")).collect()}
+    assert report == {"Books": None, "Electronics": None, "Home_Improvement": "no rating field"}
