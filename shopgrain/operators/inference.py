@@ -51,6 +51,19 @@ def embed_text(df: DataFrame, column: str, encoder_factory, out: str = "embeddin
     return df.withColumn(out, embed_column(F.col(column), encoder_factory))
 
 
+def embed_distinct(df: DataFrame, column: str, encoder_factory, out: str = "embedding") -> DataFrame:
+    """Like :func:`embed_text`, but each distinct text is encoded once and joined back.
+
+    Texts are keyed by md5; repeated texts (one text under many ids) cost one encoder call.
+    A text repeated by a large share of rows is a skewed join key, which adaptive skew-join
+    handling splits.
+    """
+    keyed = df.withColumn("_tk", F.md5(F.coalesce(F.col(column), F.lit(""))))
+    distinct = keyed.select("_tk", column).dropDuplicates(["_tk"])
+    vectors = embed_text(distinct, column, encoder_factory, out).select("_tk", out)
+    return keyed.join(vectors, "_tk").drop("_tk")
+
+
 def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], Callable[..., str]],
                    keep: tuple[str, ...] = (), timeout_s: float = 120.0, concurrency: int = 1,
                    **params) -> DataFrame:

@@ -199,7 +199,7 @@ def run_batch_generate(spark, root, generator_factory=None):
 def knowledge_index(current: DataFrame, encoder_factory) -> DataFrame:
     """Index rows (source, doc_id, chunk_no, chunk, embedding) of current documents."""
     chunks = retrieval.chunk_documents(current, keep=("source", "doc_id"))
-    return inference.embed_text(chunks, "chunk", encoder_factory).select(
+    return inference.embed_distinct(chunks, "chunk", encoder_factory).select(
         "source", "doc_id", "chunk_no", "chunk", "embedding")
 
 
@@ -231,29 +231,32 @@ def run_embed_text(spark, root, encoder_factory=None):
                                                "chunk_no", F.col("chunk").alias("text"))
     qs = cleaned_questions(spark, root).select(F.lit("question").alias("kind"), F.col("query_id").alias("ref_id"),
                                                F.lit(None).cast("int").alias("chunk_no"), F.col("query").alias("text"))
-    return inference.embed_text(chunks.unionByName(qs), "text", enc).select("kind", "ref_id", "chunk_no", "embedding")
+    return inference.embed_distinct(chunks.unionByName(qs), "text", enc).select("kind", "ref_id", "chunk_no",
+                                                                                "embedding")
 
 
 def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_factory, generator_factory,
                      out: str, k: int = K) -> DataFrame:
-    """Answer questions: clean, gate, embed gated ones, retrieve, prompt, generate once.
+    """Answer questions: clean, gate, embed gated texts, retrieve, prompt, generate once.
 
     ``questions``: query_id, query (raw). ``index``: source, doc_id, chunk_no, chunk, embedding
     (from :func:`knowledge_index_job`). Answers are written under ``out`` before they are read
     again, so a retried task cannot call the model twice for the same final row.
     """
     q = clean_queries(questions).select("query_id", "query")
-    gated = q.withColumn("needs_retrieval", T.needs_retrieval("query"))
-    to_embed = gated.filter("needs_retrieval").select(F.col("query_id").alias("query_vec_id"), "query_id", "query")
-    q_vecs = inference.embed_text(to_embed, "query", encoder_factory).select("query_vec_id", "query_id", "embedding")
+    gated = q.withColumn("needs_retrieval", T.needs_retrieval("query")).withColumn("_tk", F.md5("query"))
+    # Retrieval depends on the text only: search once per distinct gated text (md5 key).
+    texts = gated.filter("needs_retrieval").select(F.col("_tk").alias("query_vec_id"), "query") \
+        .dropDuplicates(["query_vec_id"])
+    q_vecs = inference.embed_text(texts, "query", encoder_factory).select("query_vec_id", "embedding")
     idx = index.withColumn("vec_id", F.xxhash64("source", "chunk_no"))
     found = retrieval.knn_join(q_vecs, idx.select("vec_id", "doc_id", "chunk_no", "embedding"), k,
-                               q_extra=("query_id",), c_extra=("doc_id", "chunk_no"))
+                               c_extra=("doc_id", "chunk_no"))
     deduped = retrieval.dedupe_hits(retrieval.attach_passages(found, idx.select("doc_id", "chunk_no", "source",
                                                                                  "chunk")))
-    ctx = retrieval.assemble_context(deduped, q_vecs.select("query_vec_id", "query_id")).select("query_id",
-                                                                                               "context")
-    prompts = (gated.join(ctx, "query_id", "left")
+    ctx = retrieval.assemble_context(deduped, q_vecs.select("query_vec_id")) \
+        .select(F.col("query_vec_id").alias("_tk"), "context")
+    prompts = (gated.join(ctx, "_tk", "left").drop("_tk")
                .withColumn("context", F.when(F.col("needs_retrieval"), F.coalesce("context", F.lit("")))
                            .otherwise(F.lit("")))
                .withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context"))))

@@ -107,3 +107,35 @@ def test_review_ingest_survives_restarts_and_redelivery(spark):
     got = sorted((r.review_id, r.text, r.topic, r.sentiment) for r in spark.read.parquet(table).collect())
     assert got == [(1, "a", "Quality", "positive"), (2, "price", "Pricing", "negative"), (3, "old one", "Quality",
                                                                                          "neutral")]
+
+
+class FlakyModel:
+    """Made-up model for the test: fails on prompts that mention 'Books'."""
+
+    def __call__(self, prompt, **params):
+        if "Books" in prompt:
+            raise RuntimeError("server unavailable")
+        return "fine"
+
+
+def flaky_model():
+    return FlakyModel()
+
+
+def test_answer_job_laws(spark, sf01):
+    from shopgrain.plans import retrieval as PR
+    from shopgrain.session import work_folder
+    enc = hashing_encoder(32)
+    index, _ = PR.knowledge_index_job(spark, PR.docs(spark, sf01), work_folder(spark, "t-index"), enc)
+    questions = PR.read_table(spark, sf01, "questions").select("query_id", "query")
+    out = PR.batch_answer_job(spark, questions, index, enc, flaky_model, work_folder(spark, "t-answers")).collect()
+    assert len(out) == PR.cleaned_questions(spark, sf01).count()
+    by_text = {}
+    for r in out:
+        assert (r.context != "") == r.needs_retrieval
+        by_text.setdefault(r.query, set()).add(r.context)
+        if "Books" in r.prompt:
+            assert r.response is None and r.error.startswith("ERROR: ")
+        else:
+            assert r.response == "fine" and r.error is None
+    assert all(len(c) == 1 for c in by_text.values())
