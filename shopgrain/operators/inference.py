@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..session import ship_package
+from .joins import small_side
 
 _CACHE: dict[str, object] = {}
+MAX_BROADCAST_VECTORS = 50_000
 
 
 def _cached(factory: Callable[[], object]):
@@ -55,13 +57,14 @@ def embed_distinct(df: DataFrame, column: str, encoder_factory, out: str = "embe
     """Like :func:`embed_text`, but each distinct text is encoded once and joined back.
 
     Texts are keyed by md5; repeated texts (one text under many ids) cost one encoder call.
-    A text repeated by a large share of rows is a skewed join key, which adaptive skew-join
-    handling splits.
+    The vectors are computed once; when at most ``MAX_BROADCAST_VECTORS`` distinct texts exist
+    they are broadcast, so a text shared by a large share of rows creates no skewed shuffle.
+    Beyond that a shuffle join is used (adaptive skew-join handling splits hot keys).
     """
     keyed = df.withColumn("_tk", F.md5(F.coalesce(F.col(column), F.lit(""))))
     distinct = keyed.select("_tk", column).dropDuplicates(["_tk"])
     vectors = embed_text(distinct, column, encoder_factory, out).select("_tk", out)
-    return keyed.join(vectors, "_tk").drop("_tk")
+    return keyed.join(small_side(vectors, max_rows=MAX_BROADCAST_VECTORS), "_tk").drop("_tk")
 
 
 def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], Callable[..., str]],
