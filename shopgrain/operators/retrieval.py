@@ -146,9 +146,10 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "que
         .persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _nearest_cells(centroids: np.ndarray, vec: str, n: int, out: str):
+def _nearest_cells(shared, vec: str, n: int, out: str):
     """mapInPandas function adding the ``n`` nearest centroid numbers of each vector."""
     def assign(batches):
+        centroids = shared.value
         for pdf in batches:
             res = pdf.copy()
             if pdf.empty:
@@ -163,14 +164,15 @@ def _nearest_cells(centroids: np.ndarray, vec: str, n: int, out: str):
     return assign
 
 
-def _with_cells(df: DataFrame, centroids: np.ndarray, vec: str, n: int) -> DataFrame:
+def _with_cells(df: DataFrame, shared, vec: str, n: int) -> DataFrame:
     schema = T.StructType([*df.schema.fields, T.StructField("_cells", T.ArrayType(T.IntegerType()))])
-    return df.mapInPandas(_nearest_cells(centroids, vec, n, "_cells"), schema)
+    return df.mapInPandas(_nearest_cells(shared, vec, n, "_cells"), schema)
 
 
-def _partial_sums(centroids: np.ndarray, vec: str):
+def _partial_sums(shared, vec: str):
     """mapInPandas function: per partition, vector sums and counts per nearest centroid."""
     def run(batches):
+        centroids = shared.value
         dim = centroids.shape[1]
         sums = np.zeros_like(centroids)
         counts = np.zeros(len(centroids), dtype=np.int64)
@@ -202,9 +204,12 @@ def refine_centroids(corpus: DataFrame, centroids: np.ndarray, vec: str = "embed
     per partition and cell), so only ``cells x dim`` numbers reach the driver.
     """
     schema = "cell int, n long, s array<double>"
+    sc = corpus.sparkSession.sparkContext
     for _ in range(steps):
-        partial = corpus.select(vec).mapInPandas(_partial_sums(centroids, vec), schema)
+        shared = sc.broadcast(centroids)
+        partial = corpus.select(vec).mapInPandas(_partial_sums(shared, vec), schema)
         rows = partial.groupBy("cell").applyInPandas(_combine_sums, schema).collect()
+        shared.unpersist()
         updated = centroids.copy()
         for r in rows:
             if r["n"] > 0:
@@ -236,7 +241,9 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
               .orderBy("_o", ckey).limit(cells).collect())
     centroids = np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked])
     centroids = refine_centroids(corpus, centroids, vec, refine_steps)
-    c_cells = _with_cells(corpus.select(ckey, *c_extra, vec), centroids, vec, 1) \
+    # The centroid matrix (cells x dim, bounded) goes to executors once, as a broadcast.
+    shared = corpus.sparkSession.sparkContext.broadcast(centroids)
+    c_cells = _with_cells(corpus.select(ckey, *c_extra, vec), shared, vec, 1) \
         .withColumn("_cell", F.col("_cells")[0]).drop("_cells")
     sizes = small_side(c_cells.groupBy("_cell").count()
                        .withColumn("_subs", F.greatest(F.lit(1), F.ceil(F.col("count") / tile_rows)).cast("int"))
@@ -248,7 +255,7 @@ def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str
     c_tiles = (c_cells.join(sizes, "_cell")
                .withColumn("_cb", tile_id(F.col("_cell"), F.pmod(F.xxhash64(ckey), F.col("_subs"))))
                .drop("_cell", "_subs"))
-    q_cells = _with_cells(queries.select(qkey, *q_extra, vec), centroids, vec, n_probe)
+    q_cells = _with_cells(queries.select(qkey, *q_extra, vec), shared, vec, n_probe)
     routes = (q_cells.select(qkey, F.explode("_cells").alias("_cell"))
               .join(sizes, "_cell")
               .select(qkey, F.explode(F.transform(F.sequence(F.lit(0), F.col("_subs") - 1),
