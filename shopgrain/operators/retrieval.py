@@ -25,6 +25,7 @@ from .joins import small_side
 
 CHUNK_SIZE = 300
 TILE_ROWS = 50000
+BROADCAST_CORPUS_ROWS = 50000      # about 77 MB of 384-wide float32 vectors
 QUERY_BATCH = 256
 
 
@@ -121,6 +122,31 @@ def _tiled_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey:
     return q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, schema)
 
 
+def _broadcast_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey: str, vec: str,
+                    q_extra: Sequence[str], c_extra: Sequence[str]) -> DataFrame:
+    """Exact top-k against a small corpus sent once to every executor (no shuffle, no merge)."""
+    rows = corpus.select(ckey, *c_extra, vec).collect()
+    cdf = pd.DataFrame({c: [r[c] for r in rows] for c in (ckey, *c_extra)})
+    cdf[vec] = [np.asarray(r[vec], dtype=np.float32) for r in rows]
+    shared = queries.sparkSession.sparkContext.broadcast(cdf)
+    kernel = _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra)
+    schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
+                           _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
+                           T.StructField("distance", T.DoubleType()), T.StructField("rank", T.IntegerType())])
+
+    def run(batches):
+        corpus_pdf = shared.value
+        for qdf in batches:
+            if qdf.empty:
+                continue
+            out = kernel(qdf, corpus_pdf)
+            out["rank"] = out.groupby(qkey, sort=False).cumcount().astype("int32") + 1
+            yield out
+
+    return (queries.select(qkey, *q_extra, vec).mapInPandas(run, schema)
+            .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
+
+
 def _merge_topk(cands: DataFrame, k: int, qkey: str, ckey: str) -> DataFrame:
     w = Window.partitionBy(qkey).orderBy("distance", ckey)
     return cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -136,6 +162,9 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "que
     """
     ship_package(queries.sparkSession)
     nq, nc = queries.count(), corpus.count()
+    if 0 < nc <= min(tile_rows, BROADCAST_CORPUS_ROWS):
+        return _broadcast_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
     q_blocks = max(1, math.ceil(nq / tile_rows))
     c_blocks = max(1, math.ceil(nc / tile_rows))
     cands = _tiled_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra,
