@@ -61,9 +61,12 @@ def review_corpus_job(spark, lines: DataFrame, templates_df: DataFrame, out: str
     fields = spark.read.parquet(parsed_path)
     report_path = os.path.join(out, "load_report")
     RV.report_from_fields(fields, categories).write.mode("overwrite").parquet(report_path)
-    loaded = RV.require_loaded(spark.read.parquet(report_path))
+    report = spark.read.parquet(report_path)
+    loaded = RV.require_loaded(report)
     parsed = RV.stars_from_fields(fields.filter(F.col("category").isin(loaded)))
-    capped = prepare.cap_per_category(parsed, n=cap, order_by="line_id")
+    # Line counts bound parsed rows: categories at or below the cap keep everything.
+    over = [r["category"] for r in report.filter(F.col("loaded") & (F.col("lines") > cap)).collect()]
+    capped = prepare.cap_per_category(parsed, n=cap, order_by="line_id") if over else parsed
     templates = prepare.load_templates(templates_df)
     labelled, examples = label_and_render(capped, templates, "line_id", seed)
     examples_path = os.path.join(out, "examples")
