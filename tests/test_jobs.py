@@ -139,3 +139,19 @@ def test_answer_job_laws(spark, sf01):
         else:
             assert r.response == "fine" and r.error is None
     assert all(len(c) == 1 for c in by_text.values())
+
+
+def test_corpus_job_is_reproducible(spark, sf01):
+    from shopgrain.plans import corpus_job as PJ
+    from shopgrain.session import work_folder
+    from shopgrain.sources import corpus as C
+    lines, templates = PJ.read_table(spark, sf01, "review_lines"), PJ.read_table(spark, sf01, "prompt_templates")
+    outs = [work_folder(spark, "t-corpus") for _ in range(2)]
+    runs = [PJ.review_corpus_job(spark, lines.repartition(3 + i), templates, out) for i, out in enumerate(outs)]
+    a, b = (sorted(tuple(r) for r in df.collect()) for df in runs)
+    assert a == b
+    back = sorted((r.split, r.text) for r in C.read_corpus_splits(spark, outs[0]).collect())
+    assert back == sorted((r[2], r[3]) for r in a)
+    prof = spark.read.parquet(os.path.join(outs[0], "profile"))
+    total = prof.filter("split = 'all' AND measure = 'rows'").collect()[0]["value"]
+    assert total == len(a)
