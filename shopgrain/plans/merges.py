@@ -7,6 +7,7 @@ rewrites files of an earlier run.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,53 +57,59 @@ def read_labelled_reviews(spark: SparkSession, table: str) -> DataFrame:
 INDEX_COLUMNS = ("source", "doc_id", "chunk_no", "chunk", "embedding")
 
 
-def _current_version(spark: SparkSession, root: str) -> int | None:
+def _current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, run) of the newest committed index version, from the manifest."""
     manifest = _read_or_none(spark, os.path.join(root, "manifest"))
     if manifest is None:
         return None
-    return manifest.agg(F.max("version")).collect()[0][0]
+    row = manifest.agg(F.max(F.struct("version", "run")).alias("m")).collect()[0]["m"]
+    return None if row is None else (int(row["version"]), row["run"])
 
 
 def upsert_knowledge_index(spark: SparkSession, documents: DataFrame, root: str, encoder_factory) -> int:
     """Bring the versioned index under ``root`` up to date with ``documents``.
 
-    The index keeps ``chunks`` and ``manifest`` (source, doc_id per file) partitioned by
-    version. A new version holds exactly the chunks of each file's latest version: files
-    whose doc_id is unchanged keep their rows and embeddings as stored, new or changed files
-    are chunked and embedded, and files whose latest version has no text are left out.
-    When no file changed, nothing is written. Returns the current version number.
+    The index keeps ``chunks`` and ``manifest`` (source, doc_id per file), both partitioned by
+    version and run. A new version holds exactly the chunks of each file's latest version:
+    files whose doc_id is unchanged keep their rows and embeddings as stored, new or changed
+    files are chunked and embedded, and files whose latest version has no text are left out.
+    The manifest is written last, so a run that fails part-way leaves files under its own run
+    id that readers never see; nothing is deleted. When no file changed, nothing is written.
+    Returns the current version number.
     """
     current, _ = current_documents(documents)
     wanted = current.select("source", "doc_id")
-    version = _current_version(spark, root)
-    if version is not None:
-        manifest = spark.read.parquet(os.path.join(root, "manifest")).filter(F.col("version") == version)
-        before = manifest.select("source", "doc_id")
+    latest = _current_version(spark, root)
+    if latest is not None:
+        version, run = latest
+        manifest = spark.read.parquet(os.path.join(root, "manifest"))
+        before = manifest.filter((F.col("version") == version) & (F.col("run") == run)).select("source", "doc_id")
         changed = (wanted.join(before, ["source", "doc_id"], "left_anti").count()
                    + before.join(wanted, ["source", "doc_id"], "left_anti").count())
         if changed == 0:
             return version
-        old = spark.read.parquet(os.path.join(root, "chunks")).filter(F.col("version") == version)
+        old = read_knowledge_index(spark, root)
         kept = old.join(wanted, ["source", "doc_id"], "left_semi").select(*INDEX_COLUMNS)
         todo = current.join(before, ["source", "doc_id"], "left_anti")
     else:
-        kept = None
-        todo = current
+        version, kept, todo = 0, None, current
     new_rows = knowledge_index(todo, encoder_factory).select(*INDEX_COLUMNS)
     rows = new_rows if kept is None else kept.unionByName(new_rows)
-    nxt = 1 if version is None else version + 1
-    rows.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version") \
-        .parquet(os.path.join(root, "chunks"))
-    wanted.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version") \
-        .parquet(os.path.join(root, "manifest"))
+    # The prefix keeps partition inference from reading an id such as "12345e67" as a number.
+    nxt, run_id = version + 1, "r" + uuid.uuid4().hex
+    rows.withColumn("version", F.lit(nxt)).withColumn("run", F.lit(run_id)) \
+        .write.mode("append").partitionBy("version", "run").parquet(os.path.join(root, "chunks"))
+    wanted.withColumn("version", F.lit(nxt)).withColumn("run", F.lit(run_id)) \
+        .write.mode("append").partitionBy("version", "run").parquet(os.path.join(root, "manifest"))
     return nxt
 
 
 def read_knowledge_index(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of the index (partition-pruned read)."""
-    version = _current_version(spark, root)
-    if version is None:
+    """The newest committed version of the index (partition-pruned read)."""
+    latest = _current_version(spark, root)
+    if latest is None:
         return spark.createDataFrame([], "source string, doc_id bigint, chunk_no int, chunk string, "
                                          "embedding array<float>")
-    return spark.read.parquet(os.path.join(root, "chunks")).filter(F.col("version") == version) \
-        .select(*INDEX_COLUMNS)
+    version, run = latest
+    chunks = spark.read.parquet(os.path.join(root, "chunks"))
+    return chunks.filter((F.col("version") == version) & (F.col("run") == run)).select(*INDEX_COLUMNS)
