@@ -99,15 +99,15 @@ def holdout_split(df: DataFrame, key: str = "line_id", test_size: float = 0.1, s
     """
     h = seeded_hash(F.col(key), "holdout", seed)
     keyed = df.withColumn("_h", h)
-    n = keyed.count()
+    hist = (keyed.groupBy(F.shiftright("_h", HISTOGRAM_SHIFT).alias("b")).count()
+            .orderBy("b").collect())
+    n = sum(row["count"] for row in hist)
     m = math.ceil(test_size * n) if test_size < 1 else int(test_size)
     train_name, eval_name = names
     if m <= 0:
         return keyed.withColumn("part", F.lit(train_name)).drop("_h")
     if m >= n:
         return keyed.withColumn("part", F.lit(eval_name)).drop("_h")
-    hist = (keyed.groupBy(F.shiftright("_h", HISTOGRAM_SHIFT).alias("b")).count()
-            .orderBy("b").collect())
     seen = 0
     for row in hist:
         if seen + row["count"] >= m:

@@ -172,3 +172,12 @@ def test_take_subset_many_files(spark):
     for n in (1, 13, 14, 250, 500):
         got = sorted(r.line_id for r in sampling.take_subset(df, n, PC.FILE_ORDER).collect())
         assert got == sorted(r[2] for r in sorted(rows)[:n])
+
+
+@pytest.mark.parametrize("n,test_size", [(1, 0.1), (9, 0.1), (10, 0.1), (11, 0.1), (70000, 0.1), (5, 0.0)])
+def test_holdout_sizes(spark, n, test_size):
+    df = spark.range(n).withColumnRenamed("id", "line_id")
+    parts = sampling.holdout_split(df, "line_id", test_size, 42).groupBy("part").count().collect()
+    counts = {r["part"]: r["count"] for r in parts}
+    assert counts.get("eval", 0) == math.ceil(test_size * n)
+    assert counts.get("train", 0) == n - math.ceil(test_size * n)
