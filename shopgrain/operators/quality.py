@@ -56,3 +56,17 @@ def late_arrivals(reviews: DataFrame, late_days: int = 30) -> DataFrame:
                  F.max("_d").alias("max_delay_days"))
             .withColumn("late_share", F.col("late") / F.col("reviews"))
             .select("category", "reviews", "late", "late_share", "max_delay_days"))
+
+
+def rating_field_report(fields: DataFrame) -> DataFrame:
+    """Per category: non-blank lines and how many carry rating, overall, both or neither keys.
+
+    ``fields`` is the output of ``sources.reviews.line_fields``.
+    """
+    r, o = F.col("has_rating_key"), F.col("has_overall_key")
+    return fields.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(r & ~o).cast("bigint").alias("rating_only"),
+        F.count_if(o & ~r).cast("bigint").alias("overall_only"),
+        F.count_if(r & o).cast("bigint").alias("both"),
+        F.count_if(~r & ~o).cast("bigint").alias("neither"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ..operators import quality as Q
+from ..sources.reviews import line_fields
 from ..sources.tables import read_table
 from .corpus import valid_examples
 
@@ -20,3 +21,8 @@ def run_review_resubmissions(spark, root):
 def run_late_arrivals(spark, root):
     """Per category: reviews arriving more than 30 days after they were written."""
     return Q.late_arrivals(read_table(spark, root, "reviews", balanced=True))
+
+
+def run_rating_field_report(spark, root):
+    """Per category: raw lines with a rating key, an overall key, both or neither."""
+    return Q.rating_field_report(line_fields(read_table(spark, root, "review_lines", balanced=True)))

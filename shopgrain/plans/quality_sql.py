@@ -1,6 +1,7 @@
 """DuckDB statements of what the data-quality reports return, used to test them."""
 
 from .corpus_sql import VALID_EXAMPLES_CTE
+from .reviews_sql import REVIEW_LINES_CTE
 
 CORPUS_DUPLICATES_SQL = f"""WITH {VALID_EXAMPLES_CTE},
 per_text AS (SELECT split, text, count(*) AS n FROM valid GROUP BY ALL),
@@ -23,3 +24,11 @@ x AS (SELECT category, (epoch_us(loaded_at) - epoch_us(review_ts)) / (86400.0 *
 SELECT category, count(*)::BIGINT AS reviews, count(*) FILTER (WHERE dd > 30)::BIGINT AS late,
        (count(*) FILTER (WHERE dd > 30)) / count(*) AS late_share, max(dd) AS max_delay_days
 FROM x GROUP BY category"""
+
+RATING_FIELD_REPORT_SQL = f"""WITH {REVIEW_LINES_CTE}
+SELECT category, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE coalesce(has_rating, false) AND NOT coalesce(has_overall, false))::BIGINT AS rating_only,
+       count(*) FILTER (WHERE coalesce(has_overall, false) AND NOT coalesce(has_rating, false))::BIGINT AS overall_only,
+       count(*) FILTER (WHERE coalesce(has_rating, false) AND coalesce(has_overall, false))::BIGINT AS both,
+       count(*) FILTER (WHERE NOT coalesce(has_rating, false) AND NOT coalesce(has_overall, false))::BIGINT AS neither
+FROM f GROUP BY category"""
