@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 1_000_000
 
+# Frames this package persisted, in order, so long-running callers (streaming micro-batches)
+# can release what one unit of work cached: ``m = cache_mark(); ...; release_since(m)``.
+_PERSISTED: list[DataFrame] = []
+
+
+def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Persist ``df`` and remember it for :func:`release_since`."""
+    kept = df.persist(level)
+    _PERSISTED.append(kept)
+    return kept
+
+
+def cache_mark() -> int:
+    return len(_PERSISTED)
+
+
+def release_since(mark: int) -> None:
+    """Unpersist every frame persisted through :func:`keep` after ``mark``."""
+    for df in _PERSISTED[mark:]:
+        df.unpersist()
+    del _PERSISTED[mark:]
+
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Persist a derived, usually small frame and mark it for broadcast when it is small.
@@ -15,7 +37,7 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     The row count is measured (one cheap action over an already reduced frame); above
     ``max_rows`` the frame is returned unhinted so the planner falls back to a shuffle join.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = keep(df)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
 

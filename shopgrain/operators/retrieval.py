@@ -14,14 +14,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import seeded_hash
 from ..session import reliable_checkpoint, ship_package
-from .joins import small_side
+from .joins import keep, small_side
 
 CHUNK_SIZE = 300
 TILE_ROWS = 50000
@@ -163,16 +162,14 @@ def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "que
     ship_package(queries.sparkSession)
     nq, nc = queries.count(), corpus.count()
     if 0 < nc <= min(tile_rows, BROADCAST_CORPUS_ROWS):
-        return _broadcast_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        return keep(_broadcast_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra))
     q_blocks = max(1, math.ceil(nq / tile_rows))
     c_blocks = max(1, math.ceil(nc / tile_rows))
     cands = _tiled_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra,
                         F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks,
                         F.pmod(F.xxhash64(ckey), F.lit(c_blocks)), c_blocks)
     # The hits are small (k per query) and feed several joins and size checks: keep them.
-    return _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    return keep(_merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
 
 
 def _nearest_cells(shared, vec: str, n: int, out: str):

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import layouts as L
 from ..functions import text as T
+from ..operators.joins import cache_mark, release_since
 from ..plans.retrieval import gated_retrieval
 
 PROMPT_COLUMNS = ("query_id", "query", "needs_retrieval", "context", "prompt")
