@@ -155,3 +155,27 @@ def test_corpus_job_is_reproducible(spark, sf01):
     prof = spark.read.parquet(os.path.join(outs[0], "profile"))
     total = prof.filter("split = 'all' AND measure = 'rows'").collect()[0]["value"]
     assert total == len(a)
+
+
+def test_question_stream_equals_batch(spark, sf01):
+    from shopgrain.functions import layouts as L
+    from shopgrain.plans import retrieval as PR
+    from shopgrain.streaming import questions as SQ
+    qv, iv, docs = PR.question_vectors(spark, sf01), PR.current_index_vectors(spark, sf01), PR.stored_docs(spark, sf01)
+    questions = PR.read_table(spark, sf01, "questions")
+    ids = sorted(r.query_id for r in questions.select("query_id").distinct().collect())
+    first, second = ids[: len(ids) // 2], ids[len(ids) // 2:]
+    base = tempfile.mkdtemp(prefix="shopgrain-qstream-")
+    inbox, out, ckpt = (os.path.join(base, x) for x in ("inbox", "prompts", "ckpt"))
+    arrivals = [questions.filter(F.col("query_id").isin(first)),
+                # The second arrival re-delivers some questions of the first.
+                questions.filter(F.col("query_id").isin(second + first[:5]))]
+    for df in arrivals:
+        df.coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(questions.schema).parquet(inbox)
+        SQ.start_question_prompts(stream, qv, iv, docs, out, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in SQ.read_question_prompts(spark, out).collect())
+    batch = PR.gated_retrieval(PR.cleaned_questions(spark, sf01).select("query_id", "query"), qv, iv, docs)
+    want = sorted(tuple(r) for r in batch.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
+                  .select(*SQ.PROMPT_COLUMNS).collect())
+    assert got == want
