@@ -143,5 +143,5 @@ def test_cap_prefilter_agrees_with_full_ranking(spark):
         full = prepare.cap_per_category(df, n=n, prefilter=False)
         assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
         assert fast.filter("category = 'hot'").count() == n
-    candidates = prepare.cap_candidates(df, 100, "review_id", "category")
-    assert candidates.count() < df.count() / 4
+    candidates, largest = prepare.cap_candidates(df, 100, "review_id", "category")
+    assert candidates.count() < df.count() / 4 and largest == 14000
