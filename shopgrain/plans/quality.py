@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from ..functions import text as T
 from ..operators import quality as Q
+from ..operators import retrieval as R
+from . import retrieval as PR
 from ..sources.reviews import line_fields
 from ..sources.tables import read_table
 from .corpus import valid_examples
@@ -26,3 +31,19 @@ def run_late_arrivals(spark, root):
 def run_rating_field_report(spark, root):
     """Per category: raw lines with a rating key, an overall key, both or neither."""
     return Q.rating_field_report(line_fields(read_table(spark, root, "review_lines", balanced=True)))
+
+
+def run_retrieval_coverage(spark, root):
+    """Per current knowledge source: top-3 hits of gated questions, questions reached, rank-1 hits."""
+    questions = PR.cleaned_questions(spark, root).select("query_id", "query")
+    wanted = questions.filter(T.needs_retrieval("query")).select("query_id")
+    qv = PR.question_vectors(spark, root)
+    first = qv.join(wanted, "query_id", "left_semi").groupBy("query_id").agg(F.min("query_vec_id").alias("query_vec_id"))
+    q = qv.join(first, ["query_id", "query_vec_id"], "left_semi")
+    index = PR.current_index_vectors(spark, root)
+    hits = R.knn_join(q, index.select("vec_id", "doc_id", "chunk_no", "embedding"), PR.K, q_extra=("query_id",),
+                      c_extra=("doc_id",))
+    sources = index.select("doc_id", "source").distinct()
+    return (hits.join(sources, "doc_id").groupBy("source")
+            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("query_id").alias("questions"),
+                 F.count_if(F.col("rank") == 1).alias("top_hits")))

@@ -1,6 +1,7 @@
 """DuckDB statements of what the data-quality reports return, used to test them."""
 
 from .corpus_sql import VALID_EXAMPLES_CTE
+from .retrieval_sql import GATED_CTE, _search
 from .reviews_sql import REVIEW_LINES_CTE
 
 CORPUS_DUPLICATES_SQL = f"""WITH {VALID_EXAMPLES_CTE},
@@ -32,3 +33,9 @@ SELECT category, count(*)::BIGINT AS lines,
        count(*) FILTER (WHERE coalesce(has_rating, false) AND coalesce(has_overall, false))::BIGINT AS both,
        count(*) FILTER (WHERE NOT coalesce(has_rating, false) AND NOT coalesce(has_overall, false))::BIGINT AS neither
 FROM f GROUP BY category"""
+
+RETRIEVAL_COVERAGE_SQL = f"""WITH {GATED_CTE}
+SELECT c.source, count(*)::BIGINT AS hits, count(DISTINCT h.query_id)::BIGINT AS questions,
+       count(*) FILTER (WHERE h.rank = 1)::BIGINT AS top_hits
+FROM {_search('first_vec', 'iv')} h JOIN (SELECT DISTINCT doc_id, source FROM iv) c USING (doc_id)
+GROUP BY c.source"""

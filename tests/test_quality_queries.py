@@ -12,6 +12,7 @@ CASES = [
     (PQ.run_review_resubmissions, S.REVIEW_RESUBMISSIONS_SQL),
     (PQ.run_late_arrivals, S.LATE_ARRIVALS_SQL),
     (PQ.run_rating_field_report, S.RATING_FIELD_REPORT_SQL),
+    (PQ.run_retrieval_coverage, S.RETRIEVAL_COVERAGE_SQL),
 ]
 
 
