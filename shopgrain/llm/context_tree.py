@@ -27,7 +27,7 @@ from .words import LOWER, find_words, slices, text_bytes
 DEPTH = 5
 MAX_CONTEXTS = 40_000
 #: So many of the most frequent words are sent to the tasks; the counts of others are joined.
-HEAD_WORDS = 1 << 20
+HEAD_WORDS = 1 << 19
 #: A task adds up its counts whenever it holds this many.
 HELD_COUNTS = 1 << 23
 END_WORD = 0
@@ -172,13 +172,14 @@ def build_tree(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.n
                 node = (1 << k) - 1 + (np.arange(256) >> (8 - k))
                 bit = (np.arange(256) >> (7 - k)) & 1
                 table[mine] += np.log10(np.where(bit, p[:, node], 1 - p[:, node]))
-    longer = np.full((len(names) + 1, 256), len(names), np.int32)
+    del counts, own_share, mixed, left, one
+    longer = np.full((len(names) + 1, 256), len(names), np.uint16 if len(names) < 1 << 16 else np.int32)
     for b in range(256):
         longer[:-1, b] = find(level + 1, value << np.uint64(8) | np.uint64(b))
     return ContextTree(table, longer)
 
 
-def _chunks(rows: np.ndarray, size: int = 4096) -> list[np.ndarray]:
+def _chunks(rows: np.ndarray, size: int = 1024) -> list[np.ndarray]:
     return [rows[i:i + size] for i in range(0, len(rows), size)]
 
 
@@ -191,7 +192,7 @@ def text_log10(tree: ContextTree, data: np.ndarray, at: np.ndarray) -> np.ndarra
     current = np.zeros(len(text), np.int64)  # the context of d bytes that ends here; at first the empty one
     for _ in range(DEPTH):
         following = np.full(len(text), none, np.int64)
-        following[1:] = flat[current[:-1] * 256 + step[1:]]
+        following[1:] = flat[current[:-1] * 256 + step[1:]]  # the row after the last leads nowhere
         current = following
         state = np.where(current != none, current, state)
     gain = np.zeros(len(text))
@@ -200,6 +201,20 @@ def text_log10(tree: ContextTree, data: np.ndarray, at: np.ndarray) -> np.ndarra
     return gain[begin + np.diff(at) + 1] - gain[begin]
 
 
+def most_frequent(rows: DataFrame, count: str, most: int) -> Column:
+    """A condition that holds for the rows with the largest counts, ``most`` of them at most.
+
+    Counts are compared in steps of a tenth, so rows with equal counts are treated alike.
+    """
+    step = F.floor(F.log(F.col(count)) / np.log(1.1))
+    least, held = 0, 0
+    for r in rows.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if (held := held + r["count"]) > most:
+            least = r.step + 1
+            break
+    return step >= least
+
+
 def train(docs: DataFrame) -> tuple[ContextTree, DataFrame]:
     """The byte model and the table of word counts (``key``, ``n``) of all rows with a ``text``."""
     counts = stored(docs.select("text").mapInArrow(count_text, "kind byte, key long, n long")
@@ -209,14 +224,7 @@ def train(docs: DataFrame) -> tuple[ContextTree, DataFrame]:
     entries = stored(grams.groupBy("depth", context.alias("context"), F.expr("cast(key & 255 as int)").alias("byte"))
                      .agg(F.sum("n").alias("n")), "context-counts")
     totals = entries.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-    # Totals in steps of a tenth: the lowest step from which on no more than MAX_CONTEXTS contexts are.
-    step = F.floor(F.log(F.col("total")) / np.log(1.1))
-    least, contexts = 0, 0
-    for r in totals.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        if (contexts := contexts + r["count"]) > MAX_CONTEXTS:
-            least = r.step + 1
-            break
-    kept = totals.where((step >= least) | (F.col("depth") == 0)).select("depth", "context")
+    kept = totals.where(most_frequent(totals, "total", MAX_CONTEXTS) | (F.col("depth") == 0)).select("depth", "context")
     rows = entries.join(kept, ["depth", "context"]).toArrow()  # at most 256 rows for each kept context
     if not rows.num_rows:
         return build_tree(np.zeros(1, int), np.zeros(1, int), np.zeros(1, int), np.zeros(1)), counts.where("kind = 0")
@@ -242,7 +250,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                        F.col(text_col).alias("text"))
     tree, words = train(docs.where("not held_out"))
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).select("key", "n").toArrow()
+    frequent = most_frequent(words, "n", HEAD_WORDS)
+    head = words.where(frequent).select("key", "n").toArrow()
     keys = head["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     model = spark.sparkContext.broadcast((tree, keys[order], np.log10(head["n"].to_numpy()[order] + 1.0)))
@@ -267,7 +276,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                 row += len(at) - 1
     rows = stored(docs.mapInArrow(score, ROWS), "text-scores")
     # Words beyond the head: either rare or unseen, which a join with their counts tells.
-    rare = words.join(spark.createDataFrame(head.select(["key"])), "key", "left_anti") if distinct > HEAD_WORDS else words.limit(0)
+    rare = words.where(~frequent)
     others = (rows.select("row", F.explode("others").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
               .join(rare, "key").groupBy("row")
               .agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log")))
