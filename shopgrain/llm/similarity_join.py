@@ -34,6 +34,8 @@ from .words import as_lists, distinct, find_words, mix, over_texts, shingles, te
 BAND_GROWTH = 1.5
 #: Assumed chance that an unrelated text also holds a given shingle (licence lines, boilerplate).
 COMMON = 0.02
+PARITY_BITS = 512
+PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 
 
 @dataclass(frozen=True)
@@ -140,13 +142,29 @@ def _publish(hashes, first, which, band, largest, layout, threshold):
     return np.concatenate(ids), np.concatenate(keys)
 
 
+def parity_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """512 bits per set, each the parity of the shingles that fall on it, as eight 64-bit words.
+
+    A shingle that only one of two sets has flips one bit, so the sets differ in at least as many
+    shingles as their bits do.
+    """
+    sets = len(first) - 1
+    cell = np.repeat(np.arange(sets), np.diff(first)) * PARITY_BITS + (hashes & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    odd = (np.bincount(cell, minlength=sets * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(sets, PARITY_BITS // 64)
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``id``, ``shingles``: the distinct shingle hashes of every text."""
+    """``id``, ``size``, parity words ``p0`` to ``p7`` and ``shingles`` (distinct hashes) of every text."""
+    names = ["id", "size", *PARITY, "shingles"]
+
     def work(batch):
         hashes, first = distinct(*shingles(find_words(*text_bytes(batch.column("text"))), words))
-        return pa.record_batch([batch.column("id"), as_lists(hashes, first)], names=["id", "shingles"])
+        parity = parity_words(hashes, first)
+        return pa.record_batch([batch.column("id"), pa.array(np.diff(first)), *(pa.array(c) for c in parity.T.copy()),
+                                as_lists(hashes, first)], names=names)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(over_texts(work), "id long, shingles array<long>"))
+            .mapInArrow(over_texts(work), f"id long, size long, {' long, '.join(PARITY)} long, shingles array<long>"))
 
 
 def published_keys(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: int) -> DataFrame:
@@ -193,24 +211,44 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                   "shingle-sets")
     links = stored(similar(pairs, sets, threshold), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
-    rest = _between_groups(shared, groups).join(pairs, ["a", "b"], "left_anti")
-    more = stored(similar(rest, sets, threshold), "links")
-    if more.isEmpty():
-        return groups
-    return stored(connected_components(links.unionByName(more), "a", "b"), "groups")
-
-
-def _between_groups(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs under a common key whose members are in different groups."""
-    group = F.coalesce("component", "id").alias("part")
+    rest = stored(_plausible_pairs(shared, sets.drop("shingles"), groups, threshold)
+                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
+    tries = 1
+    while not rest.isEmpty():
+        # A text is first compared with few members of another group: one link makes the rest needless.
+        rest = rest.withColumn("turn", F.row_number().over(Window.partitionBy("a", "other").orderBy("b")))
+        rest = stored(rest, "pairs")
+        links = similar(rest.where(F.col("turn") <= tries), sets, threshold)
+        links = links.unionByName(groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = stored(connected_components(links, "a", "b"), "groups")
+        rest = stored(_apart(rest.where(F.col("turn") > tries).select("a", "b"), groups), "pairs")
+        tries *= 16
+    return groups
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose texts are in different groups, with the second one's group as ``other``."""
+    for side, part in (("a", "mine"), ("b", "other")):
+        pairs = (pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(part)), side, "left")
+                 .withColumn(part, F.coalesce(part, side)))
+    return pairs.where("mine != other").select("a", "b", "other")
+
+
+def _plausible_pairs(shared: DataFrame, sizes: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+    """Pairs under a common key that are in different groups and may reach the threshold by their
+    sizes and parity words: ``a``, ``b`` and the group of ``b``, ``other``."""
     hubs = shared.select("key", F.col("hub").alias("id")).distinct()
     members = (shared.select("key", "id").distinct().unionByName(hubs)
-               .join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", group))
+               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("key", "id", F.coalesce("component", "id").alias("part")))
     mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    members = members.join(mixed.select("key"), "key")
-    other = members.select("key", F.col("id").alias("b"), F.col("part").alias("other"))
-    return (members.withColumnRenamed("id", "a").join(other, "key").where("a < b and part != other")
-            .select("a", "b").distinct())
+    members = members.join(mixed.select("key"), "key").join(sizes, "id")
+    a, b = members.alias("x"), members.alias("y")
+    differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
+    may_link = differ * (100 + threshold) <= (F.col("x.size") + F.col("y.size")) * (100 - threshold)
+    return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
+                   & (F.col("x.part") != F.col("y.part")) & may_link)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.part").alias("other")).distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
