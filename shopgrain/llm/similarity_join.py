@@ -237,12 +237,14 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def _plausible_pairs(shared: DataFrame, sizes: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
     """Pairs under a common key that are in different groups and may reach the threshold by their
     sizes and parity words: ``a``, ``b`` and the group of ``b``, ``other``."""
-    hubs = shared.select("key", F.col("hub").alias("id")).distinct()
-    members = (shared.select("key", "id").distinct().unionByName(hubs)
-               .join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("part")))
-    mixed = members.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    members = members.join(mixed.select("key"), "key").join(sizes, "id")
+    part = small_side(groups)
+    rows = (shared.join(part.select(F.col("node").alias("id"), F.col("component").alias("part")), "id", "left")
+            .join(part.select(F.col("node").alias("hub"), F.col("component").alias("hub_part")), "hub", "left")
+            .select("key", "id", "hub", F.coalesce("part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part")))
+    mixed = rows.where("part != hub_part").groupBy("key").agg(F.min("hub").alias("hub"), F.min("hub_part").alias("part"))
+    members = (rows.select("key", "id", "part").join(mixed.select("key"), "key", "left_semi")
+               .unionByName(mixed.select("key", F.col("hub").alias("id"), "part")))
+    members = stored(members.join(small_side(sizes, 200_000), "id"), "members")
     a, b = members.alias("x"), members.alias("y")
     differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
     may_link = differ * (100 + threshold) <= (F.col("x.size") + F.col("y.size")) * (100 - threshold)
