@@ -22,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import small_side
@@ -209,9 +209,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     wanted = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
     sets = stored(shingle_sets(docs.join(wanted, id_col), id_col, text_col, words).dropDuplicates(["id"]),
                   "shingle-sets")
-    links = stored(similar(pairs, sets, threshold), "links")
+    sizes = small_side(sets.drop("shingles"), 200_000)
+    near = pairs.join(_named(sizes, "x"), F.col("x.id") == F.col("a")).join(_named(sizes, "y"), F.col("y.id") == F.col("b"))
+    links = stored(similar(near.where(may_reach(threshold)).select("a", "b"), sets, threshold), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
-    rest = stored(_plausible_pairs(shared, sets.drop("shingles"), groups, threshold)
+    rest = stored(_plausible_pairs(shared, sizes, groups, threshold)
                   .join(pairs, ["a", "b"], "left_anti"), "pairs")
     tries = 1
     while not rest.isEmpty():
@@ -226,6 +228,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return groups
 
 
+def _named(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("*").alias(name)
+
+
+def may_reach(threshold: int) -> Column:
+    """Do the sizes and parity words of the sets ``x`` and ``y`` allow them to reach the threshold?"""
+    differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
+    return differ * (100 + threshold) <= (F.col("x.size") + F.col("y.size")) * (100 - threshold)
+
+
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs whose texts are in different groups, with the second one's group as ``other``."""
     for side, part in (("a", "mine"), ("b", "other")):
@@ -244,12 +256,10 @@ def _plausible_pairs(shared: DataFrame, sizes: DataFrame, groups: DataFrame, thr
     mixed = rows.where("part != hub_part").groupBy("key").agg(F.min("hub").alias("hub"), F.min("hub_part").alias("part"))
     members = (rows.select("key", "id", "part").join(mixed.select("key"), "key", "left_semi")
                .unionByName(mixed.select("key", F.col("hub").alias("id"), "part")))
-    members = stored(members.join(small_side(sizes, 200_000), "id"), "members")
+    members = stored(members.join(sizes, "id"), "members")
     a, b = members.alias("x"), members.alias("y")
-    differ = sum((F.bit_count(F.col(f"x.{p}").bitwiseXOR(F.col(f"y.{p}"))) for p in PARITY), F.lit(0))
-    may_link = differ * (100 + threshold) <= (F.col("x.size") + F.col("y.size")) * (100 - threshold)
     return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.part") != F.col("y.part")) & may_link)
+                   & (F.col("x.part") != F.col("y.part")) & may_reach(threshold))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.part").alias("other")).distinct())
 
 
