@@ -82,7 +82,7 @@ def rating_sentiment(rating) -> Column:
 def whole_stars(rating="rating", overall="overall", default: int = 3) -> Column:
     """Stars for rendering: rating unless null or 0, else overall; truncated; default when null."""
     taken = F.coalesce(F.nullif(_c(rating), F.lit(0.0)), _c(overall))
-    return F.coalesce(taken.cast("int"), F.lit(default))
+    return F.coalesce(taken.try_cast("int"), F.lit(default))
 
 
 def context_snippet(col, n: int = 400) -> Column:

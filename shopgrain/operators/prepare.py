@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
-from pyspark.sql import types as TY
 from pyspark.sql import functions as F
 
 from ..functions import text as T
@@ -19,8 +18,6 @@ from .joins import small_side
 
 MAX_TEMPLATES = 1000
 MAX_BROADCAST_GROUPS = 1_000_000
-NUMERIC_TYPES = (TY.ByteType, TY.ShortType, TY.IntegerType, TY.LongType, TY.FloatType, TY.DoubleType,
-                 TY.DecimalType, TY.DateType, TY.TimestampType)
 
 
 def drop_null_text(df: DataFrame, column: str = "text") -> DataFrame:
@@ -45,35 +42,8 @@ def tag_category(df: DataFrame, category: str) -> DataFrame:
     return df.withColumn("category", F.lit(category))
 
 
-QUANTILE_LADDER = tuple(sorted({m * 10.0 ** -e for e in range(8) for m in (1, 2, 5) if m * 10.0 ** -e <= 1.0}))
-
-
-def cap_candidates(df: DataFrame, n: int, order_by: str, group: str,
-                   accuracy: int = 10000) -> tuple[DataFrame, int]:
-    """Rows that can be among the first ``n`` of their group, found in one aggregation pass.
-
-    Per group: the row count and approximate quantiles of the key at a fixed ladder of
-    fractions (rank error at most 1/accuracy). The threshold is the quantile at the smallest
-    ladder fraction >= n/N + 2/accuracy, so at least n rows lie at or below it; groups with
-    at most n rows, or needing the whole range, get no threshold. Only rows at or below their
-    group's threshold are kept. Returns (candidates, row count of the largest group).
-    """
-    ladder = F.array(*[F.lit(q) for q in QUANTILE_LADDER])
-    stats = df.groupBy(F.col(group).alias("_pg")).agg(
-        F.count(F.lit(1)).alias("_pn"),
-        F.percentile_approx(F.col(order_by), list(QUANTILE_LADDER), accuracy).alias("_pq"))
-    need = F.lit(float(n)) / F.col("_pn") + F.lit(2.0 / accuracy)
-    levels = F.filter(F.arrays_zip(ladder.alias("f"), F.col("_pq").alias("v")), lambda x: x["f"] >= need)
-    threshold = F.when((F.col("_pn") <= n) | (F.size(levels) == 0), F.lit(None)).otherwise(levels[0]["v"])
-    cut = small_side(stats.select("_pg", threshold.alias("_pt"), "_pn"), max_rows=MAX_BROADCAST_GROUPS)
-    kept = df.join(cut.drop("_pn"), df[group].eqNullSafe(cut["_pg"]), "inner")
-    candidates = kept.filter(F.col("_pt").isNull() | (F.col(order_by) <= F.col("_pt"))).drop("_pg", "_pt")
-    largest = cut.agg(F.max("_pn")).collect()[0][0] or 0
-    return candidates, largest
-
-
 def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
-                     group: str = "category", salt_buckets: int = 64, prefilter: bool = True) -> DataFrame:
+                     group: str = "category", salt_buckets: int = 64) -> DataFrame:
     """Keep the first ``n`` rows per group in ``order_by`` order; every other column is kept.
 
     Rows with equal keys are copies. Copies are first counted per (group, key), which a
@@ -83,15 +53,10 @@ def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
     running row count. That gives one cut-off key per group and how many of its copies fit.
     Rows below the cut-off pass a map-side filter against that small table (payloads are
     never shuffled); the copies at the cut-off are emitted from one representative.
-
-    With ``prefilter`` (numeric keys), :func:`cap_candidates` first drops rows that cannot be
-    among the first ``n``, so the ranking sees about ``n`` keys per group instead of all.
     """
-    if prefilter and isinstance(df.schema[order_by].dataType, NUMERIC_TYPES):
-        candidates, largest = cap_candidates(df, n, order_by, group)
-        if largest <= n:
-            return df  # no group has more than n rows: everything is kept
-        df = candidates
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= n:
+        return df  # no group has more than n rows: everything is kept
     keys = df.groupBy(F.col(group).alias("_g"), F.col(order_by).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
     salt = F.pmod(F.xxhash64("_k"), F.lit(salt_buckets))
     stage1 = (keys.withColumn("_s", salt)

@@ -10,6 +10,10 @@ from ..functions.text import strip_whitespace
 _NUMERIC_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
 
 
+#: What a string must look like to count as a number; casts also take "NaN", "Infinity" or "5d".
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_line(line: Column) -> Column:
     """VARIANT of a line without surrounding whitespace; null when it is not valid JSON."""
     return F.try_parse_json(strip_whitespace(line))
@@ -46,4 +50,4 @@ def number_member(v: Column, name: str) -> Column:
         numeric = numeric | t.startswith(prefix)
     as_text = F.try_variant_get(v, f"$.{name}", "string")
     return (F.when(numeric, F.try_variant_get(v, f"$.{name}", "double"))
-            .when(t == F.lit("STRING"), as_text.try_cast("double")))
+            .when((t == F.lit("STRING")) & as_text.rlike(DECIMAL), as_text.try_cast("double")))

@@ -20,7 +20,6 @@ def spark():
         session.conf.set("spark.sql.adaptive.enabled", "false")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="shopgrain-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     ship_package(session)
     yield session

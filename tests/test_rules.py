@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopgrain.functions import layouts as L
 from shopgrain.functions import text as T
 from shopgrain.operators import prepare, retrieval
+from shopgrain.sources import json_fields
 
 
 def one(spark, expr, value, schema="v string"):
@@ -131,17 +132,15 @@ def test_cap_matches_brute_force(spark, seed):
     assert got == sorted(want)
 
 
-def test_cap_prefilter_agrees_with_full_ranking(spark):
-    # A hot group holding most rows, a copy group at the start, and sparse groups.
-    df = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 < 7, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 5).cast("string")))
-        .alias("category"),
-        F.when(F.col("id") < 300, F.lit(5)).otherwise(F.col("id") * 7 % 19997).alias("review_id"),
-        F.lit("t").alias("text"))
-    for n in (1, 100, 2500):
-        fast = prepare.cap_per_category(df, n=n)
-        full = prepare.cap_per_category(df, n=n, prefilter=False)
-        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, full.collect()))
-        assert fast.filter("category = 'hot'").count() == n
-    candidates, largest = prepare.cap_candidates(df, 100, "review_id", "category")
-    assert candidates.count() < df.count() / 4 and largest == 14000
+@pytest.mark.parametrize("first", [1, 2 ** 60, 2 ** 63 - 10_001])
+def test_cap_keeps_exactly_the_first_rows_of_any_bigint_id(spark, first):
+    rows = spark.range(first, first + 10_000).selectExpr("id as review_id", "'a' as category")
+    kept = [r.review_id for r in prepare.cap_per_category(rows, n=97).collect()]
+    assert sorted(kept) == list(range(first, first + 97))
+
+
+def test_only_decimal_strings_are_numbers(spark):
+    lines = {'{"r": "4.0"}': 4.0, '{"r": "NaN"}': None, '{"r": "Infinity"}': None, '{"r": "5d"}': None, '{"r": " 3 "}': 3.0}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string")
+    got = rows.select("line", json_fields.number_member(json_fields.parse_line(F.col("line")), "r").alias("n")).collect()
+    assert {r.line: r.n for r in got} == lines
