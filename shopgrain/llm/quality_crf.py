@@ -89,39 +89,41 @@ def with_neighbours(shape: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _chain(steps: np.ndarray, longest: int) -> np.ndarray:
-    """Running products of 2 x 2 matrices, by doubling; correct over the last ``longest`` steps."""
-    out, stride = steps, 1
-    while stride < min(longest, len(out)):
-        a, b = out[:-stride], out[stride:]
-        head = out[:stride]
-        tail = np.einsum("nij,njk->nik", a, b)
-        out = np.concatenate([head, tail / tail.max(axis=(1, 2), keepdims=True)])
+    """Running products of 2 x 2 matrices, by doubling; correct over the last ``longest`` steps.
+
+    Lines are the last axis, so that every operation runs over long stretches of memory.
+    """
+    out, stride = steps.copy(), 1
+    while stride < min(longest, out.shape[2]):
+        a, b = out[:, :, :-stride], out[:, :, stride:]
+        tail = a[:, :1] * b[:1] + a[:, 1:] * b[1:]
+        out[:, :, stride:] = tail / tail.max(axis=(0, 1))
         stride *= 2
     return out
 
 
 def line_marginals(score: np.ndarray, moves: np.ndarray, first: np.ndarray):
-    """Probability that each line is good, and of each pair of states with the line before.
+    """Probability that each line is good, and (2 x 2 x lines) of each pair of states with the line before.
 
     The first line of a text has a step matrix with equal rows, which forgets all that came
     before it, so one run over all lines serves every text in it.
     """
-    node = np.stack([np.zeros_like(score), score], axis=1)
-    node -= node.max(axis=1, keepdims=True)
-    steps = np.exp(node)[:, None, :] * np.exp(moves)[None]
-    steps[first[:-1]] = np.exp(node[first[:-1]])[:, None, :]
+    node = np.stack([np.zeros_like(score), score])
+    node = np.exp(node - node.max(axis=0))
+    steps = node[None] * np.exp(moves)[:, :, None]
+    steps[:, :, first[:-1]] = node[None, :, first[:-1]]
     longest = int(np.diff(first).max(initial=1)) + 1
-    forward = _chain(steps, longest)[:, 0, :]
+    forward = _chain(steps, longest)[0]
+    back = _chain(steps[:, :, ::-1].transpose(1, 0, 2), longest)[:, :, ::-1].transpose(1, 0, 2)
     backward = np.ones_like(forward)
-    back = _chain(steps[::-1].transpose(0, 2, 1), longest)[::-1].transpose(0, 2, 1)
-    backward[:-1] = back[1:].sum(axis=2)
-    backward /= backward.max(axis=1, keepdims=True)
+    backward[:, :-1] = back[:, :, 1:].sum(axis=1)
+    backward /= backward.max(axis=0)
     both = forward * backward
-    good = both[:, 1] / both.sum(axis=1)
+    good = both[1] / both.sum(axis=0)
     pairs = np.zeros_like(steps)
-    pairs[1:] = forward[:-1, :, None] * steps[1:] * backward[1:, None, :]
-    pairs[first[:-1]] = 0
-    pairs /= np.maximum(pairs.sum(axis=(1, 2), keepdims=True), 1e-300)
+    pairs[:, :, 1:] = forward[:, None, :-1] * steps[:, :, 1:] * backward[None, :, 1:]
+    pairs[:, :, first[:-1]] = 0
+    pairs /= np.maximum(pairs.sum(axis=(0, 1)), 1e-300)
     return good, pairs
 
 
@@ -136,14 +138,13 @@ def fit(lines: Lines, label: np.ndarray, rounds: int = 200) -> Model:
     weight = np.repeat(share / counts, counts)
     inner = np.ones(len(y), bool)
     inner[lines.first[:-1]] = False
-    seen = np.zeros((len(y), 2, 2))
-    seen[np.arange(len(y)), y.astype(int), y.astype(int)] = 1
-    seen[~inner] = 0
+    seen = np.zeros((2, 2, len(y)))
+    seen[y.astype(int), y.astype(int), np.arange(len(y))] = inner
     theta, speed, size = np.zeros(x.shape[1] + 4), 0.0, 0.0
     for k in range(1, rounds + 1):
         good, pairs = line_marginals(x @ theta[:-4], theta[-4:].reshape(2, 2), lines.first)
         slope = np.concatenate([x.T @ (weight * (y - good)),
-                                np.einsum("n,nij->ij", weight, seen - pairs).ravel()]) - 1e-3 * theta
+                                ((seen - pairs) @ weight).ravel()]) - 1e-3 * theta
         speed, size = 0.9 * speed + 0.1 * slope, 0.99 * size + 0.01 * slope ** 2
         theta = theta + 0.1 * (speed / (1 - 0.9 ** k)) / (np.sqrt(size / (1 - 0.99 ** k)) + 1e-8)
     model = Model(mean, scale, theta[:-4], theta[-4:].reshape(2, 2), 1.0, 0.0)
