@@ -8,10 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Persona written into every training example.
-DEFAULT_SYSTEM = (
-    "You are the store's internal analytics assistant. Answer for the owners, treat every "
-    "category as our own, and focus on market share, rivals and product health."
-)
+DEFAULT_SYSTEM = "You turn single product reviews into short working notes. Say what was observed and who should act on it."
 # Persona of the chat assistant.
 CHAT_SYSTEM = "You analyse online retail businesses."
 # Label of the retrieved-context block in chat prompts.

@@ -117,15 +117,11 @@ def run_union_review_sources(spark, root):
 
 # Default instruction templates (task type, instruction) used when no template table is given.
 DEFAULT_TEMPLATES = (
-    ("full_swot", "SWOT REVIEW: Give a full SWOT analysis of our [Category] line from this feedback: [Context]"),
-    ("swot_threats", "THREAT CHECK: Which threats to our [Category] business does this feedback show? "
-                     "Feedback: [Context]"),
-    ("swot_strengths", "STRENGTH CHECK: What are our main strengths in [Category] according to this feedback? "
-                       "Feedback: [Context]"),
-    ("competitor_compare", "RIVAL CHECK: How does our [Category] range compare with our main rival, given "
-                           "these complaints? Feedback: [Context]"),
-    ("trend_prediction", "TREND CHECK: Which trend should our [Category] team lead, judging by this feedback? "
-                         "Feedback: [Context]"),
+    ("full_swot", "Sort the points of this [Category] review into a SWOT table.\n\n[Context]"),
+    ("swot_threats", "Fill in a risk sheet for the item reviewed here ([Category]).\n\n[Context]"),
+    ("swot_strengths", "[Context]\n\nList what works well in this [Category] item and should stay as it is."),
+    ("competitor_compare", "[Context]\n\nWhich other [Category] items would this reviewer look at, and why?"),
+    ("trend_prediction", "Read the review and name one habit of [Category] buyers to watch.\n\n[Context]"),
 )
 
 
