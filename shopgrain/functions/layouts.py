@@ -8,9 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Persona written into every training example.
-DEFAULT_SYSTEM = "You turn single product reviews into short working notes. Say what was observed and who should act on it."
+DEFAULT_SYSTEM = ("You turn single product reviews into short working notes. "
+                  "Say what was observed and who should act on it.")
 # Persona of the chat assistant.
 CHAT_SYSTEM = "You analyse online retail businesses."
+# Model and sampling settings of every call to the chat model.
+REQUEST_SETTINGS = {"model": "chat-model", "temperature": 0.3, "max_tokens": 512, "top_p": 0.9, "num_ctx": 2048}
 # Label of the retrieved-context block in chat prompts.
 CONTEXT_HEADER = "[Context — retrieved from knowledge base]:"
 

@@ -30,7 +30,7 @@ SEED = 42
 
 
 def label_and_render(parsed: DataFrame, templates, key: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Clean, label, split and render parsed reviews (``key``, category, text, stars).
+    """Clean, label, split and render parsed reviews (``key``, category, text, rating, overall, stars).
 
     Returns (labelled rows, examples with ``key``, category, split, task_type, text).
     """
@@ -38,9 +38,7 @@ def label_and_render(parsed: DataFrame, templates, key: str, seed: int = SEED) -
     labelled = (cleaned.withColumn("topic", T.detect_topic("text"))
                 .withColumn("sentiment", T.rating_sentiment(F.col("stars"))))
     labelled = sampling.assign_splits(labelled, key, seed=seed)
-    inputs = prepare.generation_inputs(
-        labelled.withColumnRenamed("stars", "rating").withColumn("overall", F.lit(None).cast("double")), key,
-        keep=("split",))
+    inputs = prepare.generation_inputs(labelled, key, keep=("split",))
     examples = prepare.generate_examples(inputs, templates, key=key, seed=seed, keep=("category", "split"))
     return labelled, examples
 
@@ -60,7 +58,7 @@ def review_corpus_job(spark, lines: DataFrame, templates_df: DataFrame, out: str
         .write.mode("overwrite").parquet(parsed_path)
     fields = spark.read.parquet(parsed_path)
     report_path = os.path.join(out, "load_report")
-    RV.report_from_fields(fields, categories).write.mode("overwrite").parquet(report_path)
+    RV.report_from_fields(fields, lines, categories).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     loaded = RV.require_loaded(report)
     parsed = RV.stars_from_fields(fields.filter(F.col("category").isin(loaded)))

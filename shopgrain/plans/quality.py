@@ -8,6 +8,7 @@ from ..functions import text as T
 from ..operators import quality as Q
 from ..operators import retrieval as R
 from . import retrieval as PR
+from ..sources.knowledge import current_documents
 from ..sources.reviews import line_fields
 from ..sources.tables import read_table
 from .corpus import valid_examples
@@ -34,7 +35,10 @@ def run_rating_field_report(spark, root):
 
 
 def run_retrieval_coverage(spark, root):
-    """Per current knowledge source: top-3 hits of gated questions, questions reached, rank-1 hits."""
+    """Per current knowledge source: top-3 hits of gated questions, questions reached, rank-1 hits.
+
+    Sources that no question reaches have a row of zeros.
+    """
     questions = PR.cleaned_questions(spark, root).select("query_id", "query")
     wanted = questions.filter(T.needs_retrieval("query")).select("query_id")
     qv = PR.question_vectors(spark, root)
@@ -43,7 +47,7 @@ def run_retrieval_coverage(spark, root):
     index = PR.current_index_vectors(spark, root)
     hits = R.knn_join(q, index.select("vec_id", "doc_id", "chunk_no", "embedding"), PR.K, q_extra=("query_id",),
                       c_extra=("doc_id",))
-    sources = index.select("doc_id", "source").distinct()
-    return (hits.join(sources, "doc_id").groupBy("source")
-            .agg(F.count(F.lit(1)).alias("hits"), F.count_distinct("query_id").alias("questions"),
+    current, _ = current_documents(PR.docs(spark, root))
+    return (current.select("doc_id", "source").join(hits, "doc_id", "left").groupBy("source")
+            .agg(F.count("rank").alias("hits"), F.count_distinct("query_id").alias("questions"),
                  F.count_if(F.col("rank") == 1).alias("top_hits")))

@@ -35,7 +35,7 @@ SELECT category, count(*)::BIGINT AS lines,
 FROM f GROUP BY category"""
 
 RETRIEVAL_COVERAGE_SQL = f"""WITH {GATED_CTE}
-SELECT c.source, count(*)::BIGINT AS hits, count(DISTINCT h.query_id)::BIGINT AS questions,
+SELECT c.source, count(h.rank)::BIGINT AS hits, count(DISTINCT h.query_id)::BIGINT AS questions,
        count(*) FILTER (WHERE h.rank = 1)::BIGINT AS top_hits
-FROM {_search('first_vec', 'iv')} h JOIN (SELECT DISTINCT doc_id, source FROM iv) c USING (doc_id)
+FROM current c LEFT JOIN {_search('first_vec', 'iv')} h USING (doc_id)
 GROUP BY c.source"""

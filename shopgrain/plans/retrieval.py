@@ -190,7 +190,7 @@ def run_batch_generate(spark, root, generator_factory=None):
     """Model answer per chat prompt (stand-in generator unless one is given)."""
     prompts = chat_prompts(spark, root)
     answers = inference.batch_generate(prompts, "prompt", generator_factory or echo_generator(),
-                                       keep=("query_id",), temperature=0.3, max_tokens=512)
+                                       keep=("query_id",), **L.REQUEST_SETTINGS)
     return reliable_checkpoint(answers).select("query_id", "response", "error")
 
 
@@ -262,7 +262,7 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
                .withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context"))))
     answers = inference.batch_generate(prompts, "prompt", generator_factory,
                                        keep=("query_id", "query", "needs_retrieval", "context", "prompt"),
-                                       temperature=0.3, max_tokens=512)
+                                       **L.REQUEST_SETTINGS)
     answers.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -57,12 +57,15 @@ def sources_from_fields(fields: DataFrame, category: str = "category") -> DataFr
 
 
 def stars_from_fields(fields: DataFrame, category: str = "category") -> DataFrame:
-    """Parsed reviews with ``stars`` from the category's rating field (``rating``, else ``overall``)."""
+    """Parsed reviews with the category's ``rating`` and ``overall``, and ``stars`` from the field that it rates by.
+
+    Categories with neither field give no rows; a field that the category lacks is null.
+    """
     per_cat = small_side(category_fields(fields, category))
     stars = F.when(F.col("has_rating"), F.col("rating")).otherwise(F.col("overall"))
     return (fields.join(per_cat, category)
             .filter(F.col("has_rating") | F.col("has_overall"))
-            .select("line_id", category, "text", stars.alias("stars")))
+            .select("line_id", category, "text", "rating", "overall", stars.alias("stars")))
 
 
 def union_review_sources(lines: DataFrame, category: str = "category") -> DataFrame:
@@ -76,26 +79,31 @@ def parse_review_lines(lines: DataFrame, category: str = "category") -> DataFram
     ``stars`` comes from ``rating`` when the category has that field, else from ``overall``;
     categories with neither give no rows. Truncated lines keep a row with null text and stars.
     """
-    return stars_from_fields(line_fields(lines), category)
+    return stars_from_fields(line_fields(lines), category).select("line_id", category, "text", "stars")
 
 
-def report_from_fields(fields: DataFrame, categories: Sequence[str], category: str = "category") -> DataFrame:
-    """Per requested category: loaded, reason ('missing' or 'no rating field') and line count."""
+def report_from_fields(fields: DataFrame, lines: DataFrame, categories: Sequence[str],
+                       category: str = "category") -> DataFrame:
+    """Per requested category: loaded, reason ('missing' or 'no rating field') and count of non-blank lines.
+
+    ``lines`` are the raw lines of ``fields``: a category that has only blank ones isn't missing.
+    """
     spark = fields.sparkSession
     requested = spark.createDataFrame([(c,) for c in dict.fromkeys(categories)], f"{category} string")
     per_cat = category_fields(fields, category)
+    found = lines.select(category).distinct().withColumn("found", F.lit(True))
     usable = F.col("has_rating") | F.col("has_overall")
     loaded = F.coalesce(F.col("lines") > 0, F.lit(False)) & F.coalesce(usable, F.lit(False))
-    return (requested.join(per_cat, category, "left")
+    return (requested.join(per_cat, category, "left").join(found, category, "left")
             .select(category, loaded.alias("loaded"),
-                    F.when(F.col("lines").isNull(), F.lit("missing"))
-                    .when(~usable, F.lit("no rating field")).alias("reason"),
+                    F.when(F.col("found").isNull(), F.lit("missing"))
+                    .when(~loaded, F.lit("no rating field")).alias("reason"),
                     F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines")))
 
 
 def load_categories_report(lines: DataFrame, categories: Sequence[str], category: str = "category") -> DataFrame:
     """Per requested category: loaded, reason ('missing' or 'no rating field') and line count."""
-    return report_from_fields(line_fields(lines), categories, category)
+    return report_from_fields(line_fields(lines), lines, categories, category)
 
 
 def require_loaded(report: DataFrame) -> list[str]:
