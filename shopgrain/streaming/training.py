@@ -1,74 +1,36 @@
-"""Streaming training-log summary with per-run state (restarts and re-flushes resolved)."""
+"""Streaming training-log summary (restarts and re-flushes resolved)."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.training import loss_points
-from ..session import ship_package
-
-SUMMARY_SCHEMA = ("run_id string, first_loss double, last_loss double, improvement_pct double, "
-                  "last_eval_loss double")
-# Per run, three tracked points: (step, logged_at, value) of the smallest and largest train
-# step and of the largest eval step. A point at the same step is replaced by a later-logged
-# row (equal times: the larger value), which is all the summary needs; state stays O(1).
-STATE_SCHEMA = ("first_step bigint, first_at timestamp, first_value double, "
-                "last_step bigint, last_at timestamp, last_value double, "
-                "eval_step bigint, eval_at timestamp, eval_value double")
-
-
-def _better(new, old, prefer_small_step: bool) -> bool:
-    """Whether point ``new`` = (step, at, value) replaces ``old`` for a min- or max-step slot."""
-    if old is None or old[0] is None:
-        return True
-    if new[0] != old[0]:
-        return new[0] < old[0] if prefer_small_step else new[0] > old[0]
-    return (new[1], new[2]) > (old[1], old[2])
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (run_id,) = key
-    s = state.get if state.exists else (None,) * 9
-    first, last, ev = (s[0], s[1], s[2]), (s[3], s[4], s[5]), (s[6], s[7], s[8])
-    for b in batches:
-        b = b[b["series"].notna()]
-        for series, step, at, value in zip(b["series"], b["step"], b["logged_at"], b["value"]):
-            point = (int(step), pd.Timestamp(at).to_pydatetime(), float(value))
-            if series == "train":
-                if _better(point, first, True):
-                    first = point
-                if _better(point, last, False):
-                    last = point
-            elif _better(point, ev, False):
-                ev = point
-    state.update((*first, *last, *ev))
-    f, l, e = first[2], last[2], ev[2]
-    improvement = None if f is None or f == 0 or l is None else (f - l) / f * 100.0
-    yield pd.DataFrame([{"run_id": run_id, "first_loss": f, "last_loss": l, "improvement_pct": improvement,
-                         "last_eval_loss": e}])
 
 
 def run_summaries(log_stream: DataFrame) -> DataFrame:
     """Per-run summaries re-emitted whenever a run receives rows (update mode).
 
-    Rows of runs with neither a train nor an eval value still create the run's state,
-    so every run in the log is reported.
+    State is three points per run: the smallest and largest train step and the largest eval
+    step. Of rows at one step the later-logged counts (equal times: the larger value). Runs with
+    neither a train nor an eval value are reported too.
     """
-    ship_package(log_stream.sparkSession)
-    points = loss_points(log_stream)
     marker = log_stream.select("run_id", F.lit(None).cast("string").alias("series"),
-                               F.lit(None).cast("bigint").alias("step"), F.col("logged_at"),
+                               F.lit(None).cast("bigint").alias("step"), "logged_at",
                                F.lit(None).cast("double").alias("value"))
-    both = points.unionByName(marker)
-    return both.groupBy("run_id").applyInPandasWithState(
-        _update, SUMMARY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    train, step = F.col("series") == "train", F.col("step").cast("bigint")
+
+    def top(condition, order):
+        return F.max(F.when(condition, F.struct(order.alias("order"), "logged_at", "value")))["value"]
+    first, last = F.col("first_loss"), F.col("last_loss")
+    return (loss_points(log_stream).unionByName(marker).groupBy("run_id")
+            .agg(top(train, -step).alias("first_loss"), top(train, step).alias("last_loss"),
+                 top(~train, step).alias("last_eval_loss"))
+            .select("run_id", "first_loss", "last_loss",
+                    F.when(first != 0, (first - last) / first * 100.0).alias("improvement_pct"), "last_eval_loss"))
 
 
 def start_training_summary(log_stream: DataFrame, out: str, checkpoint: str,

@@ -179,3 +179,20 @@ def test_question_stream_equals_batch(spark, sf01):
     want = sorted(tuple(r) for r in batch.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
                   .select(*SQ.PROMPT_COLUMNS).collect())
     assert got == want
+
+
+def test_training_summary_stream_equals_batch_across_a_restart(spark, sf01, tmp_path):
+    from shopgrain.plans.evaluation_sql import LOSS_SUMMARY_SQL
+    from shopgrain.sources.tables import read_table
+    from shopgrain.streaming import training
+
+    from .compare import assert_same, duck
+
+    log = read_table(spark, sf01, "train_log")
+    source, out = str(tmp_path / "log"), str(tmp_path / "summary")
+    for part in (0, 1):
+        log.where(F.pmod(F.xxhash64("run_id", "step", "logged_at"), F.lit(2)) == part) \
+            .write.mode("append").parquet(source)
+        stream = spark.readStream.schema(log.schema).parquet(source)
+        training.start_training_summary(stream, out, str(tmp_path / "state")).awaitTermination()
+    assert_same(training.current_summaries(spark, out), duck(sf01), LOSS_SUMMARY_SQL)
