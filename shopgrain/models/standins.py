@@ -61,3 +61,14 @@ class WordTokenizer:
 
 def word_tokenizer(vocab: int = 32000):
     return lambda: WordTokenizer(vocab)
+
+
+class SpaceTokenizer:
+    """Tokens are the runs of characters other than space, tab, CR and LF, numbered by hash."""
+
+    def encode(self, text: str) -> list[int]:
+        return [xxhash.xxh32_intdigest(t) >> 1 for t in re.findall("[^ \t\r\n]+", text)]
+
+
+def space_tokenizer():
+    return SpaceTokenizer

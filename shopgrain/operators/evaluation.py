@@ -50,3 +50,24 @@ def generation_error_summary(gens: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(ok, F.col("prompt_id"))).alias("answered"))
             .withColumn("unanswered", F.col("prompts") - F.col("answered"))
             .select("model", "calls", "failed", "prompts", "answered", "unanswered"))
+
+
+def tuning_effect(gens: DataFrame) -> DataFrame:
+    """Per model: answered prompts and how many answers are empty, hold a Markdown heading or repeat.
+
+    A prompt's answer is the latest successful one. An answer repeats when the model gave the very
+    same non-empty text to another prompt too. Models without answers have a row of zeros.
+    """
+    ok = F.col("error").isNull() & F.col("output").isNotNull()
+    last = F.max(F.when(ok, F.struct("created_at", "gen_id", "output")))["output"]
+    texts = (gens.groupBy("model", "prompt_id").agg(last.alias("_o"))
+             .groupBy("model", T.extract_response(F.col("_o")).alias("answer")).agg(F.count("*").alias("n")))
+
+    def answers(which):
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    text = F.col("answer")
+    return texts.groupBy("model").agg(
+        answers(text.isNotNull()).alias("answers"), answers(text == "").alias("empty"),
+        answers(text.rlike("(^|\n)#{1,6} ")).alias("structured"),
+        answers((text != "") & (F.col("n") > 1)).alias("repeated"),
+        (F.sum(F.length(text) * F.col("n")) / F.sum(F.when(text.isNotNull(), F.col("n")))).alias("mean_chars"))

@@ -131,6 +131,18 @@ def tokenize_column(text: Column, tokenizer_factory) -> Column:
     return _tok(text)
 
 
+def token_count(text: Column, tokenizer_factory) -> Column:
+    """Number of tokens of a whole text; only the number leaves the Python worker."""
+
+    @pandas_udf("bigint")
+    def _count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tok = _cached(tokenizer_factory)
+        for texts in batches:
+            yield pd.Series([len(tok.encode(t or "")) for t in texts.tolist()], dtype="int64")
+
+    return _count(text)
+
+
 def tokenize_examples(df: DataFrame, tokenizer_factory, max_tokens: int = 2048, text: str = "text",
                       keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Tokens cut to the context length: ``tokens``, ``n_tokens`` and ``truncated``."""

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 1_000_000
 
-# Frames this package persisted, in order, so long-running callers (streaming micro-batches)
-# can release what one unit of work cached: ``m = cache_mark(); ...; release_since(m)``.
-_PERSISTED: list[DataFrame] = []
+_SCOPES = threading.local()
 
 
 def keep(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Persist ``df`` and remember it for :func:`release_since`."""
+    """Persist ``df`` until the surrounding :func:`released` block ends, or for good outside of one."""
     kept = df.persist(level)
-    _PERSISTED.append(kept)
+    if scopes := getattr(_SCOPES, "open", None):
+        scopes[-1].append(kept)
     return kept
 
 
-def cache_mark() -> int:
-    return len(_PERSISTED)
-
+@contextmanager
+def released() -> Iterator[None]:
+    """Unpersist at the end of the block what this thread kept in it.
 
-def release_since(mark: int) -> None:
-    """Unpersist every frame persisted through :func:`keep` after ``mark``."""
-    for df in _PERSISTED[mark:]:
-        df.unpersist()
-    del _PERSISTED[mark:]
+    For jobs that write their result: nothing of them stays in the executors' memory.
+    """
+    scopes = _SCOPES.__dict__.setdefault("open", [])
+    scopes.append([])
+    try:
+        yield
+    finally:
+        for df in scopes.pop():
+            df.unpersist()
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -40,13 +47,3 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     kept = keep(df)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Rebalance a scan that yields fewer partitions than the cluster can run at once.
-
-    Large inputs already arrive in many splits and are returned unchanged (no shuffle); a
-    small file with one row group would otherwise put all per-row text work in one task.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_text
+from ..functions.text import detect_topic, effective_rating, normalize_text, rating_sentiment
+from .joins import small_side
 
 
 def corpus_duplicates(examples: DataFrame) -> DataFrame:
@@ -70,3 +71,53 @@ def rating_field_report(fields: DataFrame) -> DataFrame:
         F.count_if(o & ~r).cast("bigint").alias("overall_only"),
         F.count_if(r & o).cast("bigint").alias("both"),
         F.count_if(~r & ~o).cast("bigint").alias("neither"))
+
+
+def complaint_trends(reviews: DataFrame) -> DataFrame:
+    """Per category, topic and month (UTC): reviews, negative ones, their share and the share a month before.
+
+    Each review id with text counts once, in the month it was written. ``previous_share`` is null
+    when the month before has no reviews.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("review_ts") / 86400).cast("int"))
+    labelled = reviews.filter(F.col("text").isNotNull()).select(
+        "review_id", "category", detect_topic(normalize_text("text")).alias("topic"),
+        F.trunc(day, "month").alias("month"), rating_sentiment(effective_rating()).alias("sentiment"))
+    months = (labelled.dropDuplicates(["review_id"]).groupBy("category", "topic", "month")
+              .agg(F.count("*").alias("reviews"), F.count_if(F.col("sentiment") == "negative").alias("negative"))
+              .withColumn("negative_share", F.col("negative") / F.col("reviews")))
+    before = Window.partitionBy("category", "topic").orderBy("month")
+    adjacent = F.lag("month").over(before) == F.add_months("month", -1)
+    return months.withColumn("previous_share", F.when(adjacent, F.lag("negative_share").over(before)))
+
+
+def split_stability(splits: DataFrame) -> DataFrame:
+    """Per corpus run but the first: review ids it shares with the run before, and how many changed split.
+
+    A review that one of the two runs wrote to several splits counts as changed. Any change lets
+    training examples leak into evaluation.
+    """
+    runs = splits.agg(F.array_sort(F.collect_set("run_id")).alias("_r"))  # one short name per run
+    steps = small_side(runs.select(F.posexplode("_r").alias("_i", "run_id"), "_r").filter("_i > 0")
+                       .select("run_id", F.col("_r")[F.col("_i") - 1].alias("previous_run")))
+    sides = steps.select("*", F.explode(F.array("run_id", "previous_run")).alias("_side"))
+    shared = (splits.withColumnRenamed("run_id", "_side").join(F.broadcast(sides), "_side")
+              .groupBy("run_id", "review_id")
+              .agg((F.min("_side") != F.max("_side")).alias("_both"), (F.min("split") != F.max("split")).alias("_moved"))
+              .filter("_both").groupBy("run_id")
+              .agg(F.count("*").alias("_n"), F.count_if("_moved").alias("_m")))
+    return steps.join(shared, "run_id", "left").select(
+        "run_id", "previous_run", F.coalesce("_n", F.lit(0)).alias("shared_ids"),
+        F.coalesce("_m", F.lit(0)).alias("changed_ids"), (F.col("_m") / F.col("_n")).alias("changed_share"))
+
+
+def distance_profile(questions: DataFrame, nearest: DataFrame, far: float = 1.0) -> DataFrame:
+    """Per session: questions, those farther than ``far`` from every stored chunk, and the farthest one.
+
+    ``questions``: query_id, session_id, query. ``nearest``: query_id and the ``distance`` of its
+    nearest chunk.
+    """
+    return (questions.join(nearest.select("query_id", "distance"), "query_id").groupBy("session_id")
+            .agg(F.count("*").alias("questions"), F.count_if(F.col("distance") > far).alias("far_questions"),
+                 F.avg("distance").alias("mean_distance"), F.max("distance").alias("max_distance"),
+                 F.max_by("query", "distance").alias("farthest_query")))

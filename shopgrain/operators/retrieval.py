@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from .joins import keep, small_side
 
 CHUNK_SIZE = 300
 TILE_ROWS = 50000
-BROADCAST_CORPUS_ROWS = 50000      # about 77 MB of 384-wide float32 vectors
+BROADCAST_CORPUS_BYTES = 100_000_000
 QUERY_BATCH = 256
 
 
@@ -95,42 +97,52 @@ def _field(df: DataFrame, name: str) -> T.StructField:
     return df.schema[name]
 
 
-def _long_range(n: int) -> F.Column:
-    return F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))
+def _blocks(n) -> F.Column:
+    return F.sequence(F.lit(0).cast("bigint"), (F.lit(n) if isinstance(n, int) else n).cast("bigint") - 1)
 
 
-def _tiled_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey: str, vec: str,
-                q_extra: Sequence[str], c_extra: Sequence[str], q_block: F.Column, q_blocks: int,
-                c_block: F.Column, c_blocks: F.Column | int) -> DataFrame:
-    """Candidates from tiles: each query row carries ``_qb`` and is sent to every corpus tile
-    of its routing key; corpus rows carry ``_cb`` and go to every query tile."""
+def _score_tiles(queries: DataFrame, corpus: DataFrame, tile: Sequence[str], k: int, qkey: str, ckey: str,
+                 vec: str, q_extra: Sequence[str], c_extra: Sequence[str]) -> DataFrame:
+    """The ``k`` best corpus rows per query in each pair of tiles that agree in the columns ``tile``."""
     schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
                            _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
                            T.StructField("distance", T.DoubleType())])
     # Both sides must use the same key types, or equal keys hash to different partitions.
-    q = queries.withColumn("_qb", q_block.cast("bigint"))
-    c = corpus.withColumn("_cb", c_block.cast("bigint"))
-    if isinstance(c_blocks, int):
-        q = q.withColumn("_cb", F.explode(_long_range(c_blocks)))
-    else:
-        q = q.withColumn("_cb", F.explode(F.transform(c_blocks, lambda b: b.cast("bigint"))))
-    c = c.withColumn("_qb", F.explode(_long_range(q_blocks)))
-    kernel = _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra)
-    q = q.select("_qb", "_cb", qkey, *q_extra, vec)
-    c = c.select("_qb", "_cb", ckey, *c_extra, vec)
-    return q.groupBy("_qb", "_cb").cogroup(c.groupBy("_qb", "_cb")).applyInPandas(kernel, schema)
+    keys = [F.col(t).cast("bigint").alias(t) for t in tile]
+    q = queries.select(*keys, qkey, *q_extra, vec).groupBy(*tile)
+    c = corpus.select(*keys, ckey, *c_extra, vec).groupBy(*tile)
+    return q.cogroup(c).applyInPandas(_tile_kernel(k, qkey, ckey, vec, q_extra, c_extra), schema)
+
+
+@dataclass(frozen=True)
+class SearchCorpus:
+    """Corpus vectors prepared for any number of searches."""
+
+    rows: DataFrame
+    count: int
+    shared: Broadcast | None  # the whole corpus, when it is small enough to lie on every executor
+
 
+def prepare_corpus(corpus: DataFrame, ckey: str = "vec_id", vec: str = "embedding", c_extra: Sequence[str] = (),
+                   max_bytes: int = BROADCAST_CORPUS_BYTES) -> SearchCorpus:
+    """Measure a corpus and send it to all executors if its vectors take at most ``max_bytes``."""
+    rows = corpus.select(ckey, *c_extra, vec)
+    size = rows.agg(F.count("*").alias("n"), F.coalesce(F.max(F.size(vec)), F.lit(0)).alias("dim")).first()
+    if not 0 < size.n * size.dim * 8 <= max_bytes:
+        return SearchCorpus(rows, size.n, None)
+    table = rows.toArrow()
+    local = table.drop_columns([vec]).to_pandas()
+    local[vec] = list(table[vec].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size.dim))
+    return SearchCorpus(rows, size.n, corpus.sparkSession.sparkContext.broadcast(local))
 
-def _broadcast_topk(queries: DataFrame, corpus: DataFrame, k: int, qkey: str, ckey: str, vec: str,
+
+def _broadcast_topk(queries: DataFrame, corpus: SearchCorpus, k: int, qkey: str, ckey: str, vec: str,
                     q_extra: Sequence[str], c_extra: Sequence[str]) -> DataFrame:
-    """Exact top-k against a small corpus sent once to every executor (no shuffle, no merge)."""
-    rows = corpus.select(ckey, *c_extra, vec).collect()
-    cdf = pd.DataFrame({c: [r[c] for r in rows] for c in (ckey, *c_extra)})
-    cdf[vec] = [np.asarray(r[vec], dtype=np.float32) for r in rows]
-    shared = queries.sparkSession.sparkContext.broadcast(cdf)
+    """Exact top-k against a small corpus that lies on every executor (no shuffle, no merge)."""
+    shared = corpus.shared
     kernel = _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra)
     schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
-                           _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
+                           _field(corpus.rows, ckey), *[_field(corpus.rows, c) for c in c_extra],
                            T.StructField("distance", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 
     def run(batches):
@@ -151,23 +163,26 @@ def _merge_topk(cands: DataFrame, k: int, qkey: str, ckey: str) -> DataFrame:
     return cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
+def knn_join(queries: DataFrame, corpus: DataFrame | SearchCorpus, k: int = 3, qkey: str = "query_vec_id",
              ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
              c_extra: Sequence[str] = (), tile_rows: int = TILE_ROWS) -> DataFrame:
     """Exact k nearest corpus vectors per query by squared L2 distance (double precision).
 
     Nearest first, ranks 1..k, ties broken by the smaller corpus key; fewer than k only
-    when the corpus is smaller. Both sides must be unique on their keys.
+    when the corpus is smaller. Both sides must be unique on their keys. Callers that search
+    the same corpus again and again pass what :func:`prepare_corpus` made of it.
     """
     ship_package(queries.sparkSession)
-    nq, nc = queries.count(), corpus.count()
-    if 0 < nc <= min(tile_rows, BROADCAST_CORPUS_ROWS):
-        return keep(_broadcast_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra))
-    q_blocks = max(1, math.ceil(nq / tile_rows))
-    c_blocks = max(1, math.ceil(nc / tile_rows))
-    cands = _tiled_topk(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra,
-                        F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks,
-                        F.pmod(F.xxhash64(ckey), F.lit(c_blocks)), c_blocks)
+    ready = corpus if isinstance(corpus, SearchCorpus) else prepare_corpus(corpus, ckey, vec, c_extra)
+    if ready.shared is not None:
+        return keep(_broadcast_topk(queries, ready, k, qkey, ckey, vec, q_extra, c_extra))
+    q_blocks = max(1, math.ceil(queries.count() / tile_rows))
+    c_blocks = max(1, math.ceil(ready.count / tile_rows))
+    q = (queries.withColumn("_qb", F.pmod(F.xxhash64(qkey), F.lit(q_blocks)))
+         .withColumn("_cb", F.explode(_blocks(c_blocks))))
+    c = (ready.rows.withColumn("_cb", F.pmod(F.xxhash64(ckey), F.lit(c_blocks)))
+         .withColumn("_qb", F.explode(_blocks(q_blocks))))
+    cands = _score_tiles(q, c, ("_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra)
     # The hits are small (k per query) and feed several joins and size checks: keep them.
     return keep(_merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
 
@@ -244,58 +259,73 @@ def refine_centroids(corpus: DataFrame, centroids: np.ndarray, vec: str = "embed
     return centroids
 
 
+def pick_centroids(corpus: DataFrame, cells: int, ckey: str = "vec_id", vec: str = "embedding",
+                   seed: int = 42, refine_steps: int = 2) -> np.ndarray:
+    """Centroids of ``cells`` cells: corpus vectors picked by seeded hash, then improved by k-means."""
+    picked = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "centroid", seed))
+              .orderBy("_o", ckey).limit(cells).collect())
+    return refine_centroids(corpus, np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked]), vec, refine_steps)
+
+
+def probes_for_recall(queries: DataFrame, corpus: DataFrame, centroids: np.ndarray, k: int = 3,
+                      recall: float = 0.95, qkey: str = "query_vec_id", ckey: str = "vec_id",
+                      vec: str = "embedding", sample: int = 256, seed: int = 42) -> int:
+    """How many of its nearest cells a query must visit to find ``recall`` of its true neighbours.
+
+    Measured on ``sample`` queries, which are also answered by the exact join: for each true
+    neighbour, the position of its cell among the query's nearest cells.
+    """
+    ship_package(queries.sparkSession)
+    shared = corpus.sparkSession.sparkContext.broadcast(centroids)
+    some = reliable_checkpoint(queries.select(qkey, vec).withColumn("_o", seeded_hash(F.col(qkey), "recall", seed))
+                               .orderBy("_o", qkey).limit(sample).select(qkey, vec))
+    true = knn_join(some, corpus, k, qkey, ckey, vec).select(qkey, ckey)
+    found = corpus.select(ckey, vec).join(F.broadcast(true.select(ckey).distinct()), ckey)
+    cell = _with_cells(found, shared, vec, 1).select(ckey, F.col("_cells")[0].alias("_cell"))
+    order = _with_cells(some, shared, vec, len(centroids)).select(qkey, "_cells")
+    depth = sorted(r[0] for r in true.join(cell, ckey).join(order, qkey)
+                   .select(F.array_position("_cells", F.col("_cell"))).collect())
+    return int(depth[min(len(depth), math.ceil(recall * len(depth))) - 1]) if depth else 1
+
+
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
                     ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
                     c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int | None = None,
-                    tile_rows: int = TILE_ROWS, seed: int = 42, refine_steps: int = 2) -> DataFrame:
+                    recall: float = 0.95, tile_rows: int = TILE_ROWS, seed: int = 42,
+                    refine_steps: int = 2) -> DataFrame:
     """Approximate k-NN with an inverted-file layout; distances of returned pairs are exact.
 
-    The corpus is assigned to the nearest of ``n_cells`` centroids (by default sqrt(n)/4 corpus
-    vectors picked by seeded hash; only these centroids reach the driver); a query visits its
-    ``n_probe`` nearest cells (by default 5% of the cells, at least 16). The centroids are first
-    improved by ``refine_steps`` distributed k-means steps. A cell larger than ``tile_rows`` is split into sub-tiles by
-    hash, so a hot cell never lands in one task. Queries that find fewer than
-    ``min(k, corpus size)`` vectors are answered by the exact join, so none is short.
+    Each corpus vector belongs to the nearest of ``n_cells`` centroids (by default the square
+    root of the corpus size); a query visits its ``n_probe`` nearest cells, by default as many
+    as reach ``recall`` on a sample (:func:`probes_for_recall`). A cell and its visitors are cut
+    into tiles of about ``tile_rows``, so a hot cell never lands in one task and a cell is sent
+    only to the queries that visit it. Queries that find fewer than ``min(k, corpus size)``
+    vectors are answered by the exact join, so none is short.
     """
     ship_package(queries.sparkSession)
     nc = corpus.count()
     if nc == 0:
         return knn_join(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    cells = n_cells or max(1, int(math.ceil(math.sqrt(nc) / 4)))
-    n_probe = n_probe or max(16, int(math.ceil(0.05 * cells)))
-    picked = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "centroid", seed))
-              .orderBy("_o", ckey).limit(cells).collect())
-    centroids = np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked])
-    centroids = refine_centroids(corpus, centroids, vec, refine_steps)
+    centroids = pick_centroids(corpus, n_cells or math.ceil(math.sqrt(nc)), ckey, vec, seed, refine_steps)
+    n_probe = n_probe or probes_for_recall(queries, corpus, centroids, k, recall, qkey, ckey, vec, seed=seed)
     # The centroid matrix (cells x dim, bounded) goes to executors once, as a broadcast.
     shared = corpus.sparkSession.sparkContext.broadcast(centroids)
-    c_cells = _with_cells(corpus.select(ckey, *c_extra, vec), shared, vec, 1) \
+    members = _with_cells(corpus.select(ckey, *c_extra, vec), shared, vec, 1) \
         .withColumn("_cell", F.col("_cells")[0]).drop("_cells")
-    sizes = small_side(c_cells.groupBy("_cell").count()
-                       .withColumn("_subs", F.greatest(F.lit(1), F.ceil(F.col("count") / tile_rows)).cast("int"))
-                       .drop("count"))
-
-    def tile_id(cell, sub):
-        return cell.cast("bigint") * F.lit(1 << 20) + sub
-
-    c_tiles = (c_cells.join(sizes, "_cell")
-               .withColumn("_cb", tile_id(F.col("_cell"), F.pmod(F.xxhash64(ckey), F.col("_subs"))))
-               .drop("_cell", "_subs"))
-    q_cells = _with_cells(queries.select(qkey, *q_extra, vec), shared, vec, n_probe)
-    routes = (q_cells.select(qkey, F.explode("_cells").alias("_cell"))
-              .join(sizes, "_cell")
-              .select(qkey, F.explode(F.transform(F.sequence(F.lit(0), F.col("_subs") - 1),
-                                                  lambda s: tile_id(F.col("_cell"), s))).alias("_cb"))
-              .groupBy(qkey).agg(F.collect_set("_cb").alias("_cbs")))
-    nq = queries.count()
-    q_blocks = max(1, math.ceil(nq / tile_rows))
-    q_routed = queries.select(qkey, *q_extra, vec).join(routes, qkey)
-    cands = _tiled_topk(q_routed, c_tiles, k, qkey, ckey, vec, q_extra, c_extra,
-                        F.pmod(F.xxhash64(qkey), F.lit(q_blocks)), q_blocks, F.col("_cb"), F.col("_cbs"))
-    merged = _merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
-    merged = reliable_checkpoint(merged)
-    want = min(k, nc)
-    complete = merged.groupBy(qkey).count().filter(F.col("count") >= want).select(qkey)
+    visits = _with_cells(queries.select(qkey, *q_extra, vec), shared, vec, n_probe) \
+        .withColumn("_cell", F.explode("_cells")).drop("_cells")
+
+    def tiles(rows: DataFrame, out: str) -> DataFrame:
+        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / tile_rows).alias(out))
+    cut = small_side(tiles(members, "_cn").join(tiles(visits, "_qn"), "_cell"))
+    q = (visits.join(cut, "_cell").withColumn("_qb", F.pmod(F.xxhash64(qkey), F.col("_qn")))
+         .withColumn("_cb", F.explode(_blocks(F.col("_cn")))))
+    c = (members.join(cut, "_cell").withColumn("_cb", F.pmod(F.xxhash64(ckey), F.col("_cn")))
+         .withColumn("_qb", F.explode(_blocks(F.col("_qn")))))
+    cands = _score_tiles(q, c, ("_cell", "_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra)
+    merged = reliable_checkpoint(_merge_topk(cands, k, qkey, ckey)
+                                 .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
+    complete = merged.groupBy(qkey).count().filter(F.col("count") >= min(k, nc)).select(qkey)
     short = queries.join(complete, qkey, "left_anti")
     if short.isEmpty():
         return merged
@@ -318,15 +348,16 @@ def slice_passages(hits: DataFrame, docs: DataFrame, size: int = CHUNK_SIZE, doc
                    chunk_no: str = "chunk_no", source: str = "source", text: str = "text") -> DataFrame:
     """Resolve hits straight from whole documents: chunk = code points [size*no, size*no + size).
 
-    Only documents that hits point to are read (the hit document ids are measured and
-    broadcast when small); hits whose document is missing, has no text or whose slice is
-    empty drop out.
+    Each chunk that hits point to is cut once, and only the short chunks are joined to the hits,
+    however many hits share a document. Hits whose document is missing, has no text or whose
+    slice is empty drop out.
     """
-    wanted = small_side(hits.select(doc).distinct())
-    texts = docs.select(doc, F.col(source).alias("source"), text).join(wanted, doc, "left_semi")
-    piece = F.substring(F.col(text), F.col(chunk_no) * F.lit(size) + F.lit(1), F.lit(size))
-    return (hits.join(texts, doc, "inner").withColumn("chunk", piece).drop(text)
-            .filter(F.col("chunk").isNotNull() & (F.length("chunk") > 0)))
+    wanted = small_side(hits.select(doc, chunk_no).distinct().groupBy(doc).agg(F.collect_list(chunk_no).alias("_nos")))
+    pieces = F.transform("_nos", lambda no: F.struct(
+        no.alias(chunk_no), F.substring(F.col(text), no * F.lit(size) + F.lit(1), F.lit(size)).alias("chunk")))
+    chunks = (docs.select(doc, F.col(source).alias("source"), text).join(wanted, doc)
+              .select(doc, "source", F.inline(pieces)).filter(F.length("chunk") > 0))
+    return hits.join(small_side(chunks, 100_000), [doc, chunk_no])
 
 
 def dedupe_hits(hits: DataFrame, qkey: str = "query_vec_id") -> DataFrame:
@@ -338,12 +369,14 @@ def dedupe_hits(hits: DataFrame, qkey: str = "query_vec_id") -> DataFrame:
 def assemble_context(hits: DataFrame, queries: DataFrame, qkey: str = "query_vec_id") -> DataFrame:
     """One context per query: '[Source: s]' LF chunk blocks in rank order, joined by a blank line.
 
-    Queries without hits get ''.
+    ``sources`` lists the distinct sources in it, best hit first. Queries without hits get ''
+    and no sources.
     """
-    blocks = (hits.groupBy(qkey)
-              .agg(F.array_sort(F.collect_list(F.struct("rank", F.concat(F.lit("[Source: "), F.col("source"),
-                                                                          F.lit("]\n"), F.col("chunk"))
-                                                        .alias("block")))).alias("_b"))
-              .select(qkey, F.array_join(F.transform("_b", lambda b: b["block"]), "\n\n").alias("context")))
-    return (queries.join(blocks, qkey, "left")
-            .withColumn("context", F.coalesce(F.col("context"), F.lit(""))))
+    block = F.concat(F.lit("[Source: "), F.col("source"), F.lit("]\n"), F.col("chunk"))
+    found = (hits.groupBy(qkey)
+             .agg(F.array_sort(F.collect_list(F.struct("rank", block.alias("block"), "source"))).alias("_b"))
+             .select(qkey, F.array_join("_b.block", "\n\n").alias("context"),
+                     F.array_distinct("_b.source").alias("sources")))
+    return (queries.join(found, qkey, "left")
+            .withColumn("context", F.coalesce(F.col("context"), F.lit("")))
+            .withColumn("sources", F.coalesce("sources", F.array().cast("array<string>"))))

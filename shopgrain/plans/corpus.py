@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..models.standins import word_tokenizer
+from ..models.standins import space_tokenizer, word_tokenizer
 from ..operators import inference, profile, sampling
-from ..session import work_folder
+from ..session import ship_package, work_folder
 from ..sources import corpus as C
 from ..sources.tables import read_table
 
+log = logging.getLogger(__name__)
 SEED = 42
 SUBSET_ROWS = 70000
 TEST_SIZE = 0.1
@@ -21,7 +24,7 @@ FILE_ORDER = ("part_file", "line_no", "line_id")
 
 
 def lines(spark, root) -> DataFrame:
-    return read_table(spark, root, "example_lines", balanced=True)
+    return read_table(spark, root, "example_lines")
 
 
 def valid_examples(spark, root) -> DataFrame:
@@ -38,8 +41,12 @@ def features(spark, root) -> DataFrame:
 
 
 def run_read_example_lines(spark, root):
-    """Valid examples of a written corpus (invalid lines set aside)."""
-    return valid_examples(spark, root).select("line_id", "split", "part_file", "line_no", "text")
+    """Valid examples of a written corpus; invalid lines go to a quarantine table in the work folder."""
+    valid, quarantine = C.read_example_lines(lines(spark, root))
+    path = work_folder(spark, "quarantined-lines")
+    quarantine.write.parquet(path)
+    log.info("invalid lines are listed in %s", path)
+    return valid.select("line_id", "split", "part_file", "line_no", "text")
 
 
 def run_example_features(spark, root):
@@ -77,6 +84,13 @@ def run_length_histogram(spark, root):
     return profile.length_histogram(features(spark, root))
 
 
+def run_tokenized_length_profile(spark, root, tokenizer_factory=None):
+    """Fifty-bin histogram per split of example lengths in tokens, to see how they fit a context length."""
+    ship_package(spark)
+    tokens = inference.token_count(F.col("text"), tokenizer_factory or space_tokenizer())
+    return profile.length_histogram(valid_examples(spark, root).select("split", tokens.alias("n_chars")))
+
+
 def run_length_boxplot(spark, root):
     """Box-plot statistics of example length per split and polarity."""
     return profile.length_boxplot(features(spark, root))
@@ -162,3 +176,26 @@ def run_finetune_dataset_job(spark, root):
 def run_tokenize_examples(spark, root, max_tokens: int = 2048):
     """Train examples tokenised and cut to the context length (stand-in tokenizer)."""
     return inference.tokenize_examples(train_examples(spark, root), word_tokenizer(), max_tokens)
+
+
+def training_set_job(spark, train_folder: str, out: str, tokenizer_factory, max_tokens: int = 2048,
+                     test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
+    """From a written train folder to tokenised ``<out>/train`` and ``<out>/eval`` datasets.
+
+    Exactly ``ceil(test_size * n)`` examples are held out. Lines carry no ids, so equal texts are
+    counted and the copies numbered; that makes the choice independent of files and partitions.
+    Returns part, text, tokens, n_tokens and truncated.
+    """
+    copies = (C.read_corpus(spark, train_folder).groupBy("text").count()
+              .select("text", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")).alias("copy"))
+              .withColumn("key", F.concat_ws("-", F.md5("text"), "copy")))
+    tokens = inference.tokenize_examples(sampling.holdout_split(copies, "key", test_size, seed), tokenizer_factory,
+                                         max_tokens, keep=("part", "text"))
+    paths = [os.path.join(out, part) for part in ("train", "eval")]
+    tokens = tokens.persist(StorageLevel.DISK_ONLY)
+    try:
+        for path in paths:
+            tokens.filter(F.col("part") == os.path.basename(path)).write.mode("overwrite").parquet(path)
+    finally:
+        tokens.unpersist()
+    return spark.read.parquet(*paths)

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..models.standins import space_tokenizer
 from ..operators import prepare, profile, sampling
 from ..session import work_folder
 from ..sources import reviews as RV
 from ..sources.corpus import write_corpus
 from ..sources.tables import read_table
+from .corpus import training_set_job
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +83,7 @@ def review_corpus_job(spark, lines: DataFrame, templates_df: DataFrame, out: str
 
 def run_review_corpus_job(spark, root):
     """The whole corpus job over raw review lines, written into a fresh work folder."""
-    return review_corpus_job(spark, read_table(spark, root, "review_lines", balanced=True),
+    return review_corpus_job(spark, read_table(spark, root, "review_lines"),
                              read_table(spark, root, "prompt_templates"), work_folder(spark, "review-corpus"))
 
 
@@ -100,17 +102,25 @@ def build_corpus(reviews: DataFrame, templates_df: DataFrame, seed: int = SEED)
 
 def run_build_corpus(spark, root):
     """Table form of the corpus job: split and rendered example per labelled review."""
-    return build_corpus(read_table(spark, root, "reviews", balanced=True), read_table(spark, root, "prompt_templates"))
+    return build_corpus(read_table(spark, root, "reviews"), read_table(spark, root, "prompt_templates"))
+
+
+def run_training_set_job(spark, root, tokenizer_factory=None):
+    """From reviews to trainer-ready data: render and write the corpus, read its train files, hold out, tokenise."""
+    out = work_folder(spark, "training-set")
+    write_corpus(run_build_corpus(spark, root), out)
+    return training_set_job(spark, os.path.join(out, "train.jsonl"), out, tokenizer_factory or space_tokenizer()) \
+        .select("part", "text", "n_tokens", "truncated")
 
 
 def run_parse_review_lines(spark, root):
     """Raw review lines parsed with each category's fields and rating resolved."""
-    return RV.parse_review_lines(read_table(spark, root, "review_lines", balanced=True))
+    return RV.parse_review_lines(read_table(spark, root, "review_lines"))
 
 
 def run_union_review_sources(spark, root):
     """Raw review lines of all categories stacked by field name."""
-    return RV.union_review_sources(read_table(spark, root, "review_lines", balanced=True))
+    return RV.union_review_sources(read_table(spark, root, "review_lines"))
 
 
 # Default instruction templates (task type, instruction) used when no template table is given.

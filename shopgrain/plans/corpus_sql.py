@@ -63,3 +63,13 @@ SELECT q.split, q.polarity, q.q1, q.median, q.q3,
 FROM q JOIN features f USING (split, polarity) GROUP BY ALL"""
 
 WRITE_CORPUS_SPLITS_SQL = f"WITH {VALID_EXAMPLES_CTE} SELECT split, text FROM valid"
+
+TOKENIZED_LENGTH_PROFILE_SQL = f"""WITH {VALID_EXAMPLES_CTE},
+t AS (SELECT split, len(regexp_extract_all(text, '[^ \\t\\r\\n]+')) AS n FROM valid),
+b AS (SELECT split, min(n) AS lo, max(n) AS hi FROM t GROUP BY split),
+f AS (SELECT split, CASE WHEN hi = lo THEN 0 ELSE least(49, (50 * (n - lo)) // (hi - lo)) END AS bin
+      FROM t JOIN b USING (split)),
+grid AS (SELECT split, lo, hi, unnest(range(0, 50)) AS bin FROM b)
+SELECT g.split, g.bin::INTEGER AS bin, g.lo + g.bin * (g.hi - g.lo)::DOUBLE / 50 AS lo_edge,
+       g.lo + (g.bin + 1) * (g.hi - g.lo)::DOUBLE / 50 AS hi_edge, count(f.bin)::BIGINT AS examples
+FROM grid g LEFT JOIN f ON f.split = g.split AND f.bin = g.bin GROUP BY ALL"""

@@ -18,11 +18,11 @@ from ..sources.tables import read_table
 
 
 def generations(spark, root) -> DataFrame:
-    return read_table(spark, root, "generations", balanced=True)
+    return read_table(spark, root, "generations")
 
 
 def train_log(spark, root) -> DataFrame:
-    return read_table(spark, root, "train_log", balanced=True)
+    return read_table(spark, root, "train_log")
 
 
 def run_extract_response(spark, root):
@@ -45,6 +45,11 @@ def run_generation_error_summary(spark, root):
     return E.generation_error_summary(generations(spark, root))
 
 
+def run_tuning_effect_report(spark, root):
+    """What fine-tuning changed: empty, structured and repeated answers and their length per model."""
+    return E.tuning_effect(generations(spark, root))
+
+
 def run_loss_curves(spark, root):
     """Train and eval loss per run and step, restarts and re-flushes resolved."""
     return TR.loss_curves(train_log(spark, root))

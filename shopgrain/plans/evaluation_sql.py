@@ -52,3 +52,14 @@ SELECT run_id, first_loss, last_loss,
          AS improvement_pct,
        last_eval_loss
 FROM s"""
+
+TUNING_EFFECT_SQL = f"""
+WITH a AS (SELECT model, prompt_id, trim(string_split(output, '### Response:')[-1], {WHITESPACE_SQL}) AS answer
+           FROM (SELECT *, row_number() OVER (PARTITION BY prompt_id, model ORDER BY created_at DESC, gen_id DESC) AS r
+                 FROM generations WHERE error IS NULL AND output IS NOT NULL) WHERE r = 1),
+n AS (SELECT *, count(*) OVER (PARTITION BY model, answer) AS copies FROM a)
+SELECT m.model, count(answer)::BIGINT AS answers, count(*) FILTER (WHERE answer = '')::BIGINT AS empty,
+       count(*) FILTER (WHERE len(list_filter(string_split(answer, chr(10)),
+                                              lambda l: regexp_matches(l, '^#{{1,6}} '))) > 0)::BIGINT AS structured,
+       count(*) FILTER (WHERE answer <> '' AND copies > 1)::BIGINT AS repeated, avg(length(answer)) AS mean_chars
+FROM (SELECT DISTINCT model FROM generations) m LEFT JOIN n USING (model) GROUP BY m.model"""

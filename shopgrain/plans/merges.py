@@ -1,6 +1,6 @@
-"""Incremental tables: a labelled review table and a versioned retrieval index.
+"""Incremental tables: a labelled review table, a versioned retrieval index and a growing corpus.
 
-Both are plain Parquet folders that are only ever appended to, so no run deletes or
+All are plain Parquet folders that are only ever appended to, so no run deletes or
 rewrites files of an earlier run.
 """
 
@@ -9,12 +9,17 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from ..functions.layouts import to_jsonl
 from ..operators import prepare
+from ..operators.joins import keep, released
+from ..operators.sampling import SPLIT_NAMES
 from ..sources.knowledge import current_documents
+from .corpus_job import build_corpus
 from .retrieval import knowledge_index
 
 LABEL_COLUMNS = ("review_id", "category", "text", "topic", "sentiment")
@@ -57,59 +62,95 @@ def read_labelled_reviews(spark: SparkSession, table: str) -> DataFrame:
 INDEX_COLUMNS = ("source", "doc_id", "chunk_no", "chunk", "embedding")
 
 
-def _current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, run) of the newest committed index version, from the manifest."""
+def _current_manifest(spark: SparkSession, root: str) -> tuple[int, DataFrame] | None:
+    """Number and files (source, doc_id, stored) of the newest committed index version."""
     manifest = _read_or_none(spark, os.path.join(root, "manifest"))
-    if manifest is None:
+    last = None if manifest is None else manifest.agg(F.max(F.struct("version", "run")).alias("m")).first()["m"]
+    if last is None:
         return None
-    row = manifest.agg(F.max(F.struct("version", "run")).alias("m")).collect()[0]["m"]
-    return None if row is None else (int(row["version"]), row["run"])
+    return last["version"], manifest.filter((F.col("version") == last["version"]) & (F.col("run") == last["run"])) \
+        .select("source", "doc_id", "stored")
 
 
 def upsert_knowledge_index(spark: SparkSession, documents: DataFrame, root: str, encoder_factory) -> int:
     """Bring the versioned index under ``root`` up to date with ``documents``.
 
-    The index keeps ``chunks`` and ``manifest`` (source, doc_id per file), both partitioned by
-    version and run. A new version holds exactly the chunks of each file's latest version:
-    files whose doc_id is unchanged keep their rows and embeddings as stored, new or changed
-    files are chunked and embedded, and files whose latest version has no text are left out.
-    The manifest is written last, so a run that fails part-way leaves files under its own run
-    id that readers never see; nothing is deleted. When no file changed, nothing is written.
-    Returns the current version number.
+    ``chunks`` holds the chunks of every document once, by the run that stored them; each version
+    of ``manifest`` lists its files, their doc_id and that run. Only new or changed files are
+    chunked, embedded and written; files whose latest version has no text leave the manifest.
+    The manifest is written last, so a run that fails part-way leaves chunks that readers never
+    see; nothing is deleted. When no file changed, nothing is written. Returns the version number.
     """
-    current, _ = current_documents(documents)
-    wanted = current.select("source", "doc_id")
-    latest = _current_version(spark, root)
-    if latest is not None:
-        version, run = latest
-        manifest = spark.read.parquet(os.path.join(root, "manifest"))
-        before = manifest.filter((F.col("version") == version) & (F.col("run") == run)).select("source", "doc_id")
-        changed = (wanted.join(before, ["source", "doc_id"], "left_anti").count()
-                   + before.join(wanted, ["source", "doc_id"], "left_anti").count())
-        if changed == 0:
-            return version
-        old = read_knowledge_index(spark, root)
-        kept = old.join(wanted, ["source", "doc_id"], "left_semi").select(*INDEX_COLUMNS)
-        todo = current.join(before, ["source", "doc_id"], "left_anti")
-    else:
+    with released():
+        current, _ = current_documents(documents)
+        wanted = current.select("source", "doc_id")
+        latest = _current_manifest(spark, root)
+        # The prefix keeps partition inference from reading an id such as "12345e67" as a number.
+        run = "r" + uuid.uuid4().hex
         version, kept, todo = 0, None, current
-    new_rows = knowledge_index(todo, encoder_factory).select(*INDEX_COLUMNS)
-    rows = new_rows if kept is None else kept.unionByName(new_rows)
-    # The prefix keeps partition inference from reading an id such as "12345e67" as a number.
-    nxt, run_id = version + 1, "r" + uuid.uuid4().hex
-    rows.withColumn("version", F.lit(nxt)).withColumn("run", F.lit(run_id)) \
-        .write.mode("append").partitionBy("version", "run").parquet(os.path.join(root, "chunks"))
-    wanted.withColumn("version", F.lit(nxt)).withColumn("run", F.lit(run_id)) \
-        .write.mode("append").partitionBy("version", "run").parquet(os.path.join(root, "manifest"))
-    return nxt
+        if latest is not None:
+            version, before = latest
+            kept = keep(before.join(wanted, ["source", "doc_id"], "left_semi"))
+            todo = current.join(before, ["source", "doc_id"], "left_anti")
+            if todo.isEmpty() and kept.count() == before.count():
+                return version
+        knowledge_index(todo, encoder_factory).select(*INDEX_COLUMNS).withColumn("run", F.lit(run)) \
+            .write.mode("append").partitionBy("run").parquet(os.path.join(root, "chunks"))
+        files = todo.select("source", "doc_id", F.lit(run).alias("stored"))
+        (files if kept is None else files.unionByName(kept)) \
+            .withColumn("version", F.lit(version + 1)).withColumn("run", F.lit(run)) \
+            .write.mode("append").partitionBy("version", "run").parquet(os.path.join(root, "manifest"))
+    return version + 1
 
 
 def read_knowledge_index(spark: SparkSession, root: str) -> DataFrame:
-    """The newest committed version of the index (partition-pruned read)."""
-    latest = _current_version(spark, root)
-    if latest is None:
+    """The newest committed version of the index."""
+    latest = _current_manifest(spark, root)
+    chunks = None if latest is None else _read_or_none(spark, os.path.join(root, "chunks"))
+    if chunks is None:
         return spark.createDataFrame([], "source string, doc_id bigint, chunk_no int, chunk string, "
                                          "embedding array<float>")
-    version, run = latest
-    chunks = spark.read.parquet(os.path.join(root, "chunks"))
-    return chunks.filter((F.col("version") == version) & (F.col("run") == run)).select(*INDEX_COLUMNS)
+    return (chunks.join(latest[1].withColumnRenamed("stored", "run"), ["source", "doc_id", "run"], "left_semi")
+            .select(*INDEX_COLUMNS))
+
+
+CORPUS_COLUMNS = ("review_id", "category", "added_by", "split", "text")
+
+
+def append_corpus(spark: SparkSession, reviews: DataFrame, templates: DataFrame, out: str) -> int:
+    """Render the reviews that the corpus under ``out`` lacks and add them; returns their number.
+
+    ``<out>/<split>.jsonl/run=<id>`` gets their JSON lines and ``<out>/examples`` the examples with
+    their review ids, the record of what is written. Earlier files are never touched, so adding the
+    same reviews again writes nothing. The record comes last: lines of a run that failed before it
+    are not in the record, and :func:`read_appended_lines` leaves them out.
+    """
+    with released():
+        record = _read_or_none(spark, os.path.join(out, "examples"))
+        fresh = reviews.filter(F.col("text").isNotNull())
+        number = 1
+        if record is not None:
+            fresh = fresh.join(record.select("review_id"), "review_id", "left_anti")
+            number = record.agg(F.max("added_by")).first()[0] + 1
+        examples = keep(build_corpus(fresh.dropDuplicates(["review_id"]), templates)
+                        .select("review_id", "category", F.lit(number).alias("added_by"), "split", "text"),
+                        StorageLevel.DISK_ONLY)
+        added = examples.count()
+        if added:
+            run = "r" + uuid.uuid4().hex
+            for split in SPLIT_NAMES:
+                examples.filter(F.col("split") == split).select(to_jsonl(F.col("text")).alias("value")) \
+                    .write.text(os.path.join(out, f"{split}.jsonl", f"run={run}"))
+            examples.withColumn("run", F.lit(run)).write.mode("append").parquet(os.path.join(out, "examples"))
+    return added
+
+
+def read_appended_corpus(spark: SparkSession, out: str) -> DataFrame:
+    """All examples of a corpus kept by :func:`append_corpus`, with the number of the run that added each."""
+    return spark.read.parquet(os.path.join(out, "examples")).select(*CORPUS_COLUMNS)
+
+
+def read_appended_lines(spark: SparkSession, out: str, split: str) -> DataFrame:
+    """The JSON lines (``value``) of one split, from runs that ended."""
+    runs = spark.read.parquet(os.path.join(out, "examples")).select("run").distinct()
+    return spark.read.text(os.path.join(out, f"{split}.jsonl")).join(F.broadcast(runs), "run", "left_semi").select("value")

@@ -21,17 +21,17 @@ def run_corpus_duplicates(spark, root):
 
 def run_review_resubmissions(spark, root):
     """Same reviewer, product and text submitted under more than one review id."""
-    return Q.review_resubmissions(read_table(spark, root, "reviews", balanced=True))
+    return Q.review_resubmissions(read_table(spark, root, "reviews"))
 
 
 def run_late_arrivals(spark, root):
     """Per category: reviews arriving more than 30 days after they were written."""
-    return Q.late_arrivals(read_table(spark, root, "reviews", balanced=True))
+    return Q.late_arrivals(read_table(spark, root, "reviews"))
 
 
 def run_rating_field_report(spark, root):
     """Per category: raw lines with a rating key, an overall key, both or neither."""
-    return Q.rating_field_report(line_fields(read_table(spark, root, "review_lines", balanced=True)))
+    return Q.rating_field_report(line_fields(read_table(spark, root, "review_lines")))
 
 
 def run_retrieval_coverage(spark, root):
@@ -51,3 +51,21 @@ def run_retrieval_coverage(spark, root):
     return (current.select("doc_id", "source").join(hits, "doc_id", "left").groupBy("source")
             .agg(F.count("rank").alias("hits"), F.count_distinct("query_id").alias("questions"),
                  F.count_if(F.col("rank") == 1).alias("top_hits")))
+
+
+def run_complaint_trends(spark, root):
+    """Monthly share of negative reviews per category and topic."""
+    return Q.complaint_trends(read_table(spark, root, "reviews"))
+
+
+def run_split_stability(spark, root):
+    """Share of review ids whose split changes from one corpus run to the next."""
+    return Q.split_stability(read_table(spark, root, "corpus_splits"))
+
+
+def run_retrieval_distance_profile(spark, root):
+    """Per session: questions that need retrieval but lie far from every current knowledge chunk."""
+    questions = PR.cleaned_questions(spark, root).filter(T.needs_retrieval("query"))
+    vectors = (read_table(spark, root, "question_vectors").filter(F.col("embedding").isNotNull())
+               .dropDuplicates(["query_id"]).join(questions.select("query_id"), "query_id", "left_semi"))
+    return Q.distance_profile(questions, R.knn_join(vectors, PR.current_index_vectors(spark, root), 1, qkey="query_id"))

@@ -2,7 +2,7 @@
 
 from .corpus_sql import VALID_EXAMPLES_CTE
 from .retrieval_sql import GATED_CTE, _search
-from .reviews_sql import REVIEW_LINES_CTE
+from .reviews_sql import CLEANED_REVIEWS_CTE, REVIEW_LINES_CTE
 
 CORPUS_DUPLICATES_SQL = f"""WITH {VALID_EXAMPLES_CTE},
 per_text AS (SELECT split, text, count(*) AS n FROM valid GROUP BY ALL),
@@ -39,3 +39,23 @@ SELECT c.source, count(h.rank)::BIGINT AS hits, count(DISTINCT h.query_id)::BIGI
        count(*) FILTER (WHERE h.rank = 1)::BIGINT AS top_hits
 FROM current c LEFT JOIN {_search('first_vec', 'iv')} h USING (doc_id)
 GROUP BY c.source"""
+
+COMPLAINT_TRENDS_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
+d AS (SELECT DISTINCT l.review_id, l.category, l.topic, l.sentiment,
+             date_trunc('month', r.review_ts AT TIME ZONE 'UTC')::DATE AS month
+      FROM labelled l JOIN reviews r USING (review_id)),
+m AS (SELECT category, topic, month, count(*)::BIGINT AS reviews,
+             count(*) FILTER (WHERE sentiment = 'negative')::BIGINT AS negative FROM d GROUP BY ALL)
+SELECT m.*, m.negative / m.reviews AS negative_share, p.negative / p.reviews AS previous_share
+FROM m LEFT JOIN m p ON p.category = m.category AND p.topic = m.topic AND p.month = m.month - INTERVAL 1 MONTH"""
+
+SPLIT_STABILITY_SQL = """
+WITH runs AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run
+              FROM (SELECT DISTINCT run_id FROM corpus_splits)),
+ids AS (SELECT r.run_id, r.previous_run, s.review_id, count(DISTINCT s.run_id) AS seen, count(DISTINCT s.split) AS splits
+        FROM runs r JOIN corpus_splits s ON s.run_id IN (r.run_id, r.previous_run)
+        WHERE r.previous_run IS NOT NULL GROUP BY ALL)
+SELECT run_id, previous_run, count(*) FILTER (WHERE seen = 2)::BIGINT AS shared_ids,
+       count(*) FILTER (WHERE seen = 2 AND splits > 1)::BIGINT AS changed_ids,
+       (count(*) FILTER (WHERE seen = 2 AND splits > 1)) / nullif(count(*) FILTER (WHERE seen = 2), 0) AS changed_share
+FROM ids GROUP BY ALL"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from ..functions import layouts as L
 from ..functions import text as T
 from ..models.standins import echo_generator, hashing_encoder
 from ..operators import inference, profile, retrieval
+from ..operators.joins import keep, released, small_side
 from ..session import reliable_checkpoint, work_folder
-from ..sources.knowledge import current_documents
+from ..sources.knowledge import current_documents, read_knowledge_files
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -23,12 +26,12 @@ HIT_COLUMNS = ("query_vec_id", "query_id", "rank", "vec_id", "doc_id", "chunk_no
 # --- inputs ------------------------------------------------------------------------------------
 
 def docs(spark, root) -> DataFrame:
-    return read_table(spark, root, "knowledge_docs", balanced=True)
+    return read_table(spark, root, "knowledge_docs")
 
 
 def stored_vectors(spark, root) -> DataFrame:
     """Stored vectors with an embedding, once per vec_id (copies are identical)."""
-    return (read_table(spark, root, "text_vectors", balanced=True).filter(F.col("embedding").isNotNull())
+    return (read_table(spark, root, "text_vectors").filter(F.col("embedding").isNotNull())
             .dropDuplicates(["vec_id"]))
 
 
@@ -62,7 +65,7 @@ def clean_queries(questions: DataFrame, key: str = "query_id", column: str = "qu
 
 def cleaned_questions(spark, root) -> DataFrame:
     """Cleaned questions of the ``questions`` table: query_id, session_id, asked_at, query."""
-    q = read_table(spark, root, "questions", balanced=True)
+    q = read_table(spark, root, "questions")
     return clean_queries(q).select("query_id", "session_id", "asked_at", "query")
 
 
@@ -80,7 +83,8 @@ def run_needs_retrieval(spark, root):
 
 def run_read_knowledge_docs(spark, root):
     """Latest version of each knowledge file with line ends normalised."""
-    current, _ = current_documents(docs(spark, root))
+    current, skipped = current_documents(docs(spark, root))
+    report_skipped(skipped)
     return current
 
 
@@ -141,7 +145,8 @@ def run_assemble_context(spark, root):
     return retrieval.assemble_context(deduped, queries).select("query_vec_id", "query_id", "context")
 
 
-def gated_retrieval(questions: DataFrame, query_vectors: DataFrame, index_vectors: DataFrame,
+def gated_retrieval(questions: DataFrame, query_vectors: DataFrame,
+                    index_vectors: DataFrame | retrieval.SearchCorpus,
                     documents: DataFrame, k: int = K) -> DataFrame:
     """Context for questions whose keywords call for retrieval and that have a vector.
 
@@ -194,26 +199,32 @@ def run_batch_generate(spark, root, generator_factory=None):
     return reliable_checkpoint(answers).select("query_id", "response", "error")
 
 
+def report_skipped(skipped: DataFrame, shown: int = 100) -> None:
+    """Log the files whose latest version has no text (the first ``shown`` by name)."""
+    for row in skipped.orderBy("source").limit(shown).collect():
+        log.warning("skipping knowledge file %s: latest version has no text", row["source"])
+
+
 # --- index build -------------------------------------------------------------------------------
 
 def knowledge_index(current: DataFrame, encoder_factory) -> DataFrame:
-    """Index rows (source, doc_id, chunk_no, chunk, embedding) of current documents."""
+    """Index rows (source, doc_id, chunk_no, chunk, embedding) of current documents.
+
+    Documents read from files have no ``doc_id``; theirs is a hash of the file name.
+    """
+    if "doc_id" not in current.columns:
+        current = current.withColumn("doc_id", F.xxhash64("source"))
     chunks = retrieval.chunk_documents(current, keep=("source", "doc_id"))
     return inference.embed_distinct(chunks, "chunk", encoder_factory).select(
         "source", "doc_id", "chunk_no", "chunk", "embedding")
 
 
-def build_index(docs_df: DataFrame, encoder_factory) -> DataFrame:
-    """Documents (source, doc_id, text) to searchable, attributed chunks with embeddings."""
-    return knowledge_index(docs_df, encoder_factory)
-
-
 def knowledge_index_job(spark, documents: DataFrame, out: str, encoder_factory) -> tuple[DataFrame, DataFrame]:
     """Build and save the retrieval index under ``out``; returns (index, skipped files)."""
-    current, skipped = current_documents(documents)
-    for row in skipped.collect():
-        log.warning("skipping knowledge file %s: latest version has no text", row["source"])
-    knowledge_index(current, encoder_factory).write.mode("overwrite").parquet(out)
+    with released():
+        current, skipped = current_documents(documents)
+        report_skipped(skipped)
+        knowledge_index(current, encoder_factory).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out), skipped
 
 
@@ -240,43 +251,50 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
     """Answer questions: clean, gate, embed gated texts, retrieve, prompt, generate once.
 
     ``questions``: query_id, query (raw). ``index``: source, doc_id, chunk_no, chunk, embedding
-    (from :func:`knowledge_index_job`). Answers are written under ``out`` before they are read
-    again, so a retried task cannot call the model twice for the same final row.
+    (from :func:`knowledge_index_job`). Each answer names the ``sources`` its context was taken
+    from. Answers are written under ``out`` before they are read again, so a retried task cannot
+    call the model twice for the same final row.
     """
-    q = clean_queries(questions).select("query_id", "query")
-    gated = q.withColumn("needs_retrieval", T.needs_retrieval("query")).withColumn("_tk", F.md5("query"))
-    # Retrieval depends on the text only: search once per distinct gated text (md5 key).
-    texts = gated.filter("needs_retrieval").select(F.col("_tk").alias("query_vec_id"), "query") \
-        .dropDuplicates(["query_vec_id"])
-    q_vecs = inference.embed_text(texts, "query", encoder_factory).select("query_vec_id", "embedding")
-    idx = index.withColumn("vec_id", F.xxhash64("source", "chunk_no"))
-    found = retrieval.knn_join(q_vecs, idx.select("vec_id", "doc_id", "chunk_no", "embedding"), k,
-                               c_extra=("doc_id", "chunk_no"))
-    deduped = retrieval.dedupe_hits(retrieval.attach_passages(found, idx.select("doc_id", "chunk_no", "source",
-                                                                                 "chunk")))
-    ctx = retrieval.assemble_context(deduped, q_vecs.select("query_vec_id")) \
-        .select(F.col("query_vec_id").alias("_tk"), "context")
-    prompts = (gated.join(ctx, "_tk", "left").drop("_tk")
-               .withColumn("context", F.when(F.col("needs_retrieval"), F.coalesce("context", F.lit("")))
-                           .otherwise(F.lit("")))
-               .withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context"))))
-    answers = inference.batch_generate(prompts, "prompt", generator_factory,
-                                       keep=("query_id", "query", "needs_retrieval", "context", "prompt"),
-                                       **L.REQUEST_SETTINGS)
-    answers.write.mode("overwrite").parquet(out)
+    with released():
+        gated = clean_queries(questions).select("query_id", "query", T.needs_retrieval("query").alias("needs_retrieval"))
+        asked = gated.filter("needs_retrieval").withColumn("_tk", F.md5("query"))
+        # Retrieval depends on the text only: search once per distinct gated text (md5 key).
+        texts = asked.select(F.col("_tk").alias("query_vec_id"), "query").dropDuplicates(["query_vec_id"])
+        q_vecs = keep(inference.embed_text(texts, "query", encoder_factory).select("query_vec_id", "embedding"))
+        idx = index.withColumn("vec_id", F.xxhash64("source", "chunk_no"))
+        found = retrieval.knn_join(q_vecs, idx, k, c_extra=("doc_id", "chunk_no"))
+        deduped = retrieval.dedupe_hits(retrieval.attach_passages(found, idx))
+        ctx = retrieval.assemble_context(deduped, q_vecs.select("query_vec_id")) \
+            .select(F.col("query_vec_id").alias("_tk"), "context", "sources")
+        plain = gated.filter(~F.col("needs_retrieval")).select(
+            "*", F.lit("").alias("context"), F.array().cast("array<string>").alias("sources"))
+        prompts = (asked.join(small_side(ctx, 100_000), "_tk").drop("_tk").unionByName(plain)
+                   .withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context"))))
+        answers = inference.batch_generate(
+            prompts, "prompt", generator_factory,
+            keep=("query_id", "query", "needs_retrieval", "context", "sources", "prompt"), **L.REQUEST_SETTINGS)
+        answers.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def answer_queries(spark, questions: DataFrame, index: DataFrame, encoder_factory, generator_factory,
-                   out: str) -> DataFrame:
-    """Questions (query_id, query) to context, prompt and answer against a built index."""
-    return batch_answer_job(spark, questions, index, encoder_factory, generator_factory, out)
+def files_to_answers_job(spark, paths: Sequence[str], questions: DataFrame, encoder_factory, generator_factory,
+                         out: str) -> DataFrame:
+    """From Markdown files and questions to answers that name the files they could draw on.
+
+    Missing files are reported and skipped. Writes the index to ``<out>/index`` and the answers
+    to ``<out>/answers``.
+    """
+    index_path = os.path.join(out, "index")
+    with released():
+        knowledge_index(read_knowledge_files(spark, paths), encoder_factory).write.mode("overwrite").parquet(index_path)
+    return batch_answer_job(spark, questions, spark.read.parquet(index_path), encoder_factory, generator_factory,
+                            os.path.join(out, "answers"))
 
 
 def run_batch_answer_job(spark, root, encoder_factory=None, generator_factory=None):
     """Answer every question end to end: clean, gate, retrieve, prompt, generate."""
     enc = encoder_factory or hashing_encoder()
     index, _ = knowledge_index_job(spark, docs(spark, root), work_folder(spark, "knowledge-index"), enc)
-    questions = read_table(spark, root, "questions", balanced=True).select("query_id", "query")
+    questions = read_table(spark, root, "questions").select("query_id", "query")
     return batch_answer_job(spark, questions, index, enc, generator_factory or echo_generator(),
-                            work_folder(spark, "answers"))
+                            work_folder(spark, "answers")).drop("sources")

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import layouts as L
 from ..functions import text as T
-from ..operators.joins import cache_mark, release_since
+from ..operators.joins import released
+from ..operators.retrieval import prepare_corpus
 from ..plans.retrieval import gated_retrieval
 
 PROMPT_COLUMNS = ("query_id", "query", "needs_retrieval", "context", "prompt")
@@ -23,8 +24,10 @@ def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_ve
 
     Questions are deduplicated by query_id in checkpointed state; each micro-batch is cleaned,
     gated and retrieved against the static index and written to its own folder, so a replayed
-    batch overwrites its own output instead of adding rows.
+    batch overwrites its own output instead of adding rows. The index is prepared once for the
+    whole stream; what a batch caches is released when it ends.
     """
+    index = prepare_corpus(index_vectors, c_extra=("doc_id", "chunk_no"))
     cleaned = (stream.withColumn("query", T.strip_whitespace("query"))
                .filter(F.col("query").isNotNull() & (F.length("query") > 0))
                .dropDuplicates(["query_id"]).select("query_id", "query"))
@@ -35,9 +38,10 @@ def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_ve
         staged = os.path.join(os.path.dirname(out.rstrip("/")), "_arrived", f"batch={batch_id}")
         batch.write.mode("overwrite").parquet(staged)
         rows = batch.sparkSession.read.parquet(staged)
-        ctx = gated_retrieval(rows, query_vectors, index_vectors, documents)
-        prompts = ctx.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
-        prompts.select(*PROMPT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+        with released():
+            ctx = gated_retrieval(rows, query_vectors, index, documents)
+            prompts = ctx.withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context")))
+            prompts.select(*PROMPT_COLUMNS).write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     writer = cleaned.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import duckdb
 
 TABLES = ("reviews", "review_lines", "prompt_templates", "knowledge_docs", "text_vectors", "questions",
-          "generations", "train_log", "example_lines")
+          "generations", "train_log", "example_lines", "corpus_splits", "question_vectors")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +28,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.9g}")
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return v.isoformat()
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)

@@ -15,7 +15,7 @@ from shopgrain.plans import reviews as PV
 # Plans that write or run model stand-ins are left out (they are checked by their results).
 SKIP = {"run_review_corpus_job", "run_corpus_profile_job", "run_write_corpus_splits", "run_finetune_dataset_job",
         "run_take_subset", "run_knowledge_index_job", "run_batch_answer_job", "run_training_report_job",
-        "run_model_comparison_job", "run_batch_generate"}
+        "run_model_comparison_job", "run_batch_generate", "run_training_set_job"}
 RUNS = [getattr(m, n) for m in (PV, PC, PJ, PR, PE, PQ) for n in dir(m)
         if n.startswith("run_") and n not in SKIP and callable(getattr(m, n)) and getattr(m, n).__module__ == m.__name__]
 
@@ -46,6 +46,7 @@ def test_plan_shape(spark, sf01, run):
     classes = node_classes(df)
     assert not classes & {"CartesianProductExec", "BroadcastNestedLoopJoinExec", "BatchEvalPythonExec"}
     assert not global_windows(df)
+    assert "RoundRobinPartitioning" not in plan_text(df)
 
 
 @pytest.mark.parametrize("run", [PJ.run_build_corpus, PV.run_generate_examples, PV.run_eda_report,

@@ -2,6 +2,10 @@ import os
 
 import pytest
 
+from shopgrain.plans import corpus as PC
+from shopgrain.plans import corpus_sql as CS
+from shopgrain.plans import evaluation as PE
+from shopgrain.plans import evaluation_sql as ES
 from shopgrain.plans import quality as PQ
 from shopgrain.plans import quality_sql as S
 
@@ -12,6 +16,10 @@ CASES = [
     (PQ.run_review_resubmissions, S.REVIEW_RESUBMISSIONS_SQL),
     (PQ.run_late_arrivals, S.LATE_ARRIVALS_SQL),
     (PQ.run_rating_field_report, S.RATING_FIELD_REPORT_SQL),
+    (PQ.run_complaint_trends, S.COMPLAINT_TRENDS_SQL),
+    (PQ.run_split_stability, S.SPLIT_STABILITY_SQL),
+    (PC.run_tokenized_length_profile, CS.TOKENIZED_LENGTH_PROFILE_SQL),
+    (PE.run_tuning_effect_report, ES.TUNING_EFFECT_SQL),
     (PQ.run_retrieval_coverage, S.RETRIEVAL_COVERAGE_SQL),
 ]
 
