@@ -183,7 +183,11 @@ def published_keys(docs: DataFrame, id_col: str, text_col: str, words: int, thre
 
 
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """Keep the pairs (``a``, ``b``) whose shingle sets reach the threshold, by exact count."""
+    """Keep the pairs (``a``, ``b``) whose shingle sets reach the threshold, by exact count.
+
+    ``pairs`` is a written table: it is read once more to leave all other sets out of the shuffle.
+    """
+    sets = sets.join(small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("t"))
     shared = F.size(F.array_intersect("s", "t"))
@@ -207,11 +211,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = stored(keys.withColumn("hub", F.min("id").over(so_far)).where("hub != id"), "shared-keys")
     pairs = stored(shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, id_col), id_col, text_col, words).dropDuplicates(["id"]),
-                  "shingle-sets")
+    sets = stored(shingle_sets(docs.join(wanted, id_col), id_col, text_col, words), "shingle-sets")
+    if not sets.groupBy("id").count().where("count > 1").isEmpty():
+        sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
     sizes = small_side(sets.drop("shingles"), 200_000)
     near = pairs.join(_named(sizes, "x"), F.col("x.id") == F.col("a")).join(_named(sizes, "y"), F.col("y.id") == F.col("b"))
-    links = stored(similar(near.where(may_reach(threshold)).select("a", "b"), sets, threshold), "links")
+    near = stored(near.where(may_reach(threshold)).select("a", "b"), "near-pairs")
+    links = stored(similar(near, sets, threshold), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
     rest = stored(_plausible_pairs(shared, sizes, groups, threshold)
                   .join(pairs, ["a", "b"], "left_anti"), "pairs")
