@@ -1,9 +1,13 @@
 """Remove passages that repeat across a corpus, by hashing runs of consecutive sentences.
 
-Texts are cut into sentences (at punctuation and line ends; a long stretch without either is also
-cut after words chosen by their hash, so that copies are cut alike). From every sentence, the
-shortest run with enough sentences and words is hashed. Of all equal runs in the corpus, the one
-with the smallest document id and place is the first; sentences covered by any other are removed.
+Texts are cut into sentences (at punctuation and line ends; a stretch of ``CUT_WITHIN`` words without
+either is also cut after its word with the smallest hash, so that copies are cut alike). From every
+sentence, the shortest run with enough sentences and words is hashed. Of all equal runs in the corpus,
+the one with the smallest document id and place is the first; sentences covered by any other are removed.
+
+With the default sizes, every passage of 46 words or more that occurs twice holds an equal run, wherever
+it begins and ends: a sentence starts within its first 10 words, the run from there ends within 28 more,
+and text around the passage only moves cuts in its first 8 and last 9 words.
 """
 
 from __future__ import annotations
@@ -19,11 +23,27 @@ from .words import BASE, Words, find_words, mix, over_texts, text_bytes
 
 MIN_SENTENCES = 3
 MIN_WORDS = 20
-#: One word in so many ends a sentence by its hash alone.
-CUT_ONE_IN = 16
+#: Of so many words in a row, at least one ends a sentence. Twice as many are fewer than ``MIN_WORDS``,
+#: so any run with enough words has enough sentences, and its end depends on nothing before it.
+CUT_WITHIN = 9
 ENDS = np.isin(np.arange(256), np.frombuffer(b".!?;:,", np.uint8))
 
 
+def smallest_of_stretches(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the smallest hash of every ``CUT_WITHIN`` words in a row that hold no sentence end."""
+    marked = np.zeros(len(hashes), bool)
+    n = len(hashes) - CUT_WITHIN + 1
+    if n > 0:
+        before = np.concatenate([[0], np.cumsum(ends)])
+        begin = np.flatnonzero(before[CUT_WITHIN:] == before[:n])
+        least = hashes[begin]
+        for j in range(1, CUT_WITHIN):
+            least = np.minimum(least, hashes[begin + j])
+        for j in range(CUT_WITHIN):
+            marked[begin[hashes[begin + j] == least] + j] = True
+    return marked
+
+
 def sentence_starts(data: np.ndarray, words: Words) -> np.ndarray:
     """Index of the first word of every sentence."""
     if not len(words.start):
@@ -34,7 +54,9 @@ def sentence_starts(data: np.ndarray, words: Words) -> np.ndarray:
     spaces = np.concatenate([[0], np.cumsum(data <= 32)])
     last = follow - 1 - (spaces[follow] - spaces[words.start])  # separators follow the word, none is inside
     last = np.clip(last, words.start, None)
-    ends = line_end | ENDS[data[last]] | (words.hash % np.uint64(CUT_ONE_IN) == 0)
+    ends = line_end | ENDS[data[last]]
+    ends[words.first[1:][words.counts > 0] - 1] = True  # so no stretch reaches into the next text
+    ends |= smallest_of_stretches(words.hash, ends)
     starts = np.zeros(len(words.start), bool)
     starts[1:] = ends[:-1]
     starts[words.first[:-1][words.counts > 0]] = True

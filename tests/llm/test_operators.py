@@ -153,6 +153,16 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert made_up(("p", 3), 9)[4] not in got[2].kept_text and made_up(2, 12)[0] in got[2].kept_text
 
 
+def test_every_long_passage_is_found_wherever_it_begins_and_ends(spark):
+    # Made-up texts: two documents share each passage, in the middle of other words and with few marks or none.
+    docs = []
+    for k in range(120):
+        passage = [w + "," * (k % 3 == 0 and i % 17 == k % 17) for i, w in enumerate(made_up(("shared", k), 46 + k % 6))]
+        docs += [(2 * k + j, " ".join(made_up((k, j), 15 + k % 7 + j) + passage + made_up((k, j, "end"), 20))) for j in (0, 1)]
+    got = {r.doc_id: r.first_ids for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {2 * k + 1: [2 * k] for k in range(120)}
+
+
 def test_odd_rows_and_empty_tables(spark, odd):
     benchmark = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     labels = spark.createDataFrame([(1, 1), (None, 0), (4, 0)], "doc_id long, quality int")
