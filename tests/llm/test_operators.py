@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shopgrain.llm import fingerprints, personal_data, sharding, template_compiler
+from shopgrain.llm import context_tree, fingerprints, personal_data, sharding, template_compiler
 from shopgrain.llm.chat_format import conversation_digests, format_conversations
 from shopgrain.llm.context_tree import score_texts
 from shopgrain.llm.decontaminate import find_benchmark_passages
@@ -99,6 +99,47 @@ def test_word_baseline_and_known_text_scores_higher(spark):
     assert got[21].score / 12 > got[20].score / 61
 
 
+def test_byte_scores_weigh_every_context(spark, monkeypatch):
+    texts = [" ".join(made_up("tree", 6000)), " ".join(made_up("tree", 40)[20:]) + " new"]
+    seen = [Counter(), Counter()]
+
+    def steps(text):
+        text = bytes(5) + text.encode() + bytes(1)
+        for i in range(5, len(text)):
+            bits = f"{text[i]:08b}"
+            yield from ((text[i - 5:i], bits[:k], int(bits[k])) for k in range(8))
+    for context, path, bit in steps(texts[0]):
+        for d in range(6):
+            seen[bit][context[5 - d:], path] += 1
+
+    def kt(node):
+        a, b = seen[0][node], seen[1][node]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+    coded, share = Counter(), {}
+    for node in sorted({*seen[0], *seen[1]}, key=lambda node: -len(node[0])):
+        own, deeper = math.exp(min(kt(node) - coded[node], 700)), len(node[0]) < 5
+        share[node] = own / (own + 1) if deeper else 1
+        weighted = (max(kt(node), coded[node]) + math.log1p(math.exp(-abs(kt(node) - coded[node]))) - math.log(2)) if deeper else kt(node)
+        if node[0]:
+            coded[node[0][1:], node[1]] += weighted
+
+    def log10(text):
+        total = 0
+        for context, path, bit in steps(text):
+            one, mixed, left = 0.5, 0, 1
+            for node in ((context[5 - d:], path) for d in range(6)):
+                if node in share:
+                    p = (seen[bit][node] + 0.5) / (seen[0][node] + seen[1][node] + 1)
+                    one, mixed, left = mixed + left * p, mixed + left * share[node] * p, left * (1 - share[node])
+            total += math.log10(one)
+        return total
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for head in (1 << 21, 500):  # with few grams sent to the tasks, the others are joined
+        monkeypatch.setattr(context_tree, "HEAD_GRAMS", head)
+        got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") == 1).collect()}
+        assert got == pytest.approx({i: log10(t) for i, t in enumerate(texts)}, rel=1e-6)
+
+
 def test_quality_learns_junk_lines(spark):
     rows = [(i, "\n".join(" ".join(made_up((i, k), 8)) + "." for k in range(4)), 1) for i in range(60)]
     rows += [(100 + i, "\n".join("| | buy buy buy buy | |" for _ in range(4)), 0) for i in range(40)]
