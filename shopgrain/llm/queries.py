@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_folder
 from ..sources.tables import read_table
 from .context_tree import score_texts
 from .decontaminate import find_benchmark_passages
@@ -14,6 +17,8 @@ from .quality_crf import score_quality, train_quality
 from .repeated_spans import remove_repeats
 from .sharding import shard_documents
 from .similarity_join import near_duplicates
+from .source_divergence import source_divergence
+from .token_files import read_token_files, write_token_files
 
 
 def id_fold(folds: int, id_col: str = "doc_id") -> Column:
@@ -63,3 +68,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Documents that repeat passages of others, without those passages."""
     return remove_repeats(read_table(spark, root, "documents"))
+
+
+def divergence_of_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(read_table(spark, root, "documents"))
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to files and read them back: place, length and checksum of each.
+
+    The tokenizer is the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = work_folder(spark, "token-files")
+    write_token_files(read_table(spark, root, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
