@@ -34,6 +34,10 @@ from .words import as_lists, distinct, find_words, mix, over_texts, shingles, te
 BAND_GROWTH = 1.5
 #: Assumed chance that an unrelated text also holds a given shingle (licence lines, boilerplate).
 COMMON = 0.02
+#: Rounds go on while they link one in this many of the pairs they compare.
+FRUITFUL = 20
+#: Pairs are not formed anew under a key if both texts have one of so many keys just before it.
+EARLIER_KEYS = 8
 PARITY_BITS = 512
 PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 
@@ -200,15 +204,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           words: int = 5, threshold: int = 80) -> DataFrame:
     """Groups of texts linked by a similarity of ``threshold`` per cent or more: ``node``, ``component``.
 
-    No group's pairs are listed: sets that share a key are first compared with the smallest id
-    under that key, and only members that are then still in different groups with one another.
+    No group's pairs are listed. Each round compares the texts under a key with one of them only, at
+    first that of the smallest id and then another one by chance; as a text has many keys, it soon
+    meets most of its group. When rounds link few texts more, those that still share a key with
+    another group are compared with its members under that key.
     """
     ship_package(docs.sparkSession)
-    keys = published_keys(docs, id_col, text_col, words, threshold)
-    # A running minimum needs no buffer: rows of a key stream past in the order of their ids.
-    so_far = (Window.partitionBy("key").orderBy("id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    shared = stored(keys.withColumn("hub", F.min("id").over(so_far)).where("hub != id"), "shared-keys")
+    shared = _shared_keys(published_keys(docs, id_col, text_col, words, threshold))
     pairs = stored(shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
     sets = stored(shingle_sets(docs.join(wanted, id_col), id_col, text_col, words), "shingle-sets")
@@ -219,21 +221,64 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     near = stored(near.where(may_reach(threshold)).select("a", "b"), "near-pairs")
     links = stored(similar(near, sets, threshold), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
-    rest = stored(_plausible_pairs(shared, sizes, groups, threshold)
-                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
+    members = shared.select("key", "id").unionByName(shared.select("key", F.col("hub").alias("id")).distinct())
+    turn, found = 0, True
+    while found:
+        turn += 1
+        members = _mixed(members.select("key", "id"), groups, sizes)
+        near = stored(_with_one(members, turn, threshold), "near-pairs")
+        links = stored(similar(near, sets, threshold), "links")
+        found = links.count() * FRUITFUL > near.count()
+        groups = _joined(groups, links)
+    members = _mixed(members.select("key", "id"), groups, sizes)
+    rest = stored(_plausible_pairs(members, threshold), "pairs")
     tries = 1
     while not rest.isEmpty():
         # A text is first compared with few members of another group: one link makes the rest needless.
         rest = rest.withColumn("turn", F.row_number().over(Window.partitionBy("a", "other").orderBy("b")))
         rest = stored(rest, "pairs")
-        links = similar(rest.where(F.col("turn") <= tries), sets, threshold)
-        links = links.unionByName(groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = stored(connected_components(links, "a", "b"), "groups")
+        groups = _joined(groups, similar(rest.where(F.col("turn") <= tries), sets, threshold))
         rest = stored(_apart(rest.where(F.col("turn") > tries).select("a", "b"), groups), "pairs")
         tries *= 16
     return groups
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Keys that several texts publish: ``key``, the smallest id under it as ``hub``, each other ``id``.
+
+    Of all keys with the same texts one is kept, as the others lead to no other pairs.
+    """
+    # A running minimum needs no buffer: rows of a key stream past in the order of their ids.
+    so_far = (Window.partitionBy("key").orderBy("id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    shared = stored(keys.withColumn("hub", F.min("id").over(so_far)).where("hub != id"), "shared-keys")
+    texts = shared.groupBy("key", "hub").agg(F.bit_xor(F.xxhash64("id")).alias("ids"), F.count("*").alias("n"))
+    first = texts.groupBy("hub", "ids", "n").agg(F.min("key").alias("key")).select("key")
+    return stored(shared.join(first, "key", "left_semi"), "shared-keys")
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links."""
+    known = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return stored(connected_components(links.unionByName(known), "a", "b"), "groups")
+
+
+def _mixed(members: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Texts under keys that still hold several groups, with their group as ``part`` and their sizes."""
+    part = small_side(groups.select(F.col("node").alias("id"), F.col("component").alias("part")))
+    rows = members.join(part, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    mixed = rows.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return stored(rows.join(mixed.select("key"), "key", "left_semi").join(sizes, "id"), "members")
+
+
+def _with_one(members: DataFrame, turn: int, threshold: int) -> DataFrame:
+    """Pair one text under each key, another one each turn, with those of other groups: ``a``, ``b``."""
+    chosen = members.groupBy("key").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn), "key"), "id", "part", "size", *PARITY)).alias("y"))
+    return (members.alias("x").join(chosen.select("key", "y.*").alias("y"), "key")
+            .where((F.col("x.part") != F.col("y.part")) & may_reach(threshold))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def _named(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("*").alias(name)
 
@@ -252,20 +297,19 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("mine != other").select("a", "b", "other")
 
 
-def _plausible_pairs(shared: DataFrame, sizes: DataFrame, groups: DataFrame, threshold: int) -> DataFrame:
+def _plausible_pairs(members: DataFrame, threshold: int) -> DataFrame:
     """Pairs under a common key that are in different groups and may reach the threshold by their
-    sizes and parity words: ``a``, ``b`` and the group of ``b``, ``other``."""
-    part = small_side(groups)
-    rows = (shared.join(part.select(F.col("node").alias("id"), F.col("component").alias("part")), "id", "left")
-            .join(part.select(F.col("node").alias("hub"), F.col("component").alias("hub_part")), "hub", "left")
-            .select("key", "id", "hub", F.coalesce("part", "id").alias("part"), F.coalesce("hub_part", "hub").alias("hub_part")))
-    mixed = rows.where("part != hub_part").groupBy("key").agg(F.min("hub").alias("hub"), F.min("hub_part").alias("part"))
-    members = (rows.select("key", "id", "part").join(mixed.select("key"), "key", "left_semi")
-               .unionByName(mixed.select("key", F.col("hub").alias("id"), "part")))
-    members = stored(members.join(sizes, "id"), "members")
+    sizes and parity words: ``a``, ``b`` and the group of ``b``, ``other``.
+
+    Texts that share many keys are paired under few of them: a key is passed over if both texts have
+    another one shortly before it. The first key they share is never passed over.
+    """
+    before = Window.partitionBy("id").orderBy("key").rowsBetween(-EARLIER_KEYS, -1)
+    members = stored(members.withColumn("earlier", F.collect_list("key").over(before)), "members")
     a, b = members.alias("x"), members.alias("y")
     return (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id"))
-                   & (F.col("x.part") != F.col("y.part")) & may_reach(threshold))
+                   & (F.col("x.part") != F.col("y.part")) & may_reach(threshold)
+                   & ~F.arrays_overlap("x.earlier", "y.earlier"))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.part").alias("other")).distinct())
 
 

@@ -60,6 +60,31 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_of_near_copies_equal_brute_force(spark):
+    # 2,000 made-up copies of one text with changed words: many are too far from most others to be linked with them.
+    words = made_up("hub", 120)
+    texts = [[("new%d" % (i * k % 97) if (i * 31 + k * k) % 120 < i % 9 else w) for k, w in enumerate(words)] for i in range(2000)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(texts)}
+    alike, group = {}, {}
+    for i, s in sets.items():
+        alike.setdefault(frozenset(s), i)
+    firsts = list(alike.items())
+    for s, i in firsts:
+        group[i] = i
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+    for (s, i), (t, j) in combinations(firsts, 2):
+        if top(i) != top(j) and 100 * len(s & t) >= 80 * len(s | t):
+            a, b = sorted((top(i), top(j)))
+            group[b] = a
+    got = near_duplicates(spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: top(alike[frozenset(s)]) for i, s in sets.items()}
+    assert 1 < len({r.component_id for r in got}) < 2000
+
+
 def test_personal_data_in_strict_forms(spark):
     # Made-up addresses and numbers; the card number is a well-known test number.
     text = "ü a.b@x.example.com, 10.0.0.256 10.0.0.1, 4111 1111 1111 1111 and +1 (555) 555-0100 x@y"
