@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -159,16 +160,18 @@ def parity_words(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``id``, ``size``, parity words ``p0`` to ``p7`` and ``shingles`` (distinct hashes) of every text."""
-    names = ["id", "size", *PARITY, "shingles"]
+    """``id``, ``size``, ``total`` (equal for equal sets), parity words ``p0`` to ``p7`` and ``shingles``
+    (distinct hashes) of every text."""
+    names = ["id", "size", "total", *PARITY, "shingles"]
 
     def work(batch):
         hashes, first = distinct(*shingles(find_words(*text_bytes(batch.column("text"))), words))
         parity = parity_words(hashes, first)
-        return pa.record_batch([batch.column("id"), pa.array(np.diff(first)), *(pa.array(c) for c in parity.T.copy()),
+        total = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes))])[first]).view(np.int64)
+        return pa.record_batch([batch.column("id"), pa.array(np.diff(first)), pa.array(total), *(pa.array(c) for c in parity.T.copy()),
                                 as_lists(hashes, first)], names=names)
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(over_texts(work), f"id long, size long, {' long, '.join(PARITY)} long, shingles array<long>"))
+            .mapInArrow(over_texts(work), f"id long, size long, total long, {' long, '.join(PARITY)} long, shingles array<long>"))
 
 
 def published_keys(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: int) -> DataFrame:
@@ -189,13 +192,15 @@ def published_keys(docs: DataFrame, id_col: str, text_col: str, words: int, thre
 def similar(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Keep the pairs (``a``, ``b``) whose shingle sets reach the threshold, by exact count.
 
-    ``pairs`` is a written table: it is read once more to leave all other sets out of the shuffle.
+    ``a`` is the smaller id. Sets that are in no pair stay out of the shuffle.
     """
-    sets = sets.join(small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()), "id", "left_semi")
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("s"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("t"))
+    pairs = small_side(pairs.select("a", "b"))
+    # Few texts are an ``a`` of many pairs: the sets of all ``b`` are sent to them.
+    left = (sets.join(small_side(pairs.select(F.col("a").alias("id")).distinct()), "id", "left_semi")
+            .select(F.col("id").alias("a"), F.col("shingles").alias("s")))
+    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("t")).join(pairs, "b")
     shared = F.size(F.array_intersect("s", "t"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (right.join(left, "a")
             .where(shared * (100 + threshold) >= (F.size("s") + F.size("t")) * threshold)
             .select("a", "b"))
 
@@ -213,13 +218,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = _shared_keys(published_keys(docs, id_col, text_col, words, threshold))
     pairs = stored(shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias(id_col)).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, id_col), id_col, text_col, words), "shingle-sets")
+    sets = stored(shingle_sets(docs.join(small_side(wanted), id_col), id_col, text_col, words), "shingle-sets")
     if not sets.groupBy("id").count().where("count > 1").isEmpty():
         sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
     sizes = small_side(sets.drop("shingles"), 200_000)
     near = pairs.join(_named(sizes, "x"), F.col("x.id") == F.col("a")).join(_named(sizes, "y"), F.col("y.id") == F.col("b"))
-    near = stored(near.where(may_reach(threshold)).select("a", "b"), "near-pairs")
-    links = stored(similar(near, sets, threshold), "links")
+    equal = reduce(and_, (F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("size", "total", *PARITY)))
+    near = stored(near.where(may_reach(threshold)).select("a", "b", equal.alias("equal")), "near-pairs")
+    links = stored(similar(near.where("NOT equal"), sets, threshold).unionByName(near.where("equal").select("a", "b")), "links")
     groups = stored(connected_components(links, "a", "b"), "groups")
     members = shared.select("key", "id").unionByName(shared.select("key", F.col("hub").alias("id")).distinct())
     turn, found = 0, True

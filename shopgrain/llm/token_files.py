@@ -41,7 +41,7 @@ DICTIONARY_BYTES = 112_640
 DICTIONARY_TEXTS = 3_000
 DICTIONARY_TEXT = 20_000
 NO_ID = -(1 << 63)
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 900_000
 READ_BYTES = 8 << 20
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces that byte-level tokenizers encode alone: words, with the space before them, and white space.
