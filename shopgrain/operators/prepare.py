@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +35,6 @@ def label_reviews(df: DataFrame, text: str = "text", rating: str = "rating",
     return df.withColumn("topic", T.detect_topic(text)).withColumn("sentiment", T.rating_sentiment(r))
 
 
-def tag_category(df: DataFrame, category: str) -> DataFrame:
-    """Set ``category`` to a literal, replacing any column of that name."""
-    return df.withColumn("category", F.lit(category))
-
-
 def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
                      group: str = "category", salt_buckets: int = 64) -> DataFrame:
     """Keep the first ``n`` rows per group in ``order_by`` order; every other column is kept.
@@ -81,19 +74,6 @@ def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
     return below.unionByName(at_cut).drop("_g", "_cut", "_ties")
 
 
-def union_categories(frames: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name; a column missing from a frame becomes null."""
-    if not frames:
-        raise ValueError("no frames to union")
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rebalance and keep a frame for reuse by several actions (rows unchanged)."""
-    out = df.repartition(partitions) if partitions else df
-    return out.persist(StorageLevel.DISK_ONLY)
-
-
 def generation_inputs(df: DataFrame, key: str = "review_id", keep: Sequence[str] = ()) -> DataFrame:
     """Per-review rendering inputs from cleaned, topic-labelled reviews.
 

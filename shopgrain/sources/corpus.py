@@ -13,6 +13,7 @@ from ..functions.layouts import to_jsonl
 from ..functions.text import strip_whitespace
 from ..operators.sampling import SPLIT_NAMES
 from .json_fields import is_object, member_type, parse_line
+from .run_log import of_finished_runs
 
 _TEXT = "$.text"
 
@@ -52,11 +53,6 @@ def read_example_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame,
     return valid, quarantine
 
 
-def line_status_counts(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Counts of valid, blank and each kind of invalid line."""
-    return classify_lines(lines, line).groupBy(F.col("_status").alias("status")).count()
-
-
 def write_corpus(df: DataFrame, out: str, splits: Sequence[str] = SPLIT_NAMES, text: str = "text") -> list[str]:
     """Write ``<out>/<split>.jsonl/`` folders of part files, one ``{"text": ...}`` per line.
 
@@ -76,8 +72,15 @@ def write_corpus(df: DataFrame, out: str, splits: Sequence[str] = SPLIT_NAMES, t
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Read one written split folder back; ``_SUCCESS`` and blank lines are skipped."""
-    raw = spark.read.text(path).select(F.col("_metadata.file_name").alias("part_file"), F.col("value").alias("line"))
+    """Read one written split folder back; ``_SUCCESS`` and blank lines are skipped.
+
+    Of a corpus that grows by runs, lines of runs that did not end are left out.
+    """
+    lines = spark.read.text(path)
+    lines = lines.select("*", F.col("_metadata.file_name").alias("part_file"))
+    if "run" in lines.columns:
+        lines = of_finished_runs(lines, os.path.dirname(path.rstrip("/")))
+    raw = lines.select("part_file", F.col("value").alias("line"))
     valid, _ = read_example_lines(raw)
     return valid
 

@@ -52,8 +52,3 @@ def read_knowledge_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame
         return spark.createDataFrame([], "source string, text string")
     df = spark.read.text(found, wholetext=True)
     return df.select(F.col("_metadata.file_name").alias("source"), normalize_newlines(F.col("value")).alias("text"))
-
-
-def read_knowledge(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Whole knowledge files as (source, text); missing files are skipped with a warning."""
-    return read_knowledge_files(spark, paths)

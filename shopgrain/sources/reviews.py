@@ -11,7 +11,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -118,31 +118,49 @@ def require_loaded(report: DataFrame) -> list[str]:
     return loaded
 
 
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add ``file_path``, ``file_name`` and the 1-based ``line_no`` to lines as read by ``spark.read.text``.
+
+    Large files are read in pieces by several tasks. Each piece counts its lines first; the lines before
+    a piece then shift the numbers inside it. The broadcast counts are one row per piece, a few hundred
+    thousand for 100 TB. They aren't cached, as another setting cuts files into other pieces.
+    """
+    placed = text.select("value", "_metadata.file_path", "_metadata.file_name", F.col("_metadata.file_block_start").alias("piece"),
+                         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("at"))  # row in its task
+    pieces = placed.groupBy("file_path", "piece").agg(F.min("at").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    shift = (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")
+    return (placed.join(F.broadcast(pieces.select("file_path", "piece", shift)), ["file_path", "piece"])
+            .select("value", "file_path", "file_name", (F.col("at") + F.col("shift")).alias("line_no")))
+
+
 def read_review_lines(spark: SparkSession, root: str, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Read ``<root>/raw_input/<category>/`` JSONL directories as raw lines.
 
-    Returns the lines (category, file_name, line, line_id) and the categories whose
-    directory is missing. ``line_id`` is a hash of the file and the line, so identical
-    lines of one file share an id. Raises when no directory exists.
+    Returns the lines (category, file_name, line_no, line, line_id) and the categories whose
+    directory is missing. ``line_id`` depends on the file's place below ``raw_input`` and on the
+    line's number in it, so equal lines differ and every run gives the same ids. Raises when no
+    directory exists.
     """
     frames, missing = [], []
     for c in categories:
         path = os.path.join(root, "raw_input", c)
         try:
-            df = spark.read.text(path)
+            df = number_lines(spark.read.text(path))
         except AnalysisException:
             log.warning("skipping category %s: no files at %s", c, path)
             missing.append(c)
             continue
-        frames.append(df.select(F.lit(c).alias("category"),
-                                F.col("_metadata.file_name").alias("file_name"),
-                                F.col("value").alias("line")))
+        # Ids of a file's lines follow each other, from a start that its path gives.
+        place = F.concat(F.lit(f"{c}/"), F.substring_index("file_path", f"/raw_input/{c}/", -1))
+        frames.append(df.select(F.lit(c).alias("category"), "file_name", "line_no", F.col("value").alias("line"),
+                                (F.shiftright(F.xxhash64(place), 1) + F.col("line_no")).alias("line_id")))
     if not frames:
         raise RuntimeError("no review category could be loaded")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.withColumn("line_id", F.xxhash64("file_name", "line")), missing
+    return out, missing
 
 
 def load_categories(spark: SparkSession, root: str, categories: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -158,16 +176,3 @@ def load_categories(spark: SparkSession, root: str, categories: Sequence[str]) -
     skipped = [*missing, *[c for c in categories if c not in missing and c not in usable]]
     reviews = union_review_sources(lines.filter(F.col("category").isin(usable)))
     return reviews, skipped
-
-
-def read_reviews(spark: SparkSession, root: str, category: str) -> DataFrame:
-    """One category's reviews (text, rating, overall) from ``<root>/raw_input/<category>/``."""
-    reviews, _ = load_categories(spark, root, [category])
-    return reviews
-
-
-def resolve_rating(df: DataFrame) -> DataFrame:
-    """Add ``stars``: ``rating`` when present, else ``overall``."""
-    overall = F.col("overall") if "overall" in df.columns else F.lit(None).cast("double")
-    rating = F.col("rating") if "rating" in df.columns else F.lit(None).cast("double")
-    return df.withColumn("stars", F.coalesce(rating, overall))
