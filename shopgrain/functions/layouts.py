@@ -63,15 +63,20 @@ def to_jsonl(text) -> Column:
     return F.to_json(F.struct(F.coalesce(_c(text), F.lit("")).alias("text")))
 
 
+def template_pieces(template: str) -> list[str]:
+    """A template cut into placeholders and the texts between them."""
+    return [piece for piece in _PLACEHOLDER_RE.split(template) if piece]
+
+
 def compile_template(template: str, context, category) -> Column:
     """A literal template as one ``concat``: placeholders are replaced in a single pass."""
     parts = []
-    for piece in _PLACEHOLDER_RE.split(template):
+    for piece in template_pieces(template):
         if piece == "[Context]":
             parts.append(_c(context))
         elif piece == "[Category]":
             parts.append(_c(category))
-        elif piece:
+        else:
             parts.append(F.lit(piece))
     return F.concat(*parts) if parts else F.lit("")
 
@@ -82,8 +87,12 @@ def fill_instruction(template, context, category) -> Column:
     The template is cut into placeholder and literal tokens; only placeholder tokens are
     replaced, so placeholders inside the review or the category stay literal.
     """
-    tokens = F.regexp_extract_all(_c(template), F.lit(_TOKEN_PATTERN), 0)
+    return fill_pieces(F.regexp_extract_all(_c(template), F.lit(_TOKEN_PATTERN), 0), context, category)
+
+
+def fill_pieces(pieces, context, category) -> Column:
+    """The text of an array of template pieces (see :func:`template_pieces`) with its placeholders replaced."""
     ctx, cat = _c(context), _c(category)
-    replaced = F.transform(tokens, lambda t: F.when(t == F.lit("[Context]"), ctx)
+    replaced = F.transform(_c(pieces), lambda t: F.when(t == F.lit("[Context]"), ctx)
                            .when(t == F.lit("[Category]"), cat).otherwise(t))
     return F.array_join(replaced, "")

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 import concurrent.futures as cf
 import hashlib
+import json
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..session import ship_package
-from .joins import small_side
+from ..sources.run_log import new_run, read_or_none
+from .joins import keep as persisted, small_side
 
 _CACHE: dict[str, object] = {}
 MAX_BROADCAST_VECTORS = 50_000
+#: Prompts whose answers are written together.
+ROUND_PROMPTS = 50_000
 
 
 def _cached(factory: Callable[[], object]):
@@ -119,6 +123,39 @@ def batch_generate(df: DataFrame, prompt: str, generator_factory: Callable[[], C
     return df.select(*dict.fromkeys([*out_cols, prompt])).mapInPandas(_generate, schema)
 
 
+def generate_stored(df: DataFrame, prompt: str, generator_factory: Callable[[], Callable[..., str]], store: str,
+                    round_prompts: int = ROUND_PROMPTS, timeout_s: float = 120.0, concurrency: int = 1,
+                    **params) -> DataFrame:
+    """Like :func:`batch_generate`, but answers are kept under ``store`` and never asked for again.
+
+    Each distinct prompt is asked once, in rounds of about ``round_prompts`` prompts whose answers are
+    written before the next round begins. A job that was stopped thus goes on with the prompts that
+    are still open, and later jobs reuse all answers to the same prompt and ``params``. Failed calls are kept out of the answers: the next job tries them again.
+    Returns the columns of ``df`` with ``response`` and ``error``; a null prompt counts as empty.
+    """
+    spark = df.sparkSession
+    settings = json.dumps(params, sort_keys=True, default=str)
+    text = F.coalesce(F.col(prompt), F.lit(""))
+    key = F.sha2(F.concat(F.lit(settings + "\n"), text), 256).alias("_key")
+
+    columns = "_key string, response string, error string, run string"
+    found = read_or_none(spark, store, columns)
+    prompts = df.select(key, text.alias("_prompt")).dropDuplicates(["_key"])
+    if found is not None:
+        prompts = prompts.join(found.where("error IS NULL").select("_key"), "_key", "left_anti")
+    prompts = persisted(prompts, StorageLevel.DISK_ONLY)
+    rounds, run = -(-prompts.count() // round_prompts), new_run()
+    for i in range(rounds):
+        part = prompts.where(F.pmod(F.xxhash64("_key"), F.lit(rounds)) == i)
+        (batch_generate(part, "_prompt", generator_factory, keep=("_key",), timeout_s=timeout_s, concurrency=concurrency, **params)
+         .withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(store))
+    found = read_or_none(spark, store, columns)
+    if found is None:
+        return df.select("*", F.lit(None).cast("string").alias("response"), F.lit(None).cast("string").alias("error"))
+    usable = found.where(F.col("error").isNull() | (F.col("run") == run)).drop("run").dropDuplicates(["_key"])
+    return df.select("*", key).join(usable, "_key", "left").drop("_key")
+
+
 def tokenize_column(text: Column, tokenizer_factory) -> Column:
     """Full tokenisation of a text column as ``array<int>``."""
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.hashing import seeded_index
-from ..functions.layouts import DEFAULT_SYSTEM, compile_template, format_example
-from ..functions.reports import ReportInputs, render_report_for
+from ..functions.layouts import DEFAULT_SYSTEM, compile_template, fill_pieces, format_example, template_pieces
+from ..functions.reports import REPORTS, ReportInputs, brief_report
 from .joins import small_side
 
-MAX_TEMPLATES = 1000
+#: Up to so many templates are part of the plan itself; more are joined as a table of text pieces.
+PLANNED_TEMPLATES = 100
 MAX_BROADCAST_GROUPS = 1_000_000
 
 
@@ -100,13 +101,10 @@ class Template:
 
 
 def load_templates(templates: DataFrame) -> list[Template]:
-    """Collect the (small) template table, sorted by template_id, with a size guard."""
-    rows = (templates.select("template_id", "task_type", "instruction")
-            .orderBy("template_id").limit(MAX_TEMPLATES + 1).collect())
+    """Collect the template table, sorted by template_id. Templates are written by people: they fit the driver."""
+    rows = templates.select("template_id", "task_type", "instruction").orderBy("template_id").collect()
     if not rows:
         raise ValueError("no instruction templates")
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"more than {MAX_TEMPLATES} instruction templates")
     return [Template(int(r.template_id), r.task_type, r.instruction) for r in rows]
 
 
@@ -118,12 +116,23 @@ def template_index(key, templates: Sequence[Template], seed: int = 42):
 def task_assignment(df: DataFrame, templates: Sequence[Template], key: str = "review_id",
                     seed: int = 42) -> DataFrame:
     """One template per key: ``template_id`` and ``task_type``."""
+    if len(templates) > PLANNED_TEMPLATES:
+        return _with_template(df, templates, key, seed).drop("_pieces")
     idx = template_index(F.col(key), templates, seed)
     tid = _case(idx, [F.lit(t.template_id) for t in templates])
     ttype = _case(idx, [F.lit(t.task_type) for t in templates])
     return df.withColumn("template_id", tid.cast("bigint")).withColumn("task_type", ttype)
 
 
+def _with_template(df: DataFrame, templates: Sequence[Template], key: str, seed: int) -> DataFrame:
+    """Join each row's template by its position: ``template_id``, ``task_type`` and the ``_pieces`` of its text."""
+    table = df.sparkSession.createDataFrame(
+        [(i, t.template_id, t.task_type, template_pieces(t.instruction)) for i, t in enumerate(templates)],
+        "_position int, template_id bigint, task_type string, _pieces array<string>")
+    placed = df.withColumn("_position", template_index(F.col(key), templates, seed).cast("int"))
+    return placed.join(F.broadcast(table), "_position", "left").drop("_position")
+
+
 def _case(idx, values):
     expr = F.when(idx == 0, values[0])
     for i, v in enumerate(values[1:], start=1):
@@ -138,9 +147,17 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
     The template (and so the task) is drawn uniformly per key; its instruction is filled in a
     single pass; the response is the task's report. Everything is a native expression: the
     instruction is a CASE over compiled templates and the report a CASE over task types, each
-    report expression built once however many templates share its task.
+    report expression built once however many templates share its task. Many templates are joined
+    as a table instead, as a plan of thousands of cases can't be compiled.
     """
     spark = inputs.sparkSession
+    if len(templates) > PLANNED_TEMPLATES:
+        carried = list(dict.fromkeys([key, *keep, "category", "topic", "quote", "stars", "context"]))
+        staged = _with_template(inputs.select(*carried), templates, key, seed)
+        used = [t for t in dict.fromkeys(t.task_type for t in templates) if t in REPORTS]
+        instruction = fill_pieces("_pieces", "context", "category")
+        return staged.select(F.col(key), *keep, "template_id", "task_type",
+                             format_example(system, instruction, _report(used, _report_inputs(key, seed))).alias("text"))
     cache_key = (spark.sparkContext.applicationId, tuple(templates), key, seed, system)
     exprs = _RENDER_CACHE.get(cache_key)
     if exprs is None:
@@ -161,16 +178,25 @@ def generate_examples(inputs: DataFrame, templates: Sequence[Template], key: str
 _RENDER_CACHE: dict = {}
 
 
+def _report_inputs(key: str, seed: int) -> ReportInputs:
+    return ReportInputs(key=F.col(key), category=F.col("category"), topic=F.col("topic"),
+                        quote=F.col("quote"), stars=F.col("stars"), seed=seed)
+
+
+def _report(known: Sequence[str], inp: ReportInputs):
+    """The report of each row's ``task_type``; a type without one of its own gets the brief."""
+    report = brief_report(inp)
+    for task_type in known:
+        report = F.when(F.col("task_type") == F.lit(task_type), REPORTS[task_type](inp)).otherwise(report)
+    return report
+
+
 def _render_expressions(templates: Sequence[Template], key: str, seed: int, system: str):
     idx = template_index(F.col(key), templates, seed)
-    inp = ReportInputs(key=F.col(key), category=F.col("category"), topic=F.col("topic"),
-                       quote=F.col("quote"), stars=F.col("stars"), seed=seed)
     task_types = list(dict.fromkeys(t.task_type for t in templates))
     instruction = _case(idx, [compile_template(t.instruction, F.col("context"), F.col("category"))
                               for t in templates])
     task = _case(idx, [F.lit(t.task_type) for t in templates])
-    report = F.when(F.col("task_type") == F.lit(task_types[0]), render_report_for(task_types[0], inp))
-    for tt in task_types[1:]:
-        report = report.when(F.col("task_type") == F.lit(tt), render_report_for(tt, inp))
+    report = _report([t for t in task_types if t in REPORTS], _report_inputs(key, seed))
     template_id = _case(idx, [F.lit(t.template_id) for t in templates]).cast("bigint")
     return template_id, task, instruction, report

@@ -247,13 +247,14 @@ def run_embed_text(spark, root, encoder_factory=None):
 
 
 def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_factory, generator_factory,
-                     out: str, k: int = K) -> DataFrame:
+                     out: str, k: int = K, answer_store: str | None = None) -> DataFrame:
     """Answer questions: clean, gate, embed gated texts, retrieve, prompt, generate once.
 
     ``questions``: query_id, query (raw). ``index``: source, doc_id, chunk_no, chunk, embedding
     (from :func:`knowledge_index_job`). Each answer names the ``sources`` its context was taken
     from. Answers are written under ``out`` before they are read again, so a retried task cannot
-    call the model twice for the same final row.
+    call the model twice for the same final row. With a folder as ``answer_store`` answers are also
+    kept there round by round, and a job that was stopped asks the model only what is still open.
     """
     with released():
         gated = clean_queries(questions).select("query_id", "query", T.needs_retrieval("query").alias("needs_retrieval"))
@@ -270,9 +271,12 @@ def batch_answer_job(spark, questions: DataFrame, index: DataFrame, encoder_fact
             "*", F.lit("").alias("context"), F.array().cast("array<string>").alias("sources"))
         prompts = (asked.join(small_side(ctx, 100_000), "_tk").drop("_tk").unionByName(plain)
                    .withColumn("prompt", L.build_chat_prompt(F.col("query"), F.col("context"))))
-        answers = inference.batch_generate(
-            prompts, "prompt", generator_factory,
-            keep=("query_id", "query", "needs_retrieval", "context", "sources", "prompt"), **L.REQUEST_SETTINGS)
+        columns = ("query_id", "query", "needs_retrieval", "context", "sources", "prompt")
+        if answer_store:
+            answers = inference.generate_stored(prompts.select(*columns), "prompt", generator_factory, answer_store,
+                                                **L.REQUEST_SETTINGS)
+        else:
+            answers = inference.batch_generate(prompts, "prompt", generator_factory, keep=columns, **L.REQUEST_SETTINGS)
         answers.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
