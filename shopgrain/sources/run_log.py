@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import small_side
 
-KEY_FOLDERS = 256
+#: Each run writes a file to every folder; only loads of fewer keys than folders leave some unread.
+KEY_FOLDERS = 32
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
