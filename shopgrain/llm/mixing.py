@@ -112,10 +112,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 def mixed_documents(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
                     **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: left out, once or repeated. See :func:`mix_sources`."""
-    copies = (mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, **options)
-              .where("copies > 0").groupBy("draw").agg(F.max("copies").alias("copies")))
-    draw = content_draw(seed, id_col, text_col)
-    return (docs.join(small_side(copies.withColumnRenamed("draw", "mix_draw")), draw == F.col("mix_draw"))
-            .withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select(*docs.columns))
+    """The rows of ``docs`` as the mix takes them: left out, once or repeated. See :func:`mix_sources`.
+
+    Rows with the same id and text share what the mix plans for all of them. ``docs`` may have columns
+    of any name.
+    """
+    plan = (mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, **options)
+            .groupBy("draw").agg(F.sum("copies").alias("copies"), F.count("*").alias("alike")).where("copies > 0"))
+    rows = (docs.select(F.struct("*").alias("row"), content_draw(seed, id_col, text_col).alias("draw"))
+            .join(small_side(plan), "draw"))
+    place = F.row_number().over(Window.partitionBy("draw").orderBy("draw"))
+    rows = rows.where("alike = 1").withColumn("place", F.lit(1)).unionByName(rows.where("alike > 1").withColumn("place", place))
+    times = F.expr("int(copies div alike + int(place <= copies % alike))")
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

@@ -202,6 +202,18 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixed_documents(docs).count() == sum(r.copies for r in rows)
 
 
+def test_mix_holds_the_planned_copies_of_repeated_rows(spark):
+    # Made-up rows: some occur three times, and the columns are named like those of the plan.
+    rows = [(i, "w " * (1 + i % 7), "abc"[i % 3], i, 1) for i in range(90) for _ in range(3 if i % 4 == 0 else 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, draw int")
+    planned = Counter()
+    for r in mix_sources(docs).collect():
+        planned[r.doc_id] += r.copies
+    got = mixed_documents(docs)
+    assert got.columns == docs.columns
+    assert Counter(r.copies for r in got.collect()) == +planned
+
+
 def test_fingerprints_compare_and_merge():
     import pyarrow as pa
     words = made_up("f", 2000)
