@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
@@ -13,10 +13,10 @@ from ..functions.hashing import seeded_index
 from ..functions.layouts import DEFAULT_SYSTEM, compile_template, fill_pieces, format_example, template_pieces
 from ..functions.reports import REPORTS, ReportInputs, brief_report
 from .joins import small_side
+from .ranking import SINGLE_KEY_ROWS, find_cuts
 
 #: Up to so many templates are part of the plan itself; more are joined as a table of text pieces.
 PLANNED_TEMPLATES = 100
-MAX_BROADCAST_GROUPS = 1_000_000
 
 
 def drop_null_text(df: DataFrame, column: str = "text") -> DataFrame:
@@ -37,42 +37,22 @@ def label_reviews(df: DataFrame, text: str = "text", rating: str = "rating",
 
 
 def cap_per_category(df: DataFrame, n: int = 10000, order_by: str = "review_id",
-                     group: str = "category", salt_buckets: int = 64) -> DataFrame:
+                     group: str = "category", single_key_rows: int = SINGLE_KEY_ROWS) -> DataFrame:
     """Keep the first ``n`` rows per group in ``order_by`` order; every other column is kept.
 
-    Rows with equal keys are copies. Copies are first counted per (group, key), which a
-    map-side partial aggregation collapses however many there are. Distinct keys are then
-    ranked in two stages so a hot group is split over ``salt_buckets`` tasks: the top ``n``
-    keys per (group, salt), then per group over at most ``salt_buckets * n`` keys, with a
-    running row count. That gives one cut-off key per group and how many of its copies fit.
-    Rows below the cut-off pass a map-side filter against that small table (payloads are
-    never shuffled); the copies at the cut-off are emitted from one representative.
+    :func:`~.ranking.find_cuts` finds the last key that is kept per group, by counting ranges of keys.
+    Rows below it pass a filter against that small table, so texts are never shuffled. Rows with
+    equal keys are copies; those at the cut-off are emitted from one representative.
     """
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= n:
+    keyed = df.withColumn("_k", F.struct(order_by))
+    cuts = small_side(find_cuts(keyed.select(F.col(group).alias("_g"), "_k"), n, single_key_rows))
+    if cuts.isEmpty():
         return df  # no group has more than n rows: everything is kept
-    keys = df.groupBy(F.col(group).alias("_g"), F.col(order_by).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
-    salt = F.pmod(F.xxhash64("_k"), F.lit(salt_buckets))
-    stage1 = (keys.withColumn("_s", salt)
-              .withColumn("_r", F.row_number().over(Window.partitionBy("_g", "_s").orderBy("_k")))
-              .filter(F.col("_r") <= n).drop("_s", "_r"))
-    running = Window.partitionBy("_g").orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (stage1.withColumn("_r", F.row_number().over(Window.partitionBy("_g").orderBy("_k")))
-              .filter(F.col("_r") <= n)
-              .withColumn("_before", F.sum("_c").over(running) - F.col("_c")))
-    # Per group: the last key that is at least partly kept and how many of its copies fit.
-    # Groups whose ranked keys hold fewer than n rows are complete and keep everything.
-    last = F.max(F.when(F.col("_before") < n, F.struct("_k", "_c", "_before")))
-    cut = (ranked.groupBy("_g").agg(F.sum("_c").alias("_rows"), last.alias("_l"))
-           .select("_g",
-                   F.when(F.col("_rows") < n, F.lit(None)).otherwise(F.col("_l._k")).alias("_cut"),
-                   F.least(F.col("_l._c"), F.lit(n) - F.col("_l._before")).alias("_ties")))
-    cut = small_side(cut, max_rows=MAX_BROADCAST_GROUPS)
-    joined = df.join(cut, df[group].eqNullSafe(cut["_g"]), "inner")
-    below = joined.filter(F.col("_cut").isNull() | (F.col(order_by) < F.col("_cut")))
-    at_cut = (joined.filter(F.col(order_by) == F.col("_cut")).dropDuplicates([group, order_by])
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_ties").cast("int")))).drop("_copy"))
-    return below.unionByName(at_cut).drop("_g", "_cut", "_ties")
+    joined = keyed.join(cuts, F.col(group).eqNullSafe(F.col("_g")), "left")
+    below = joined.filter(F.col("_cut").isNull() | (F.col("_k") < F.col("_cut")))
+    at_cut = (joined.filter(F.col("_k") == F.col("_cut")).dropDuplicates([group, order_by])
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_fits").cast("int")))).drop("_copy"))
+    return below.unionByName(at_cut).drop("_k", "_g", "_cut", "_fits")
 
 
 def generation_inputs(df: DataFrame, key: str = "review_id", keep: Sequence[str] = ()) -> DataFrame:

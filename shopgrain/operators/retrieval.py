@@ -1,10 +1,11 @@
 """Retrieval: chunking, exact and approximate k-nearest-neighbour joins, passages, context.
 
-Nearest-neighbour search never materialises query x corpus pairs. Queries and corpus
-vectors are cut into tiles of bounded size; each (query tile, corpus tile) pair is one
-cogroup task whose NumPy kernel returns only the k best candidates per query. A per-query
-window then merges the candidates of all corpus tiles. Memory per task is bounded by the
-tile sizes, whatever the table sizes.
+Nearest-neighbour search never materialises query x corpus pairs. A corpus that fits on every
+executor is sent there. A larger one is divided into cells around centroids, and a query visits
+only some of them: the exact search those that can hold a nearer vector than it has found so far,
+the approximate search a measured number of the nearest, where it compares short codes first.
+Cells and their visitors are cut into tiles of bounded size; each pair of tiles is one cogroup task
+whose NumPy kernel returns only the best candidates per query, which a per-query window merges.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ CHUNK_SIZE = 300
 TILE_ROWS = 50000
 BROADCAST_CORPUS_BYTES = 100_000_000
 QUERY_BATCH = 256
+VISIT_BATCH = 4096
+CODE_PART = 4
 
 
 def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, text: str = "text",
@@ -102,7 +105,7 @@ def _blocks(n) -> F.Column:
 
 
 def _score_tiles(queries: DataFrame, corpus: DataFrame, tile: Sequence[str], k: int, qkey: str, ckey: str,
-                 vec: str, q_extra: Sequence[str], c_extra: Sequence[str]) -> DataFrame:
+                 vec: str, q_extra: Sequence[str], c_extra: Sequence[str], kernel=None) -> DataFrame:
     """The ``k`` best corpus rows per query in each pair of tiles that agree in the columns ``tile``."""
     schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
                            _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
@@ -111,7 +114,7 @@ def _score_tiles(queries: DataFrame, corpus: DataFrame, tile: Sequence[str], k:
     keys = [F.col(t).cast("bigint").alias(t) for t in tile]
     q = queries.select(*keys, qkey, *q_extra, vec).groupBy(*tile)
     c = corpus.select(*keys, ckey, *c_extra, vec).groupBy(*tile)
-    return q.cogroup(c).applyInPandas(_tile_kernel(k, qkey, ckey, vec, q_extra, c_extra), schema)
+    return q.cogroup(c).applyInPandas(kernel or _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra), schema)
 
 
 @dataclass(frozen=True)
@@ -176,15 +179,99 @@ def knn_join(queries: DataFrame, corpus: DataFrame | SearchCorpus, k: int = 3, q
     ready = corpus if isinstance(corpus, SearchCorpus) else prepare_corpus(corpus, ckey, vec, c_extra)
     if ready.shared is not None:
         return keep(_broadcast_topk(queries, ready, k, qkey, ckey, vec, q_extra, c_extra))
-    q_blocks = max(1, math.ceil(queries.count() / tile_rows))
-    c_blocks = max(1, math.ceil(ready.count / tile_rows))
-    q = (queries.withColumn("_qb", F.pmod(F.xxhash64(qkey), F.lit(q_blocks)))
-         .withColumn("_cb", F.explode(_blocks(c_blocks))))
-    c = (ready.rows.withColumn("_cb", F.pmod(F.xxhash64(ckey), F.lit(c_blocks)))
-         .withColumn("_qb", F.explode(_blocks(q_blocks))))
-    cands = _score_tiles(q, c, ("_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra)
+    if ready.count == 0:
+        return _merge_topk(_score_tiles(queries.withColumn("_cell", F.lit(0)), ready.rows.withColumn("_cell", F.lit(0)), ("_cell",),
+                                        k, qkey, ckey, vec, q_extra, c_extra), k, qkey, ckey) \
+            .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
+    cells = CorpusCells.around(ready.rows, pick_centroids(ready.rows, math.ceil(ready.count / tile_rows), ckey, vec), vec)
+    q = queries.select(qkey, *q_extra, vec)
+
+    def search(visits: DataFrame) -> DataFrame:
+        return _search_cells(visits, cells.members, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
+    near = reliable_checkpoint(_merge_topk(search(cells.visits(q, vec, k)), k, qkey, ckey))
+    # A query's k-th distance so far bounds what the cells it has not visited may still hold.
+    reach = near.groupBy(qkey).agg(F.max("distance").alias("_reach"))
+    far = search(cells.visits(q.join(reach, qkey), vec, k, "_reach").drop("_reach"))
     # The hits are small (k per query) and feed several joins and size checks: keep them.
-    return keep(_merge_topk(cands, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
+    return keep(_merge_topk(near.drop("rank").unionByName(far), k, qkey, ckey)
+                .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
+
+
+@dataclass(frozen=True)
+class CorpusCells:
+    """Corpus vectors by nearest centroid (``_cell``), with the size and the shell of every cell.
+
+    All members of a cell lie between ``inner`` and ``outer`` from its centroid.
+    """
+
+    members: DataFrame
+    centroids: np.ndarray
+    sizes: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
+
+    @classmethod
+    def around(cls, corpus: DataFrame, centroids: np.ndarray, vec: str) -> CorpusCells:
+        shared = corpus.sparkSession.sparkContext.broadcast(centroids)
+
+        def place(batches):
+            for pdf in batches:
+                apart = _distances(pdf[vec], shared.value)
+                cell = apart.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=int)
+                yield pdf.assign(_cell=cell.astype(np.int32), _apart=apart[np.arange(len(pdf)), cell])
+        members = reliable_checkpoint(corpus.mapInPandas(place, T.StructType(
+            [*corpus.schema.fields, T.StructField("_cell", T.IntegerType()), T.StructField("_apart", T.DoubleType())])))
+        sizes, inner, outer = (np.zeros(len(centroids)) for _ in range(3))
+        for r in members.groupBy("_cell").agg(F.count("*").alias("n"), F.min("_apart").alias("a"), F.max("_apart").alias("b")).collect():
+            sizes[r["_cell"]], inner[r["_cell"]], outer[r["_cell"]] = r["n"], r["a"], r["b"]
+        return cls(members.drop("_apart"), centroids, sizes, inner, outer)
+
+    def visits(self, queries: DataFrame, vec: str, k: int, reach: str | None = None) -> DataFrame:
+        """One row per query and ``_cell`` to visit.
+
+        Without ``reach`` these are the nearest cells that together hold ``k`` vectors. With it (a column
+        of squared distances) they are all others whose shell comes that close to the query.
+        """
+        shared = queries.sparkSession.sparkContext.broadcast((self.centroids, self.sizes, self.inner, self.outer))
+
+        def choose(batches):
+            centroids, sizes, inner, outer = shared.value
+            for pdf in batches:
+                apart = _distances(pdf[vec], centroids)
+                order = np.argsort(apart, axis=1, kind="stable")
+                before = np.cumsum(sizes[order], axis=1) - sizes[order]
+                chosen = np.empty(apart.shape, dtype=bool)
+                np.put_along_axis(chosen, order, before < k, axis=1)
+                if reach:
+                    gap = np.maximum(np.maximum(apart - outer, inner - apart), 0)
+                    # Rounding must not hide a neighbour, so the bound is a little generous.
+                    chosen = ~chosen & (gap <= np.sqrt(pdf[reach].to_numpy())[:, None] + 1e-6 * (1 + apart))
+                row, cell = np.nonzero(chosen & (sizes > 0))
+                # Few rows at a time: each repeats its query's vector.
+                for i in range(0, len(row), VISIT_BATCH):
+                    yield pdf.iloc[row[i:i + VISIT_BATCH]].assign(_cell=cell[i:i + VISIT_BATCH].astype(np.int32))
+        return queries.mapInPandas(choose, T.StructType([*queries.schema.fields, T.StructField("_cell", T.IntegerType())]))
+
+
+def _distances(vectors: pd.Series, centroids: np.ndarray) -> np.ndarray:
+    """Distance of every vector to every centroid."""
+    if vectors.empty:
+        return np.zeros((0, len(centroids)))
+    X = np.stack(vectors.to_numpy()).astype(np.float64)
+    return np.sqrt(np.maximum((X * X).sum(1)[:, None] + (centroids * centroids).sum(1)[None, :] - 2.0 * X @ centroids.T, 0))
+
+
+def _search_cells(visits: DataFrame, members: DataFrame, k: int, qkey: str, ckey: str, vec: str,
+                  q_extra: Sequence[str], c_extra: Sequence[str], tile_rows: int, kernel=None) -> DataFrame:
+    """The ``k`` best members per query and tile of the cells it visits; a hot cell is cut into many tiles."""
+    def tiles(rows: DataFrame, out: str) -> DataFrame:
+        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / tile_rows).alias(out))
+    cut = small_side(tiles(members, "_cn").join(tiles(visits, "_qn"), "_cell"))
+    q = (visits.join(cut, "_cell").withColumn("_qb", F.pmod(F.xxhash64(qkey), F.col("_qn")))
+         .withColumn("_cb", F.explode(_blocks(F.col("_cn")))))
+    c = (members.join(cut, "_cell").withColumn("_cb", F.pmod(F.xxhash64(ckey), F.col("_cn")))
+         .withColumn("_qb", F.explode(_blocks(F.col("_qn")))))
+    return _score_tiles(q, c, ("_cell", "_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra, kernel)
 
 
 def _nearest_cells(shared, vec: str, n: int, out: str):
@@ -288,48 +375,115 @@ def probes_for_recall(queries: DataFrame, corpus: DataFrame, centroids: np.ndarr
     return int(depth[min(len(depth), math.ceil(recall * len(depth))) - 1]) if depth else 1
 
 
+@dataclass(frozen=True)
+class ShortCodes:
+    """Product quantisation: a vector is cut into parts, and each part is replaced by the number of a similar one.
+
+    ``books`` holds up to 256 example parts for every place in the vector, so a code has one byte per part.
+    """
+
+    books: np.ndarray  # parts x examples x numbers per part
+
+    @classmethod
+    def learn(cls, sample: np.ndarray, part: int = CODE_PART, steps: int = 6) -> ShortCodes:
+        """Codebooks from a sample of vectors, by k-means in every part. The last part is padded with zeros."""
+        pieces = cls._cut(sample, part)
+        picks = np.linspace(0, len(sample) - 1, min(256, len(sample))).astype(int)
+        books = pieces[:, picks].copy()
+        for _ in range(steps):
+            for rows, book in zip(pieces, books):
+                nearest = ((book * book).sum(1) - 2 * rows @ book.T).argmin(1)
+                count = np.bincount(nearest, minlength=len(book))
+                sums = np.zeros_like(book)
+                np.add.at(sums, nearest, rows)
+                book[count > 0] = sums[count > 0] / count[count > 0, None]
+        return cls(books)
+
+    @staticmethod
+    def _cut(vectors: np.ndarray, part: int) -> np.ndarray:
+        padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % part)))
+        return padded.reshape(len(vectors), -1, part).transpose(1, 0, 2)
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of bytes per vector."""
+        pieces = self._cut(vectors, self.books.shape[2])
+        return np.stack([((book * book).sum(1) - 2 * rows @ book.T).argmin(1).astype(np.uint8)
+                         for rows, book in zip(pieces, self.books)], axis=1)
+
+    def distances(self, query: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Estimated squared distance of one query to every encoded vector."""
+        parts = self._cut(query[None, :], self.books.shape[2])
+        table = ((self.books - parts) ** 2).sum(2)
+        return table[np.arange(len(table)), codes].sum(1)
+
+
+def _code_kernel(shared: Broadcast, n: int, qkey: str, ckey: str, vec: str):
+    """Cogroup function: the ``n`` corpus rows of a tile whose codes come closest to each query."""
+    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+        if qdf.empty or cdf.empty:
+            return pd.DataFrame({qkey: [], ckey: [], "distance": []})
+        codes = np.frombuffer(b"".join(cdf[vec]), dtype=np.uint8).reshape(len(cdf), -1)
+        ids, frames = cdf[ckey].to_numpy(), []
+        for key, query in zip(qdf[qkey], qdf[vec]):
+            guess = shared.value.distances(np.asarray(query, dtype=np.float64), codes)
+            best = np.argpartition(guess, n - 1)[:n] if n < len(guess) else np.arange(len(guess))
+            frames.append(pd.DataFrame({qkey: key, ckey: ids[best], "distance": guess[best]}))
+        return pd.concat(frames, ignore_index=True)
+    return kernel
+
+
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
                     ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
                     c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int | None = None,
-                    recall: float = 0.95, tile_rows: int = TILE_ROWS, seed: int = 42,
-                    refine_steps: int = 2) -> DataFrame:
-    """Approximate k-NN with an inverted-file layout; distances of returned pairs are exact.
+                    recall: float = 0.95, tile_rows: int = TILE_ROWS, seed: int = 42, refine_steps: int = 2,
+                    retry: int = 20, sample: int = 20_000, max_bytes: int = BROADCAST_CORPUS_BYTES) -> DataFrame:
+    """Approximate k-NN for large corpora; distances of returned pairs are exact.
 
     Each corpus vector belongs to the nearest of ``n_cells`` centroids (by default the square
     root of the corpus size); a query visits its ``n_probe`` nearest cells, by default as many
-    as reach ``recall`` on a sample (:func:`probes_for_recall`). A cell and its visitors are cut
-    into tiles of about ``tile_rows``, so a hot cell never lands in one task and a cell is sent
-    only to the queries that visit it. Queries that find fewer than ``min(k, corpus size)``
-    vectors are answered by the exact join, so none is short.
+    as reach ``recall`` on some queries (:func:`probes_for_recall`). Cells hold only short codes
+    (:class:`ShortCodes`, learnt from ``sample`` vectors): one byte for every four numbers. The
+    ``retry * k`` vectors whose codes come closest are then compared exactly.
+
+    A corpus of at most ``max_bytes`` is answered by the exact search, which is faster there. So are
+    queries that find fewer than ``min(k, corpus size)`` vectors; none is short.
     """
     ship_package(queries.sparkSession)
-    nc = corpus.count()
-    if nc == 0:
-        return knn_join(queries, corpus, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    centroids = pick_centroids(corpus, n_cells or math.ceil(math.sqrt(nc)), ckey, vec, seed, refine_steps)
+    ready = prepare_corpus(corpus, ckey, vec, c_extra, max_bytes)
+    if ready.shared is not None or ready.count == 0:
+        return knn_join(queries, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
+    sc = corpus.sparkSession.sparkContext
+    centroids = pick_centroids(corpus, n_cells or math.ceil(math.sqrt(ready.count)), ckey, vec, seed, refine_steps)
     n_probe = n_probe or probes_for_recall(queries, corpus, centroids, k, recall, qkey, ckey, vec, seed=seed)
+    examples = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "codes", seed))
+                .orderBy("_o", ckey).limit(sample).select(vec).toArrow().column(0).combine_chunks())
+    coder = sc.broadcast(ShortCodes.learn(examples.flatten().to_numpy().reshape(len(examples), -1).astype(np.float64)))
     # The centroid matrix (cells x dim, bounded) goes to executors once, as a broadcast.
-    shared = corpus.sparkSession.sparkContext.broadcast(centroids)
-    members = _with_cells(corpus.select(ckey, *c_extra, vec), shared, vec, 1) \
-        .withColumn("_cell", F.col("_cells")[0]).drop("_cells")
-    visits = _with_cells(queries.select(qkey, *q_extra, vec), shared, vec, n_probe) \
-        .withColumn("_cell", F.explode("_cells")).drop("_cells")
+    shared = sc.broadcast(centroids)
 
-    def tiles(rows: DataFrame, out: str) -> DataFrame:
-        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / tile_rows).alias(out))
-    cut = small_side(tiles(members, "_cn").join(tiles(visits, "_qn"), "_cell"))
-    q = (visits.join(cut, "_cell").withColumn("_qb", F.pmod(F.xxhash64(qkey), F.col("_qn")))
-         .withColumn("_cb", F.explode(_blocks(F.col("_cn")))))
-    c = (members.join(cut, "_cell").withColumn("_cb", F.pmod(F.xxhash64(ckey), F.col("_cn")))
-         .withColumn("_qb", F.explode(_blocks(F.col("_qn")))))
-    cands = _score_tiles(q, c, ("_cell", "_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra)
-    merged = reliable_checkpoint(_merge_topk(cands, k, qkey, ckey)
+    def encode(batches):
+        for pdf in batches:
+            if len(pdf):
+                vectors = np.stack(pdf[vec].to_numpy()).astype(np.float64)
+                yield pd.DataFrame({ckey: pdf[ckey], "_cell": _distances(pdf[vec], shared.value).argmin(1).astype(np.int32),
+                                    vec: [code.tobytes() for code in coder.value.encode(vectors)]})
+    members = reliable_checkpoint(corpus.select(ckey, vec).mapInPandas(encode, T.StructType(
+        [_field(corpus, ckey), T.StructField("_cell", T.IntegerType()), T.StructField(vec, T.BinaryType())])))
+    visits = _with_cells(queries.select(qkey, vec), shared, vec, n_probe) \
+        .withColumn("_cell", F.explode("_cells")).drop("_cells")
+    close = _merge_topk(_search_cells(visits, members, k, qkey, ckey, vec, (), (), tile_rows,
+                                      _code_kernel(coder, retry * k, qkey, ckey, vec)), retry * k, qkey, ckey)
+    pairs = (close.select(qkey, ckey).join(ready.rows.withColumnRenamed(vec, "_theirs"), ckey)
+             .join(queries.select(qkey, *q_extra, vec), qkey))
+    apart = F.aggregate(F.zip_with(vec, "_theirs", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
+                        F.lit(0.0), lambda total, x: total + x)
+    merged = reliable_checkpoint(_merge_topk(pairs.withColumn("distance", apart).drop(vec, "_theirs"), k, qkey, ckey)
                                  .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
-    complete = merged.groupBy(qkey).count().filter(F.col("count") >= min(k, nc)).select(qkey)
+    complete = merged.groupBy(qkey).count().filter(F.col("count") >= min(k, ready.count)).select(qkey)
     short = queries.join(complete, qkey, "left_anti")
     if short.isEmpty():
         return merged
-    exact = knn_join(short, corpus, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
+    exact = knn_join(short, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
     return merged.join(complete, qkey, "left_semi").unionByName(exact)
 
 

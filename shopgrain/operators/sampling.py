@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash, seeded_uniform
-from .joins import small_side
+from .ranking import SINGLE_KEY_ROWS, find_cuts
 
 SPLIT_NAMES = ("train", "val", "test")
 SPLIT_WEIGHTS = (0.8, 0.1, 0.1)
@@ -43,49 +43,22 @@ def assign_splits(df: DataFrame, key: str = "review_id", weights: Sequence[float
     return df.withColumn("split", split_column(F.col(key), weights, names, seed))
 
 
-MAX_LEADING_VALUES = 1_000_000
-
-
-def take_subset(df: DataFrame, n: int, order_by: Sequence[str], key: str = "line_id") -> DataFrame:
+def take_subset(df: DataFrame, n: int, order_by: Sequence[str], key: str = "line_id",
+                single_key_rows: int = SINGLE_KEY_ROWS) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order; fewer than ``n`` rows is an error.
 
-    Rows are counted per value of the leading order column (for example one row per part
-    file). From that small table the driver finds which leading values lie wholly inside the
-    first ``n`` and which one holds the cut; only the rows of that one value are sorted. No
-    task merges the top ``n`` of every partition. ``key`` must be unique.
+    The ``n``-th row is found by counting ranges of keys (:func:`~.ranking.find_cuts`); one filter then
+    keeps what does not come after it, without a sort or a join. ``key`` must be unique.
     """
-    lead, rest = order_by[0], list(order_by[1:])
-    counts = (df.groupBy(lead).count().orderBy(lead).limit(MAX_LEADING_VALUES + 1).collect())
-    total = sum(r["count"] for r in counts)
-    if len(counts) > MAX_LEADING_VALUES:
+    columns = list(dict.fromkeys([*order_by, key]))
+    place = F.struct(*columns)
+    last = find_cuts(df.select(F.lit(0).alias("_g"), place.alias("_k")), n, single_key_rows).first() if n else None
+    if last is None:
         total = df.count()
-    if total < n:
-        raise ValueError(f"only {total} rows, {n} requested")
-    if len(counts) > MAX_LEADING_VALUES:
-        cols = list(dict.fromkeys([*order_by, key]))
-        top = df.select(*cols).orderBy(*cols).limit(n).select(key)
-        return df.join(small_side(top, max_rows=5_000_000), key, "left_semi")
-    whole, seen, edge, rest_n = [], 0, None, 0
-    for r in counts:
-        if seen + r["count"] <= n:
-            whole.append(r[lead])
-            seen += r["count"]
-            if seen == n:
-                break
-        else:
-            edge, rest_n = r[lead], n - seen
-            break
-    lead_col = F.col(lead)
-    inside = lead_col.isin(whole) if whole else F.lit(False)
-    if any(v is None for v in whole):
-        inside = inside | lead_col.isNull()
-    picked = df.filter(inside)
-    if rest_n:
-        cols = list(dict.fromkeys([*rest, key]))
-        at_edge = df.filter(lead_col.isNull() if edge is None else lead_col == F.lit(edge))
-        top = at_edge.select(*cols).orderBy(*cols).limit(rest_n).select(key)
-        picked = picked.unionByName(at_edge.join(small_side(top, max_rows=5_000_000), key, "left_semi"))
-    return picked
+        if total < n:
+            raise ValueError(f"only {total} rows, {n} requested")
+        return df if n else df.limit(0)
+    return df.filter(place <= F.struct(*[F.lit(last["_cut"][c]).cast(df.schema[c].dataType).alias(c) for c in columns]))
 
 
 def holdout_split(df: DataFrame, key: str = "line_id", test_size: float = 0.1, seed: int = 42,

@@ -170,7 +170,7 @@ def test_take_subset_many_files(spark):
     rows = [(f"part-{i % 13:05d}", i // 13, i) for i in range(500)]
     df = spark.createDataFrame(rows, "part_file string, line_no long, line_id long")
     for n in (1, 13, 14, 250, 500):
-        got = sorted(r.line_id for r in sampling.take_subset(df, n, PC.FILE_ORDER).collect())
+        got = sorted(r.line_id for r in sampling.take_subset(df, n, PC.FILE_ORDER, single_key_rows=40).collect())
         assert got == sorted(r[2] for r in sorted(rows)[:n])
 
 

@@ -4,6 +4,7 @@ import json
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shopgrain.models.standins import echo_generator, hashing_encoder, space_tokenizer
 from shopgrain.operators import quality, retrieval
@@ -33,7 +34,7 @@ def test_approximate_search_reaches_its_recall_in_few_cells(spark):
     assert probes <= 15
     exact = {tuple(r) for r in retrieval.knn_join(queries, corpus_rows).select("query_vec_id", "vec_id").collect()}
     # Small tiles, so that cells and their visitors are cut.
-    found = retrieval.approx_knn_join(queries, corpus_rows, n_cells=45, n_probe=probes, tile_rows=40)
+    found = retrieval.approx_knn_join(queries, corpus_rows, n_cells=45, n_probe=probes, tile_rows=40, max_bytes=0)
     got = {tuple(r) for r in found.select("query_vec_id", "vec_id").collect()}
     assert len(got) == 900 and len(got & exact) >= 0.9 * len(exact)
 
@@ -46,6 +47,21 @@ def test_tiled_search_equals_shared_corpus(spark):
     assert rows[0] == rows[1]
 
 
+def test_exact_search_skips_cells_too_far_away(spark):
+    corpus_rows, queries = clustered(spark, 900, 5, "vec_id"), clustered(spark, 60, 6, "query_vec_id")
+    cells = retrieval.CorpusCells.around(corpus_rows, retrieval.pick_centroids(corpus_rows, 30), "embedding")
+    near = retrieval.knn_join(queries, corpus_rows).groupBy("query_vec_id").agg(F.max("distance").alias("reach"))
+    visits = cells.visits(queries.join(near, "query_vec_id"), "embedding", 3, "reach").count()
+    assert visits < 60 * 30 / 2
+    tiled = retrieval.knn_join(queries, retrieval.prepare_corpus(corpus_rows, max_bytes=0), tile_rows=30)
+    assert sorted(map(tuple, tiled.collect())) == sorted(map(tuple, retrieval.knn_join(queries, corpus_rows).collect()))
+
+
+def test_search_in_an_empty_corpus_finds_nothing(spark):
+    corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
+    assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
+
+
 def test_blocks_release_what_they_keep(spark):
     before = cached(spark)
     with released():

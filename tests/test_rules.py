@@ -104,7 +104,7 @@ def test_cap_with_hot_copy_group(spark):
     # One review id repeated many times sits across the cut-off.
     rows = [(1, "c", "a")] + [(2, "c", "hot")] * 50 + [(3, "c", "z"), (4, "d", "q")]
     df = spark.createDataFrame(rows, "review_id long, category string, text string").repartition(4)
-    kept = prepare.cap_per_category(df, n=10, salt_buckets=3).collect()
+    kept = prepare.cap_per_category(df, n=10, single_key_rows=2).collect()
     c = sorted(r.review_id for r in kept if r.category == "c")
     assert c == [1] + [2] * 9
     assert [r.review_id for r in kept if r.category == "d"] == [4]
@@ -124,7 +124,7 @@ def test_cap_matches_brute_force(spark, seed):
     rng.shuffle(rows)
     n = rng.choice([1, 7, 40, 120, 1000])
     df = spark.createDataFrame(rows, "review_id long, category string, text string").repartition(5)
-    got = sorted(((r.category or ""), r.review_id) for r in prepare.cap_per_category(df, n=n, salt_buckets=4).collect())
+    got = sorted(((r.category or ""), r.review_id) for r in prepare.cap_per_category(df, n=n, single_key_rows=seed * 20).collect())
     want = []
     for g in {r[1] for r in rows}:
         keys = sorted(r[0] for r in rows if r[1] == g)[:n]
@@ -135,8 +135,9 @@ def test_cap_matches_brute_force(spark, seed):
 @pytest.mark.parametrize("first", [1, 2 ** 60, 2 ** 63 - 10_001])
 def test_cap_keeps_exactly_the_first_rows_of_any_bigint_id(spark, first):
     rows = spark.range(first, first + 10_000).selectExpr("id as review_id", "'a' as category")
-    kept = [r.review_id for r in prepare.cap_per_category(rows, n=97).collect()]
-    assert sorted(kept) == list(range(first, first + 97))
+    for single in (1_000_000, 50):  # with one range, and with ever smaller ones
+        kept = [r.review_id for r in prepare.cap_per_category(rows, n=97, single_key_rows=single).collect()]
+        assert sorted(kept) == list(range(first, first + 97))
 
 
 def test_only_decimal_strings_are_numbers(spark):
