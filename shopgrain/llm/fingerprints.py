@@ -1,12 +1,11 @@
 """Document fingerprints: scaled sketches of word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range. Sketches of texts of
-any length can therefore be merged (united) and compared: the shared part of two sketches estimates
-the shared part of the texts. A text with few shingles keeps them all; such a sketch is cut down to
-the fixed fraction when it meets one that was.
+A sketch keeps every shingle hash below one fixed fraction of the hash range, whatever the length of
+the text. Sketches of any texts can therefore be merged (united) and compared: the shared part of two
+sketches estimates the shared part of the texts. The smallest hash of a text is always kept, so only
+texts without words have an empty sketch.
 
-A fingerprint is text: ``1`` or the inverse fraction, a colon, and the kept hashes in ascending
-order, twelve hexadecimal digits each.
+A fingerprint is text: the kept hashes in ascending order, twelve hexadecimal digits each.
 """
 
 from __future__ import annotations
@@ -19,10 +18,8 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .words import distinct, find_words, over_texts, shingles, text_bytes
 
-#: One in so many shingles is kept ...
-SCALE = 8
-#: ... unless a text has no more than this many, which are all kept.
-KEEP_ALL = 128
+#: One in so many shingles is kept.
+SCALE = 2
 DIGITS = 12
 
 
@@ -30,37 +27,23 @@ def sketch_texts(column: pa.Array, words: int = 5) -> list[str]:
     """Fingerprint of every text of an Arrow column; null counts as empty."""
     hashes, first = distinct(*shingles(find_words(*text_bytes(column)), words))
     hashes >>= np.uint64(64 - 4 * DIGITS)
-    whole = np.diff(first) <= KEEP_ALL
-    keep = (hashes < np.uint64((1 << 4 * DIGITS) // SCALE)) | np.repeat(whole, np.diff(first))
+    keep = hashes < np.uint64((1 << 4 * DIGITS) // SCALE)
+    keep[first[:-1][np.diff(first) > 0]] = True
     digits = hashes[keep].astype(">u8").tobytes().hex()
     skip, at = 16 - DIGITS, np.concatenate([[0], np.cumsum(keep)])[first].tolist()
-    out = []
-    for a, b, every in zip(at[:-1], at[1:], whole.tolist()):
-        kept = "".join(digits[16 * i + skip:16 * i + 16] for i in range(a, b))
-        out.append(f"{1 if every else SCALE}:{kept}")
-    return out
+    return ["".join(digits[16 * i + skip:16 * i + 16] for i in range(a, b)) for a, b in zip(at[:-1], at[1:])]
 
 
-def read_sketch(fingerprint: str) -> tuple[int, set[str]]:
-    """Inverse fraction and hashes of a fingerprint."""
-    scale, _, kept = fingerprint.partition(":")
-    return int(scale), {kept[i:i + DIGITS] for i in range(0, len(kept), DIGITS)}
-
-
-def _common(a: str, b: str) -> tuple[set[str], set[str]]:
-    """The hashes of two fingerprints at the coarser fraction of the two."""
-    (m, left), (n, right) = read_sketch(a), read_sketch(b)
-    if m != n:
-        limit = f"{(1 << 4 * DIGITS) // max(m, n):0{DIGITS}x}"
-        left, right = ({h for h in side if h < limit} for side in (left, right))
-    return left, right
+def read_sketch(fingerprint: str) -> set[str]:
+    """The hashes of a fingerprint."""
+    return {fingerprint[i:i + DIGITS] for i in range(0, len(fingerprint), DIGITS)}
 
 
 def likeness(a: str, b: str) -> float:
     """Estimated Jaccard similarity of the texts of two fingerprints, 0 to 1; 1 if they are equal."""
     if a == b:
         return 1.0
-    left, right = _common(a, b)
+    left, right = read_sketch(a), read_sketch(b)
     return len(left & right) / max(len(left | right), 1)
 
 
@@ -68,14 +51,15 @@ def containment(a: str, b: str) -> float:
     """Estimated share of the first text's shingles that the second one has too."""
     if a == b:
         return 1.0
-    left, right = _common(a, b)
+    left, right = read_sketch(a), read_sketch(b)
     return len(left & right) / max(len(left), 1)
 
 
 def merge(a: str, b: str) -> str:
-    """The fingerprint of two texts taken together, at the coarser fraction of the two."""
-    left, right = _common(a, b)
-    return f"{max(read_sketch(a)[0], read_sketch(b)[0])}:{''.join(sorted(left | right))}"
+    """The fingerprint of two texts taken together."""
+    smallest, *others = sorted(read_sketch(a) | read_sketch(b)) or [""]
+    limit = f"{(1 << 4 * DIGITS) // SCALE:0{DIGITS}x}"
+    return "".join([smallest, *(h for h in others if h < limit)])
 
 
 def compare_texts(docs: DataFrame, others: dict[str, tuple[str, str | None]], id_col: str = "doc_id",

@@ -1,10 +1,11 @@
 """Mix sources to target weights, by whole copies and Pareto order sampling.
 
 Each source gets a target in words. If that is more than the source holds, every document is taken
-once (or more often) for certain. What is still missing is sampled without replacement: a document
-draws a uniform number ``u`` from a hash of its content and ranks by the odds ``u / (1 - u)``,
-divided by its preference, which scales its odds of inclusion. Documents are taken in this order
-until the target is reached, so the sample has a fixed size in words and reruns agree.
+once (or more often) for certain. What is still missing is sampled without replacement: a document's
+inclusion probability ``p`` is proportional to its preference, at most 1, and such that the expected
+words are those missing. It draws a uniform number ``u`` from a hash of its content and ranks by the
+odds ``u / (1 - u)`` divided by ``p / (1 - p)``. Documents are taken in this order until the target is
+reached, so the sample has a fixed size in words and reruns agree.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from .words import IS_SEPARATOR, over_texts, text_bytes
 
 #: Ranks are cut into so many steps per source; only documents of one step are put in exact order.
 STEPS = 1 << 14
+#: Preferences are rounded to so many steps per power of e, which leaves few different ones to add up.
+PREFERENCE_STEPS = 32
 
 
 def count_words(batch: pa.RecordBatch) -> np.ndarray:
@@ -54,6 +57,22 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
             .select("source", "source_size", "target"))
 
 
+def inclusion_factors(classes: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add ``factor`` to ``sources``: a document is sampled with probability ``least(1, factor * liking)``.
+
+    ``classes`` has the ``words`` of each ``source`` and ``liking``. If the best-liked classes are taken
+    for certain, the others share what is still missing. Every such split promises at least the words that
+    the right one does, so the largest factor of all splits is the right one.
+    """
+    before = Window.partitionBy("source").orderBy(F.desc("liking")).rowsBetween(Window.unboundedPreceding, -1)
+    rest = Window.partitionBy("source").orderBy(F.desc("liking")).rowsBetween(0, Window.unboundedFollowing)
+    left = F.col("missing") - F.coalesce(F.sum("words").over(before), F.lit(0))
+    worth = F.sum(F.col("words") * F.col("liking")).over(rest)
+    return (classes.join(sources, classes["source"].eqNullSafe(sources["source"])).drop(classes["source"])
+            .withColumn("factor", F.when(worth > 0, left / F.greatest(worth, F.lit(1e-300))))
+            .groupBy(*sources.columns).agg(F.coalesce(F.max("factor"), F.lit(0.0)).alias("factor")))
+
+
 def content_draw(seed: int, id_col: str, text_col: str) -> Column:
     """A document's random number: 64 bits that depend on the seed, its id and its text only."""
     return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
@@ -66,30 +85,38 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
     ``copies`` says how often the mix takes the document and ``taken`` is that times its size. Each
     source's taken words differ from its target by half a document at most. ``preference`` is a
-    positive number per document, 1 by default. A null source is a source of its own; null and
+    positive number per document; by default the square root of its length, as longer texts teach more
+    context. A null source is a source of its own; null and
     empty texts have size 0 and are never sampled. Repeated rows count each for itself, and further
     columns are ignored.
     """
     ship_package(docs.sparkSession)
-    liking = (F.lit(1.0) if preference is None else preference).cast("double")
+    text = F.col(text_col)
+    liking = F.sqrt(F.greatest(F.length(text), F.lit(1))) if preference is None else preference.cast("double")
+    liking = F.coalesce(F.exp(F.round(F.log(liking) * PREFERENCE_STEPS) / PREFERENCE_STEPS), F.lit(1.0))
 
     def measure(batch):
         columns = [batch.column(c) for c in ("id", "source", "liking", "draw")]
         return pa.record_batch([*columns, pa.array(count_words(batch))], names=["id", "source", "liking", "draw", "size"])
-    text = F.col(text_col)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), liking.alias("liking"),
+    rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), liking.alias("liking"),
                         content_draw(seed, id_col, text_col).alias("draw"), text.alias("text"))
-            .mapInArrow(over_texts(measure), "id long, source string, liking double, draw long, size long"))
-    u = (F.shiftrightunsigned("draw", 11) + 0.5) / F.lit(float(1 << 53))
-    odds = u / (1 - u) / F.col("liking")
-    rows = stored(rows.withColumn("rank", odds / (1 + odds)).drop("liking")
-                  .withColumn("step", F.floor(F.col("rank") * STEPS).cast("int")), "mix-sizes")
+            .mapInArrow(over_texts(measure), "id long, source string, liking double, draw long, size long"), "mix-sizes")
 
-    steps = stored(rows.groupBy("source", "step").agg(F.sum("size").alias("words")), "mix-steps")
-    sources = source_targets(steps.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    classes = stored(rows.groupBy("source", "liking").agg(F.sum("size").alias("words")), "mix-classes")
+    sources = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     size = F.greatest("source_size", F.lit(1))
     sources = (sources.withColumn("whole", F.floor(F.col("target") / size + 1e-9))
-               .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")))
+               .withColumn("missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))))
+    sources = stored(inclusion_factors(classes, sources), "mix-sources")  # one row per source
+
+    u = (F.shiftrightunsigned("draw", 11) + 0.5) / F.lit(float(1 << 53))
+    p = F.greatest(F.least(F.col("factor") * F.col("liking"), F.lit(1.0)), F.lit(1e-12))
+    odds = u / (1 - u) * (1 - p) / p
+    factors = small_side(sources.select(F.col("source").alias("origin"), "factor"))
+    rows = (rows.join(factors, F.col("source").eqNullSafe(F.col("origin"))).withColumn("rank", odds / (1 + odds))
+            .withColumn("step", F.least(F.floor(F.col("rank") * STEPS), F.lit(STEPS - 1)).cast("int"))
+            .drop("liking", "origin", "factor"))
+    steps = stored(rows.groupBy("source", "step").agg(F.sum("size").alias("words")), "mix-steps")
     so_far = Window.partitionBy("source").orderBy("step")
     edge = (steps.join(sources, steps["source"].eqNullSafe(sources["source"])).drop(steps["source"])
             .withColumn("upto", F.sum("words").over(so_far)).where("upto >= missing")

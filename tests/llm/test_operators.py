@@ -223,6 +223,36 @@ def test_fingerprints_compare_and_merge():
     assert fingerprints.merge(whole, half) == whole
 
 
+@pytest.mark.parametrize("length", [100, 150, 300, 500])
+def test_likeness_is_close_to_that_of_the_whole_shingle_sets(length):
+    import pyarrow as pa
+    errors = []
+    for k in range(60):
+        words, end = made_up((length, k), length), made_up((k, length), length * (k % 10) // 10)
+        other = words[:length - len(end)] + end
+        sets = [{tuple(text[i:i + 5]) for i in range(length - 4)} for text in (words, other)]
+        prints = fingerprints.sketch_texts(pa.array([" ".join(words), " ".join(other)]))
+        errors.append(fingerprints.likeness(*prints) - len(sets[0] & sets[1]) / len(sets[0] | sets[1]))
+    assert abs(sum(errors) / 60) < 0.03 and max(map(abs, errors)) < 1.8 / length ** 0.5
+
+
+def test_short_texts_differ_unless_equal():
+    import pyarrow as pa
+    prints = fingerprints.sketch_texts(pa.array([f"word{i}" for i in range(50)] + ["", None]))
+    assert len(set(prints)) == 51 and prints[-1] == prints[-2] == ""
+    assert fingerprints.likeness(prints[0], prints[1]) == 0 and fingerprints.likeness(prints[0], prints[-1]) == 0
+
+
+def test_sampling_follows_the_preference(spark):
+    # Made-up rows of one size: half are liked four times as much, a few so much that they are certain.
+    docs = spark.createDataFrame([(i, "w " * 5, "abc"[i % 3]) for i in range(6000)], "doc_id long, text string, source string")
+    liking = F.when(F.col("doc_id") < 60, 1e6).when(F.col("doc_id") % 2 == 0, 4.0).otherwise(1.0)
+    rows = mix_sources(docs, weights=(1,), share=0.2, preference=liking).collect()
+    taken = Counter("certain" if r.doc_id < 60 else r.doc_id % 2 for r in rows if r.copies)
+    assert taken["certain"] == 60 and taken[0] / taken[1] == pytest.approx(4, rel=0.25)
+    assert abs(sum(taken.values()) - 1200) <= 3
+
+
 def test_repeated_passages_go_and_the_first_stays(spark):
     passage = ". ".join(" ".join(made_up(("p", k), 9)) for k in range(7)) + "."
     docs = [(i, f"{' '.join(made_up(i, 12))}. {passage} {' '.join(made_up(-i, 12))}.") for i in (1, 2, 3)] + [(4, " ".join(made_up(9, 80))), (5, None)]
