@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import detect_topic, effective_rating, normalize_text, rating_sentiment
-from .joins import small_side
+from .joins import keep, small_side
 
 
 def corpus_duplicates(examples: DataFrame) -> DataFrame:
@@ -91,6 +91,34 @@ def complaint_trends(reviews: DataFrame) -> DataFrame:
     return months.withColumn("previous_share", F.when(adjacent, F.lag("negative_share").over(before)))
 
 
+def category_themes(reviews: DataFrame, top: int = 20) -> DataFrame:
+    """Per category, the ``top`` words that most set positive reviews apart from negative ones, and the reverse.
+
+    A word is a run of letters in the cleaned text and counts once per review; each review id with text
+    counts once. ``side`` is 'strength' for words with a larger share of the positive reviews, else
+    'weakness'. Shares are compared as whole numbers, so ties are exact; they go by word. Categories
+    without positive or without negative reviews have no rows.
+    """
+    rated = (reviews.filter(F.col("text").isNotNull())
+             .select("review_id", "category", normalize_text("text").alias("text"), rating_sentiment(effective_rating()).alias("sentiment"))
+             .filter("sentiment != 'neutral'").dropDuplicates(["review_id"]))
+    positive, negative = F.count_if(F.col("sentiment") == "positive"), F.count_if(F.col("sentiment") == "negative")
+    # The empty word stands for the review itself, so one pass counts words and reviews.
+    words = F.array_union(F.array(F.lit("")), F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
+    counts = keep(rated.select("category", "sentiment", F.explode(words).alias("word")).groupBy("category", "word")
+                  .agg(positive.alias("_p"), negative.alias("_n")))
+    totals = counts.where("word = '' AND _p > 0 AND _n > 0").select(F.col("category").alias("_c"), F.col("_p").alias("_all_p"),
+                                                                   F.col("_n").alias("_all_n"))
+    lead = F.col("_p") * F.col("_all_n") - F.col("_n") * F.col("_all_p")
+    rows = (counts.where("word != ''").join(small_side(totals), F.col("category").eqNullSafe(F.col("_c")))
+            .withColumn("_lead", lead).where("_lead != 0")
+            .withColumn("side", F.when(F.col("_lead") > 0, "strength").otherwise("weakness")))
+    place = F.row_number().over(Window.partitionBy("category", "side").orderBy(F.abs("_lead").desc(), "word"))
+    return (rows.withColumn("rank", place).where(F.col("rank") <= top)
+            .select("category", "side", "rank", "word", (F.col("_p") / F.col("_all_p")).alias("positive_share"),
+                    (F.col("_n") / F.col("_all_n")).alias("negative_share")))
+
+
 def split_stability(splits: DataFrame) -> DataFrame:
     """Per corpus run but the first: review ids it shares with the run before, and how many changed split.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,24 @@ def loss_summary(curves: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     improvement = F.when(F.col("first_loss").isNull() | (F.col("first_loss") == 0), F.lit(None).cast("double")) \
         .otherwise((F.col("first_loss") - F.col("last_loss")) / F.col("first_loss") * 100.0)
     return agg.select("run_id", "first_loss", "last_loss", improvement.alias("improvement_pct"), "last_eval_loss")
+
+
+def stopping_points(curves: DataFrame) -> DataFrame:
+    """Per run with evaluation values: where it should have stopped, and what training on did.
+
+    ``best_step`` has the smallest evaluation loss (the first of equal ones; NaN is larger than any
+    number). ``steps_beyond`` counts the steps trained after it, ``eval_rise`` is how much the last
+    evaluation loss lies above the best, and ``gap`` how much the best lies above the latest train loss
+    up to that step (null without one).
+    """
+    ev, train = F.col("series") == "eval", F.col("series") == "train"
+    best = F.min(F.when(ev, F.struct("value", "step"))).over(Window.partitionBy("run_id"))
+    until = train & (F.col("step") <= F.col("best.step"))
+    runs = (curves.withColumn("best", best).where("best IS NOT NULL").groupBy("run_id")
+            .agg(F.first("best").alias("best"), F.max("step").alias("_last"),
+                 F.max(F.when(ev, F.struct("step", "value"))).alias("_end"),
+                 F.max(F.when(until, F.struct("step", "value")))["value"].alias("train_loss")))
+    rise = F.when(F.col("_end.step") == F.col("best.step"), F.lit(0.0)).otherwise(F.col("_end.value") - F.col("best.value"))
+    return runs.select("run_id", F.col("best.step").alias("best_step"), F.col("best.value").alias("best_eval_loss"),
+                       (F.col("_last") - F.col("best.step")).alias("steps_beyond"), rise.alias("eval_rise"),
+                       "train_loss", (F.col("best.value") - F.col("train_loss")).alias("gap"))

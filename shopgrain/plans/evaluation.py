@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import layouts as L
 from ..functions import text as T
 from ..models.standins import echo_generator
 from ..operators import evaluation as E
@@ -61,6 +64,11 @@ def run_loss_summary(spark, root):
     return TR.loss_summary(TR.loss_curves(log), runs=log.select("run_id"))
 
 
+def run_stopping_point_report(spark, root):
+    """Where each training run should have stopped, by its evaluation loss."""
+    return TR.stopping_points(TR.loss_curves(train_log(spark, root)))
+
+
 def training_report_job(spark, log: DataFrame, out: str) -> DataFrame:
     """Write ``<out>/curves`` and ``<out>/summary``; returns the summary read back."""
     curves_path, summary_path = os.path.join(out, "curves"), os.path.join(out, "summary")
@@ -108,3 +116,26 @@ def run_model_comparison_job(spark, root, base_factory=None, tuned_factory=None)
     """Run every evaluation prompt through two models and line up the answers."""
     return model_comparison_job(spark, generations(spark, root), base_factory or echo_generator(),
                                 tuned_factory or echo_generator(), work_folder(spark, "model-comparison"))
+
+
+def resume_generation_job(prompts: DataFrame, answered: DataFrame, models: dict[str, Callable], store: str,
+                          **params) -> DataFrame:
+    """Finish an interrupted evaluation run: ask each model only the prompts it has not answered yet.
+
+    ``answered`` holds earlier calls (model, prompt, output, error, created_at, gen_id); of those that
+    succeeded, the latest counts. ``models`` maps a model's name to what makes its generator. New answers
+    are written under ``store`` while the run goes on, so a run that stops again loses none, and the next
+    one asks only what is open or failed. Returns model, prompt, asked, response and error for every
+    model and distinct ``prompt``; ``response`` is the answer alone, null if the call failed.
+    """
+    texts = prompts.select("prompt").distinct()
+    known = (answered.where("error IS NULL AND output IS NOT NULL").groupBy("model", "prompt")
+             .agg(F.max(F.struct("created_at", "gen_id", "output"))["output"].alias("response"))
+             .select("model", "prompt", F.lit(False).alias("asked"), "response", F.lit(None).cast("string").alias("error")))
+    rows = known.where(F.col("model").isin(list(models))).join(texts, "prompt", "left_semi")
+    for model, factory in models.items():
+        todo = texts.join(known.where(F.col("model") == model), "prompt", "left_anti")
+        new = inference.generate_stored(todo.withColumn("_layout", L.format_eval_prompt(F.col("prompt"))), "_layout", factory,
+                                        os.path.join(store, quote(model, safe="")), **params)
+        rows = rows.unionByName(new.select(F.lit(model).alias("model"), "prompt", F.lit(True).alias("asked"), "response", "error"))
+    return rows.select("model", "prompt", "asked", T.extract_response(F.col("response")).alias("response"), "error")

@@ -63,3 +63,14 @@ SELECT m.model, count(answer)::BIGINT AS answers, count(*) FILTER (WHERE answer
                                               lambda l: regexp_matches(l, '^#{{1,6}} '))) > 0)::BIGINT AS structured,
        count(*) FILTER (WHERE answer <> '' AND copies > 1)::BIGINT AS repeated, avg(length(answer)) AS mean_chars
 FROM (SELECT DISTINCT model FROM generations) m LEFT JOIN n USING (model) GROUP BY m.model"""
+
+STOPPING_POINTS_SQL = f"""WITH {LOSS_CURVES_CTE},
+best AS (SELECT DISTINCT ON (run_id) run_id, step, value FROM curves WHERE series = 'eval' ORDER BY run_id, value, step),
+ends AS (SELECT DISTINCT ON (run_id) run_id, step, value FROM curves WHERE series = 'eval' ORDER BY run_id, step DESC),
+tops AS (SELECT run_id, max(step) AS step FROM curves GROUP BY run_id),
+fit AS (SELECT DISTINCT ON (run_id) c.run_id, c.value FROM curves c JOIN best b ON c.run_id = b.run_id AND c.step <= b.step
+        WHERE c.series = 'train' ORDER BY c.run_id, c.step DESC)
+SELECT run_id, b.step AS best_step, b.value AS best_eval_loss, t.step - b.step AS steps_beyond,
+       CASE WHEN e.step = b.step THEN 0.0::DOUBLE ELSE e.value - b.value END AS eval_rise,
+       f.value AS train_loss, b.value - f.value AS gap
+FROM best b JOIN ends e USING (run_id) JOIN tops t USING (run_id) LEFT JOIN fit f USING (run_id)"""

@@ -58,6 +58,11 @@ def run_complaint_trends(spark, root):
     return Q.complaint_trends(read_table(spark, root, "reviews"))
 
 
+def run_category_themes(spark, root):
+    """Words that set positive and negative reviews of a category apart."""
+    return Q.category_themes(read_table(spark, root, "reviews"))
+
+
 def run_split_stability(spark, root):
     """Share of review ids whose split changes from one corpus run to the next."""
     return Q.split_stability(read_table(spark, root, "corpus_splits"))

@@ -59,3 +59,16 @@ SELECT run_id, previous_run, count(*) FILTER (WHERE seen = 2)::BIGINT AS shared_
        count(*) FILTER (WHERE seen = 2 AND splits > 1)::BIGINT AS changed_ids,
        (count(*) FILTER (WHERE seen = 2 AND splits > 1)) / nullif(count(*) FILTER (WHERE seen = 2), 0) AS changed_share
 FROM ids GROUP BY ALL"""
+
+CATEGORY_THEMES_SQL = f"""WITH {CLEANED_REVIEWS_CTE},
+d AS (SELECT DISTINCT review_id, category, text, sentiment = 'positive' AS good FROM labelled WHERE sentiment != 'neutral'),
+totals AS (SELECT category, count(*) FILTER (WHERE good) AS p, count(*) FILTER (WHERE NOT good) AS n FROM d GROUP BY category),
+words AS (SELECT review_id, category, good, unnest(list_distinct(regexp_extract_all(text, '\\p{{L}}+'))) AS word FROM d),
+counts AS (SELECT category, word, count(*) FILTER (WHERE good) AS wp, count(*) FILTER (WHERE NOT good) AS wn
+           FROM words GROUP BY ALL),
+leads AS (SELECT c.category, word, wp / p AS positive_share, wn / n AS negative_share, wp * n - wn * p AS lead
+          FROM counts c JOIN totals t ON c.category IS NOT DISTINCT FROM t.category WHERE p > 0 AND n > 0),
+ranked AS (SELECT *, CASE WHEN lead > 0 THEN 'strength' ELSE 'weakness' END AS side,
+                  row_number() OVER (PARTITION BY category, lead > 0 ORDER BY abs(lead) DESC, word)::INTEGER AS rank
+           FROM leads WHERE lead != 0)
+SELECT category, side, rank, word, positive_share, negative_share FROM ranked WHERE rank <= 20"""

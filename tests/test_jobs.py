@@ -196,3 +196,34 @@ def test_training_summary_stream_equals_batch_across_a_restart(spark, sf01, tmp_
         stream = spark.readStream.schema(log.schema).parquet(source)
         training.start_training_summary(stream, out, str(tmp_path / "state")).awaitTermination()
     assert_same(training.current_summaries(spark, out), duck(sf01), LOSS_SUMMARY_SQL)
+
+
+class FailsOnce:
+    """Made-up model: notes every call in a file and fails on its first call for the prompt 'b'."""
+
+    def __init__(self, log):
+        self.log = log
+
+    def __call__(self, prompt, **params):
+        seen = open(self.log).read() if os.path.exists(self.log) else ""
+        with open(self.log, "a") as f:
+            f.write(f"{prompt}|")
+        if "\nb\n" in prompt and "\nb\n" not in seen:
+            raise RuntimeError("made-up failure")
+        return prompt + "new"
+
+
+def test_resumed_run_asks_only_what_is_open(spark, tmp_path):
+    from shopgrain.plans.evaluation import resume_generation_job
+    calls = [(1, "m", "a", "x ### Response: old", None, 1), (2, "m", "a", "x ### Response: later", None, 2),
+             (3, "m", "b", None, "failed", 3), (4, "m", "c", "", None, 4), (5, "other", "b", "y", None, 5)]
+    gens = spark.createDataFrame(calls, "gen_id long, model string, prompt string, output string, error string, created_at long")
+    log = str(tmp_path / "calls")
+
+    def run():
+        rows = resume_generation_job(gens, gens, {"m": lambda: FailsOnce(log)}, str(tmp_path / "store")).collect()
+        return {r.prompt: (r.asked, r.response) for r in rows}
+    assert run() == {"a": (False, "later"), "b": (True, None), "c": (False, "")}
+    for _ in range(2):  # the failed call is tried again, and then nothing is open
+        assert run() == {"a": (False, "later"), "b": (True, "new"), "c": (False, "")}
+    assert open(log).read().count("|") == 2

@@ -20,6 +20,8 @@ CASES = [
     (PQ.run_split_stability, S.SPLIT_STABILITY_SQL),
     (PC.run_tokenized_length_profile, CS.TOKENIZED_LENGTH_PROFILE_SQL),
     (PE.run_tuning_effect_report, ES.TUNING_EFFECT_SQL),
+    (PQ.run_category_themes, S.CATEGORY_THEMES_SQL),
+    (PE.run_stopping_point_report, ES.STOPPING_POINTS_SQL),
     (PQ.run_retrieval_coverage, S.RETRIEVAL_COVERAGE_SQL),
 ]
 
