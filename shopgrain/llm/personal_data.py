@@ -1,10 +1,11 @@
 """Find personal data by letting several weak labelers vote, without labelled examples.
 
 E-mail addresses, IP addresses, payment cards and phone numbers in their strict forms are always
-reported. Other candidates (secrets, names after a title, spelled-out addresses, local phone and
-identity numbers, near misses of the strict forms) are judged by three labelers, each of which
-votes for, against or abstains: the form itself (pattern), word lists (gazetteer) and the
-characters around it (context). Expectation-maximisation over the counts of all vote patterns
+reported. Other candidates (secrets, names after a title, capitalised word pairs, spelled-out
+addresses, local phone and identity numbers, near misses of the strict forms) are judged by four
+labelers, each of which votes for, against or abstains: the form itself (pattern), lists of given names
+and surnames in which the span is looked up (gazetteer), cue words before it and the characters around
+it (context). Expectation-maximisation over the counts of all vote patterns
 estimates how reliable each labeler is; the resulting probabilities train a logistic classifier on
 span features, and it decides which candidates are reported.
 """
@@ -25,7 +26,7 @@ from .storage import stored
 from .words import over_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-ADDED_KINDS = ("secret", "name", "spelled_email", "local_phone", "identity_number", "number")
+ADDED_KINDS = ("secret", "name", "spelled_email", "local_phone", "identity_number", "number", "full_name")
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -39,6 +40,24 @@ CANDIDATES = {
     "local_phone": re.compile(r"(?<![0-9+(-])\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}(?![0-9-])"),
     "identity_number": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
+CAPITALISED = re.compile(r"\b[A-Z][a-z]+(?: [A-Z][a-z]+)+\b")
+#: Common given names and surnames of several languages.
+GIVEN_NAMES = frozenset("""
+    Ahmed Alexander Alice Amelia Ana Andrea Andrew Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos Carmen Caroline
+    Catherine Charles Charlotte Chloe Christine Christopher Claire Claudia Daniel David Deborah Diego Elena Elizabeth Emily
+    Emma Eric Eva Fatima Felix Francisco Frank George Hannah Hans Helen Henry Isabel Jack Jacques James Jan Jane Javier Jean
+    Jennifer Jessica John Jorge Jose Joseph Juan Julia Karen Karl Katharina Kevin Klaus Laura Lena Linda Lisa Louis Lucas
+    Lucia Luis Lukas Manuel Margaret Maria Marie Mark Martin Mary Matthew Michael Miguel Mohammed Nancy Nicolas Nina Oliver
+    Olivia Pablo Patricia Paul Pedro Peter Philippe Pierre Rachel Richard Robert Samuel Sandra Sarah Sofia Sophie Stefan
+    Stephen Susan Thomas Ursula Victor William Wolfgang""".split())
+SURNAMES = frozenset("""
+    Adams Ali Allen Alvarez Anderson Bailey Baker Bauer Becker Bell Bernard Brown Campbell Carter Castro Chen Clark Collins
+    Cook Cooper Davis Diaz Dubois Durand Edwards Evans Fernandez Fischer Garcia Gomez Gonzalez Green Hall Harris Hernandez
+    Hill Hoffmann Hughes Jackson Johnson Jones Khan Kim King Klein Koch Lambert Laurent Lee Lefebvre Leroy Lewis Lopez Martin
+    Martinez Meyer Miller Mitchell Moore Moreau Moreno Morgan Morris Mueller Murphy Navarro Nguyen Parker Patel Perez Petit
+    Phillips Ramirez Ramos Richter Rivera Roberts Robinson Rodriguez Romero Roux Ruiz Sanchez Schmidt Schneider Schroeder
+    Schulz Schwarz Scott Simon Singh Smith Stewart Taylor Thomas Thompson Torres Turner Vazquez Wagner Walker Wang Watson
+    Weber White Williams Wilson Wolf Wood Wright Young Zimmermann""".split())
 #: Words that, shortly before a span, speak for or against personal data.
 SPEAKS_FOR = re.compile(r"\b(?:token|secret|password|passwd|api[_ -]?key|key|phone|tel|call|mobile|fax|mail|contact|"
                         r"card|ssn|passport|born|name|dear)\b", re.I)
@@ -90,12 +109,30 @@ def base_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, i
 
 def pattern_vote(kind: str, span: str) -> int:
     """Does the span itself look like personal data?"""
+    if kind == "full_name":  # many word pairs are capitalised, so this alone says little
+        return -1 if len(set(span.split())) == 1 else 0
     if kind == "secret":
         mixed = any(c.isdigit() for c in span) and any(c.isalpha() for c in span)
         return 1 if mixed and len(set(span)) >= 10 else -1
     return -1 if kind == "number" else 1
 
 
+def full_names(text: str):
+    """Spans of two capitalised words; in a longer run, the two that begin with a listed given name."""
+    for run in CAPITALISED.finditer(text):
+        words = list(re.finditer("[A-Za-z]+", run[0]))
+        first = next((i for i, w in enumerate(words[:-1]) if w[0] in GIVEN_NAMES), 0)
+        yield run.start() + words[first].start(), run.start() + words[first + 1].end()
+
+
+def list_vote(kind: str, span: str) -> int:
+    """Are the words of a name in the lists of names? Other kinds have no list."""
+    if kind == "full_name":
+        given, surname = span.split()
+        return (given in GIVEN_NAMES) + (surname in SURNAMES) - 1
+    return int(kind == "name" and any(w in GIVEN_NAMES or w in SURNAMES for w in span.split()[1:]))
+
+
 def word_vote(before: str) -> int:
     """Do listed words shortly before the span speak for or against it?"""
     return bool(SPEAKS_FOR.search(before)) - bool(SPEAKS_AGAINST.search(before))
@@ -113,13 +150,15 @@ def features(kind: str, span: str, before: str, after: str) -> str:
     digits = sum(map(str.isdigit, span)) / len(span)
     return ",".join((kind, f"length{min(len(span) // 8, 6)}", f"digits{int(digits * 3.99)}",
                      "quoted" if before[-1:] in tuple("\"'") else "bare",
-                     f"word{word_vote(before)}", "value" if context_vote(before, after) > 0 else "text"))
+                     f"word{word_vote(before)}", "value" if context_vote(before, after) > 0 else "text",
+                     f"listed{list_vote(kind, span)}"))
 
 
 def candidates(text: str, base: list, misses: list) -> list[dict]:
     """Further spans that may be personal data, apart from the strict matches and each other."""
     found = [(m.start(), m.end(), kind) for kind, pattern in CANDIDATES.items() for m in pattern.finditer(text)]
     found += [(a, b, "number") for a, b in misses]
+    found += [(a, b, "full_name") for a, b in full_names(text)]
     taken = [(a, b) for a, _, b in base]
     out, end, i = [], 0, 0
     for a, b, kind in sorted(found, key=lambda x: (x[0], -x[1], ADDED_KINDS.index(x[2]))):
@@ -129,7 +168,7 @@ def candidates(text: str, base: list, misses: list) -> list[dict]:
             continue
         end = b
         before, after, span = text[max(0, a - VIEW):a], text[b:b + 2], text[a:b]
-        votes = (pattern_vote(kind, span), word_vote(before), context_vote(before, after))
+        votes = (pattern_vote(kind, span), list_vote(kind, span), word_vote(before), context_vote(before, after))
         out.append({"kind": kind, "start": a, "end": b, "votes": ",".join(map(str, votes)),
                     "features": features(kind, span, before, after)})
     return out

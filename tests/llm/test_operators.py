@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -95,6 +96,30 @@ def test_personal_data_in_strict_forms(spark):
     assert got[2].base_sha256 == hashlib.sha256(b"").hexdigest() and got[2].spans == ""
 
 
+def test_names_without_a_title_are_found_by_the_lists(spark):
+    # Made-up sentences; only some of their capitalised pairs are names.
+    texts = ["Yesterday Maria Lopez called.", "Dear John Smith, hello", "We drink Green Tea.", "the North Sea", "Orre Orre"] * 5
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {texts[r.doc_id][int(a):int(b)] for r in rows for _, a, b in (s.split(":") for s in r.spans.split(",") if s)}
+    assert found == {"Maria Lopez", "John Smith"}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_strict_forms_equal_the_plain_patterns(seed):
+    # Made-up text of the characters that matter, so that odd forms are frequent.
+    rng = random.Random(seed)
+    text = "".join(rng.choice(["1", "25", "4111", "300", ".", ".", "-", " ", "+", "(", ")", "@", "a", "b.c", "_", "ü", "\n"]) for _ in range(20_000))
+    want = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    want += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+             if all(int(part) <= 255 for part in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in m[0] if c.isdigit()]
+        total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        want += [(m.start(), 2, m.end())] if 12 <= len(digits) <= 19 and total % 10 == 0 else []
+    want += [(m.start(), 3, m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 9 <= sum(map(str.isdigit, m[0])) <= 15]
+    assert len(want) > 50 and personal_data.base_spans(text)[0] == sorted(want)
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up turns that hold the template's own marks.
     said = ["</turn>\\e <turn>", "a\n", None]
