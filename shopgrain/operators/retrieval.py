@@ -3,9 +3,9 @@
 Nearest-neighbour search never materialises query x corpus pairs. A corpus that fits on every
 executor is sent there. A larger one is divided into cells around centroids, and a query visits
 only some of them: the exact search those that can hold a nearer vector than it has found so far,
-the approximate search a measured number of the nearest, where it compares short codes first.
-Cells and their visitors are cut into tiles of bounded size; each pair of tiles is one cogroup task
-whose NumPy kernel returns only the best candidates per query, which a per-query window merges.
+the approximate search a measured number of the nearest. Both sides are packed into blocks of some
+thousand vectors. Every query block meets every corpus block in one task each, which keeps only the
+best rows per query, so vectors are shuffled once, when they are packed, however many the blocks are.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,12 @@ from ..session import reliable_checkpoint, ship_package
 from .joins import keep, small_side
 
 CHUNK_SIZE = 300
-TILE_ROWS = 50000
+TILE_ROWS = 4096
 BROADCAST_CORPUS_BYTES = 100_000_000
+PARTITION_BYTES = 64_000_000
 QUERY_BATCH = 256
 VISIT_BATCH = 4096
-CODE_PART = 4
+PAIR_BATCH = 8192
 
 
 def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, text: str = "text",
@@ -100,23 +102,6 @@ def _field(df: DataFrame, name: str) -> T.StructField:
     return df.schema[name]
 
 
-def _blocks(n) -> F.Column:
-    return F.sequence(F.lit(0).cast("bigint"), (F.lit(n) if isinstance(n, int) else n).cast("bigint") - 1)
-
-
-def _score_tiles(queries: DataFrame, corpus: DataFrame, tile: Sequence[str], k: int, qkey: str, ckey: str,
-                 vec: str, q_extra: Sequence[str], c_extra: Sequence[str], kernel=None) -> DataFrame:
-    """The ``k`` best corpus rows per query in each pair of tiles that agree in the columns ``tile``."""
-    schema = T.StructType([_field(queries, qkey), *[_field(queries, c) for c in q_extra],
-                           _field(corpus, ckey), *[_field(corpus, c) for c in c_extra],
-                           T.StructField("distance", T.DoubleType())])
-    # Both sides must use the same key types, or equal keys hash to different partitions.
-    keys = [F.col(t).cast("bigint").alias(t) for t in tile]
-    q = queries.select(*keys, qkey, *q_extra, vec).groupBy(*tile)
-    c = corpus.select(*keys, ckey, *c_extra, vec).groupBy(*tile)
-    return q.cogroup(c).applyInPandas(kernel or _tile_kernel(k, qkey, ckey, vec, q_extra, c_extra), schema)
-
-
 @dataclass(frozen=True)
 class SearchCorpus:
     """Corpus vectors prepared for any number of searches."""
@@ -124,19 +109,54 @@ class SearchCorpus:
     rows: DataFrame
     count: int
     shared: Broadcast | None  # the whole corpus, when it is small enough to lie on every executor
+    cells: CorpusCells | None = None  # a larger one by cells ...
+    blocks: DataFrame | None = None  # ... and packed
 
 
 def prepare_corpus(corpus: DataFrame, ckey: str = "vec_id", vec: str = "embedding", c_extra: Sequence[str] = (),
-                   max_bytes: int = BROADCAST_CORPUS_BYTES) -> SearchCorpus:
-    """Measure a corpus and send it to all executors if its vectors take at most ``max_bytes``."""
+                   max_bytes: int = BROADCAST_CORPUS_BYTES, n_cells: int | None = None, tile_rows: int = TILE_ROWS,
+                   seed: int = 42, refine_steps: int = 2) -> SearchCorpus:
+    """Measure a corpus and send it to all executors if its vectors take at most ``max_bytes``.
+
+    A larger one is divided into ``n_cells`` cells (by default the square root of its size) and
+    packed into blocks of at most ``tile_rows`` vectors, which are stored once for all searches.
+    """
     rows = corpus.select(ckey, *c_extra, vec)
     size = rows.agg(F.count("*").alias("n"), F.coalesce(F.max(F.size(vec)), F.lit(0)).alias("dim")).first()
-    if not 0 < size.n * size.dim * 8 <= max_bytes:
-        return SearchCorpus(rows, size.n, None)
-    table = rows.toArrow()
-    local = table.drop_columns([vec]).to_pandas()
-    local[vec] = list(table[vec].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size.dim))
-    return SearchCorpus(rows, size.n, corpus.sparkSession.sparkContext.broadcast(local))
+    if not size.n:
+        return SearchCorpus(rows, 0, None)
+    if size.n * size.dim * 8 <= max_bytes:
+        table = rows.toArrow()
+        local = table.drop_columns([vec]).to_pandas()
+        local[vec] = list(table[vec].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size.dim))
+        return SearchCorpus(rows, size.n, corpus.sparkSession.sparkContext.broadcast(local))
+    ship_package(corpus.sparkSession)
+    rows = reliable_checkpoint(rows)
+    cells = CorpusCells.around(rows, pick_centroids(rows, n_cells or math.ceil(math.sqrt(size.n)), ckey, vec, seed, refine_steps), vec)
+    # A task holds one of these partitions in memory.
+    placed = (cells.members.repartitionByRange(math.ceil(size.n * size.dim * 8 / PARTITION_BYTES), "_cell", ckey)
+              .sortWithinPartitions("_cell"))
+    return SearchCorpus(rows, size.n, None, cells, _pack(placed, (ckey, *c_extra, "_cell"), vec, tile_rows, "_c"))
+
+
+def _pack(rows: DataFrame, columns: Sequence[str], vec: str, size: int, side: str) -> DataFrame:
+    """Stored blocks of at most ``size`` rows: an array per column, all vectors as bytes, and a block number.
+
+    Their names begin with ``side``.
+    """
+    names = [f"{side}_{c}" for c in columns]
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                arrays = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in columns]
+                vectors = part.column(vec).flatten().to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([*arrays, pa.array([vectors.tobytes()], pa.binary())], [*names, f"{side}vec"])
+    schema = T.StructType([*[T.StructField(n, T.ArrayType(rows.schema[c].dataType)) for n, c in zip(names, columns)],
+                           T.StructField(f"{side}vec", T.BinaryType())])
+    return reliable_checkpoint(rows.select(*columns, vec).mapInArrow(run, schema)
+                               .withColumn(f"{side}no", F.monotonically_increasing_id()))
 
 
 def _broadcast_topk(queries: DataFrame, corpus: SearchCorpus, k: int, qkey: str, ckey: str, vec: str,
@@ -172,29 +192,139 @@ def knn_join(queries: DataFrame, corpus: DataFrame | SearchCorpus, k: int = 3, q
     """Exact k nearest corpus vectors per query by squared L2 distance (double precision).
 
     Nearest first, ranks 1..k, ties broken by the smaller corpus key; fewer than k only
-    when the corpus is smaller. Both sides must be unique on their keys. Callers that search
+    when the corpus is smaller. ``tile_rows`` is the largest number of vectors in a block.
+    Both sides must be unique on their keys. Callers that search
     the same corpus again and again pass what :func:`prepare_corpus` made of it.
     """
     ship_package(queries.sparkSession)
-    ready = corpus if isinstance(corpus, SearchCorpus) else prepare_corpus(corpus, ckey, vec, c_extra)
+    ready = corpus if isinstance(corpus, SearchCorpus) else prepare_corpus(corpus, ckey, vec, c_extra, tile_rows=tile_rows)
     if ready.shared is not None:
         return keep(_broadcast_topk(queries, ready, k, qkey, ckey, vec, q_extra, c_extra))
-    if ready.count == 0:
-        return _merge_topk(_score_tiles(queries.withColumn("_cell", F.lit(0)), ready.rows.withColumn("_cell", F.lit(0)), ("_cell",),
-                                        k, qkey, ckey, vec, q_extra, c_extra), k, qkey, ckey) \
-            .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
-    cells = CorpusCells.around(ready.rows, pick_centroids(ready.rows, math.ceil(ready.count / tile_rows), ckey, vec), vec)
-    q = queries.select(qkey, *q_extra, vec)
-
-    def search(visits: DataFrame) -> DataFrame:
-        return _search_cells(visits, cells.members, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    near = reliable_checkpoint(_merge_topk(search(cells.visits(q, vec, k)), k, qkey, ckey))
-    # A query's k-th distance so far bounds what the cells it has not visited may still hold.
-    reach = near.groupBy(qkey).agg(F.max("distance").alias("_reach"))
-    far = search(cells.visits(q.join(reach, qkey), vec, k, "_reach").drop("_reach"))
     # The hits are small (k per query) and feed several joins and size checks: keep them.
-    return keep(_merge_topk(near.drop("rank").unionByName(far), k, qkey, ckey)
-                .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
+    return keep(_search_blocks(queries, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows))
+
+
+def _search_blocks(queries: DataFrame, corpus: SearchCorpus, k: int, qkey: str, ckey: str, vec: str, q_extra: Sequence[str],
+                   c_extra: Sequence[str], tile_rows: int, n_probe: int | None = None) -> DataFrame:
+    """Top-k of every query over the packed corpus, or over its ``n_probe`` nearest cells."""
+    q_columns, c_columns = (qkey, *q_extra), (ckey, *c_extra)
+    schema = T.StructType([*[queries.schema[c] for c in q_columns], *[corpus.rows.schema[c] for c in c_columns],
+                           T.StructField("distance", T.DoubleType())])
+    spark = queries.sparkSession
+    if not corpus.count:
+        best = spark.createDataFrame([], schema)
+    else:
+        sc, parts = spark.sparkContext, corpus.blocks.rdd.getNumPartitions()
+        tasks = max(math.ceil(queries.count() / tile_rows), math.ceil(sc.defaultParallelism / parts))
+        blocks = _pack(queries.repartition(tasks, qkey), q_columns, vec, tile_rows, "_q")
+        cells = sc.broadcast((corpus.cells.centroids, corpus.cells.sizes, corpus.cells.inner, corpus.cells.outer))
+        types = [np.float32 if df.schema[vec].dataType.elementType == T.FloatType() else np.float64 for df in (queries, corpus.rows)]
+        best = blocks.crossJoin(corpus.blocks).mapInArrow(
+            _block_kernel(cells, k, n_probe, q_columns, c_columns, types), schema)
+    return _merge_topk(best, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
+
+
+def _block_kernel(shared: Broadcast, k: int, n_probe: int | None, q_columns: Sequence[str], c_columns: Sequence[str],
+                  types: Sequence[type]):
+    """mapInArrow function: the ``k`` best corpus rows per query over all pairs of blocks of a task."""
+    def run(batches):
+        cells, found, known, corpus, seen = shared.value, {}, {}, [], 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                def value(name):
+                    return batch.column(name)[row]
+                dim = cells[0].shape[1]
+                Q, C = (np.frombuffer(value(f"{side}vec").as_buffer(), dtype=t).reshape(-1, dim) for side, t in zip(("_q", "_c"), types))
+                q_no, c_no = value("_qno").as_py(), value("_cno").as_py()
+                if q_no not in found:
+                    found[q_no] = Nearest(Q, cells, k, n_probe), [_own(value(f"_q_{c}").values) for c in q_columns]
+                if c_no not in known:
+                    known[c_no] = seen, len(corpus)
+                    corpus.append([_own(value(f"_c_{c}").values) for c in c_columns])
+                    seen += len(C)
+                cell = value("_c__cell").values.to_numpy()
+                offset, number = known[c_no]
+                found[q_no][0].compare(Q, C, corpus[number][0].to_numpy(zero_copy_only=False), cell, offset)
+        columns = [pa.concat_arrays(parts) for parts in zip(*corpus)]
+        for best, queries in found.values():
+            query, place = np.nonzero(best.place >= 0)
+            at = best.place[query, place]
+            yield pa.RecordBatch.from_arrays([*[c.take(pa.array(query)) for c in queries], *[c.take(pa.array(at)) for c in columns],
+                                              pa.array(best.distance[query, place])],
+                                             [*q_columns, *c_columns, "distance"])
+    return run
+
+
+def _own(values: pa.Array) -> pa.Array:
+    """A copy that does not hold on to the batch it came in."""
+    return values.take(pa.array(np.arange(len(values))))
+
+
+class Nearest:
+    """The ``k`` nearest vectors found so far for each query of a block: distance, key and place in the corpus."""
+
+    def __init__(self, Q: np.ndarray, cells: tuple, k: int, n_probe: int | None):
+        centroids, sizes, inner, outer = cells
+        apart = _distances(Q, centroids)
+        self.distance = np.full((len(Q), k), np.inf)
+        self.place = np.full((len(Q), k), -1)
+        self.key = None
+        self.norm = np.einsum("ij,ij->i", Q, Q, dtype=np.float64)
+        if n_probe is None:
+            self.gap = _shell_gap(apart, inner, outer)
+            # All members of a cell lie within its outer distance, so one with k members bounds the k-th distance.
+            self.reach = np.where(sizes >= k, (apart + outer) ** 2 * (1 + 1e-6) + 1e-6, np.inf).min(axis=1)
+        else:
+            self.gap = np.where(_first_cells(apart, sizes, k, n_probe), 0.0, np.inf)
+            self.reach = np.full(len(Q), np.finfo(np.float64).max)
+
+    def compare(self, Q: np.ndarray, C: np.ndarray, keys: np.ndarray, cell: np.ndarray, offset: int) -> None:
+        """Take in a block of corpus vectors, sorted by cell."""
+        if self.key is None:
+            self.key = np.full(self.distance.shape, keys[0], dtype=keys.dtype)
+        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
+        norms = np.einsum("ij,ij->i", C, C, dtype=np.float64)
+        for a, b in zip(starts, [*starts[1:], len(cell)]):
+            visitors = np.flatnonzero(self.gap[:, cell[a]] ** 2 <= self.reach)
+            if not len(visitors):
+                continue
+            guess = self.norm[visitors, None] + norms[None, a:b] - 2 * (Q[visitors] @ C[a:b].T)
+            # So much can rounding change a guess; whatever may belong to the best is then compared in full precision.
+            slack = 2 * Q.shape[1] * np.finfo(guess.dtype if Q.dtype == C.dtype == np.float64 else np.float32).eps \
+                * (self.norm[visitors] + norms[a:b].max())
+            limit = self.reach[visitors]
+            k = self.distance.shape[1]
+            if b - a >= k and np.isinf(self.distance[visitors, -1]).any():
+                limit = np.minimum(limit, np.partition(guess, k - 1, axis=1)[:, k - 1] + slack)
+            query, member = np.nonzero(guess <= (limit + slack)[:, None])
+            for i in range(0, len(query), PAIR_BATCH):
+                self._add(Q, C, visitors[query[i:i + PAIR_BATCH]], a + member[i:i + PAIR_BATCH], keys, offset)
+
+    def _add(self, Q: np.ndarray, C: np.ndarray, query: np.ndarray, member: np.ndarray, keys: np.ndarray, offset: int) -> None:
+        diff = C[member].astype(np.float64) - Q[query]
+        touched, k = np.unique(query), self.distance.shape[1]
+        owner = np.r_[np.repeat(touched, k), query]
+        columns = [np.concatenate([old[touched].ravel(), new]) for old, new in (
+            (self.distance, np.einsum("ij,ij->i", diff, diff)), (self.key, keys[member]), (self.place, offset + member))]
+        order = np.lexsort((columns[1], columns[0], owner))
+        first = np.searchsorted(owner[order], touched)
+        best = order[first[:, None] + np.arange(k)]
+        self.distance[touched], self.key[touched], self.place[touched] = (c[best] for c in columns)
+        self.reach[touched] = np.minimum(self.reach[touched], self.distance[touched, -1])
+
+
+def _shell_gap(apart: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+    """How near the members of each cell can be to a query; a little less, as rounding must not hide a neighbour."""
+    return np.maximum(np.maximum(apart - outer, inner - apart) - 1e-6 * (1 + apart), 0)
+
+
+def _first_cells(apart: np.ndarray, sizes: np.ndarray, k: int, n: int = 0) -> np.ndarray:
+    """Marks the ``n`` nearest cells of each query, and as many more as it takes to hold ``k`` vectors."""
+    order = np.argsort(apart, axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    chosen = np.empty(apart.shape, dtype=bool)
+    np.put_along_axis(chosen, order, (before < k) | (np.arange(apart.shape[1]) < n), axis=1)
+    return chosen
 
 
 @dataclass(frozen=True)
@@ -238,14 +368,9 @@ class CorpusCells:
             centroids, sizes, inner, outer = shared.value
             for pdf in batches:
                 apart = _distances(pdf[vec], centroids)
-                order = np.argsort(apart, axis=1, kind="stable")
-                before = np.cumsum(sizes[order], axis=1) - sizes[order]
-                chosen = np.empty(apart.shape, dtype=bool)
-                np.put_along_axis(chosen, order, before < k, axis=1)
+                chosen = _first_cells(apart, sizes, k)
                 if reach:
-                    gap = np.maximum(np.maximum(apart - outer, inner - apart), 0)
-                    # Rounding must not hide a neighbour, so the bound is a little generous.
-                    chosen = ~chosen & (gap <= np.sqrt(pdf[reach].to_numpy())[:, None] + 1e-6 * (1 + apart))
+                    chosen = ~chosen & (_shell_gap(apart, inner, outer) <= np.sqrt(pdf[reach].to_numpy())[:, None])
                 row, cell = np.nonzero(chosen & (sizes > 0))
                 # Few rows at a time: each repeats its query's vector.
                 for i in range(0, len(row), VISIT_BATCH):
@@ -253,27 +378,14 @@ class CorpusCells:
         return queries.mapInPandas(choose, T.StructType([*queries.schema.fields, T.StructField("_cell", T.IntegerType())]))
 
 
-def _distances(vectors: pd.Series, centroids: np.ndarray) -> np.ndarray:
+def _distances(vectors: pd.Series | np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Distance of every vector to every centroid."""
-    if vectors.empty:
+    if not len(vectors):
         return np.zeros((0, len(centroids)))
-    X = np.stack(vectors.to_numpy()).astype(np.float64)
+    X = (vectors if isinstance(vectors, np.ndarray) else np.stack(vectors.to_numpy())).astype(np.float64)
     return np.sqrt(np.maximum((X * X).sum(1)[:, None] + (centroids * centroids).sum(1)[None, :] - 2.0 * X @ centroids.T, 0))
 
 
-def _search_cells(visits: DataFrame, members: DataFrame, k: int, qkey: str, ckey: str, vec: str,
-                  q_extra: Sequence[str], c_extra: Sequence[str], tile_rows: int, kernel=None) -> DataFrame:
-    """The ``k`` best members per query and tile of the cells it visits; a hot cell is cut into many tiles."""
-    def tiles(rows: DataFrame, out: str) -> DataFrame:
-        return rows.groupBy("_cell").agg(F.ceil(F.count("*") / tile_rows).alias(out))
-    cut = small_side(tiles(members, "_cn").join(tiles(visits, "_qn"), "_cell"))
-    q = (visits.join(cut, "_cell").withColumn("_qb", F.pmod(F.xxhash64(qkey), F.col("_qn")))
-         .withColumn("_cb", F.explode(_blocks(F.col("_cn")))))
-    c = (members.join(cut, "_cell").withColumn("_cb", F.pmod(F.xxhash64(ckey), F.col("_cn")))
-         .withColumn("_qb", F.explode(_blocks(F.col("_qn")))))
-    return _score_tiles(q, c, ("_cell", "_qb", "_cb"), k, qkey, ckey, vec, q_extra, c_extra, kernel)
-
-
 def _nearest_cells(shared, vec: str, n: int, out: str):
     """mapInPandas function adding the ``n`` nearest centroid numbers of each vector."""
     def assign(batches):
@@ -315,8 +427,9 @@ def _partial_sums(shared, vec: str):
             np.add.at(sums, nearest, X)
             counts += np.bincount(nearest, minlength=len(centroids))
         used = np.nonzero(counts)[0]
-        yield pd.DataFrame({"cell": used.astype(np.int32), "n": counts[used],
-                            "s": [sums[i].tolist() for i in used]})
+        if len(used):
+            yield pd.DataFrame({"cell": used.astype(np.int32), "n": counts[used],
+                                "s": [sums[i].tolist() for i in used]})
     return run
 
 
@@ -354,7 +467,7 @@ def pick_centroids(corpus: DataFrame, cells: int, ckey: str = "vec_id", vec: str
     return refine_centroids(corpus, np.stack([np.asarray(r[vec], dtype=np.float64) for r in picked]), vec, refine_steps)
 
 
-def probes_for_recall(queries: DataFrame, corpus: DataFrame, centroids: np.ndarray, k: int = 3,
+def probes_for_recall(queries: DataFrame, corpus: DataFrame | SearchCorpus, centroids: np.ndarray, k: int = 3,
                       recall: float = 0.95, qkey: str = "query_vec_id", ckey: str = "vec_id",
                       vec: str = "embedding", sample: int = 256, seed: int = 42) -> int:
     """How many of its nearest cells a query must visit to find ``recall`` of its true neighbours.
@@ -363,11 +476,12 @@ def probes_for_recall(queries: DataFrame, corpus: DataFrame, centroids: np.ndarr
     neighbour, the position of its cell among the query's nearest cells.
     """
     ship_package(queries.sparkSession)
-    shared = corpus.sparkSession.sparkContext.broadcast(centroids)
+    rows = corpus.rows if isinstance(corpus, SearchCorpus) else corpus
+    shared = rows.sparkSession.sparkContext.broadcast(centroids)
     some = reliable_checkpoint(queries.select(qkey, vec).withColumn("_o", seeded_hash(F.col(qkey), "recall", seed))
                                .orderBy("_o", qkey).limit(sample).select(qkey, vec))
     true = knn_join(some, corpus, k, qkey, ckey, vec).select(qkey, ckey)
-    found = corpus.select(ckey, vec).join(F.broadcast(true.select(ckey).distinct()), ckey)
+    found = rows.select(ckey, vec).join(F.broadcast(true.select(ckey).distinct()), ckey)
     cell = _with_cells(found, shared, vec, 1).select(ckey, F.col("_cells")[0].alias("_cell"))
     order = _with_cells(some, shared, vec, len(centroids)).select(qkey, "_cells")
     depth = sorted(r[0] for r in true.join(cell, ckey).join(order, qkey)
@@ -375,116 +489,25 @@ def probes_for_recall(queries: DataFrame, corpus: DataFrame, centroids: np.ndarr
     return int(depth[min(len(depth), math.ceil(recall * len(depth))) - 1]) if depth else 1
 
 
-@dataclass(frozen=True)
-class ShortCodes:
-    """Product quantisation: a vector is cut into parts, and each part is replaced by the number of a similar one.
-
-    ``books`` holds up to 256 example parts for every place in the vector, so a code has one byte per part.
-    """
-
-    books: np.ndarray  # parts x examples x numbers per part
-
-    @classmethod
-    def learn(cls, sample: np.ndarray, part: int = CODE_PART, steps: int = 6) -> ShortCodes:
-        """Codebooks from a sample of vectors, by k-means in every part. The last part is padded with zeros."""
-        pieces = cls._cut(sample, part)
-        picks = np.linspace(0, len(sample) - 1, min(256, len(sample))).astype(int)
-        books = pieces[:, picks].copy()
-        for _ in range(steps):
-            for rows, book in zip(pieces, books):
-                nearest = ((book * book).sum(1) - 2 * rows @ book.T).argmin(1)
-                count = np.bincount(nearest, minlength=len(book))
-                sums = np.zeros_like(book)
-                np.add.at(sums, nearest, rows)
-                book[count > 0] = sums[count > 0] / count[count > 0, None]
-        return cls(books)
-
-    @staticmethod
-    def _cut(vectors: np.ndarray, part: int) -> np.ndarray:
-        padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % part)))
-        return padded.reshape(len(vectors), -1, part).transpose(1, 0, 2)
-
-    def encode(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of bytes per vector."""
-        pieces = self._cut(vectors, self.books.shape[2])
-        return np.stack([((book * book).sum(1) - 2 * rows @ book.T).argmin(1).astype(np.uint8)
-                         for rows, book in zip(pieces, self.books)], axis=1)
-
-    def distances(self, query: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Estimated squared distance of one query to every encoded vector."""
-        parts = self._cut(query[None, :], self.books.shape[2])
-        table = ((self.books - parts) ** 2).sum(2)
-        return table[np.arange(len(table)), codes].sum(1)
-
-
-def _code_kernel(shared: Broadcast, n: int, qkey: str, ckey: str, vec: str):
-    """Cogroup function: the ``n`` corpus rows of a tile whose codes come closest to each query."""
-    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if qdf.empty or cdf.empty:
-            return pd.DataFrame({qkey: [], ckey: [], "distance": []})
-        codes = np.frombuffer(b"".join(cdf[vec]), dtype=np.uint8).reshape(len(cdf), -1)
-        ids, frames = cdf[ckey].to_numpy(), []
-        for key, query in zip(qdf[qkey], qdf[vec]):
-            guess = shared.value.distances(np.asarray(query, dtype=np.float64), codes)
-            best = np.argpartition(guess, n - 1)[:n] if n < len(guess) else np.arange(len(guess))
-            frames.append(pd.DataFrame({qkey: key, ckey: ids[best], "distance": guess[best]}))
-        return pd.concat(frames, ignore_index=True)
-    return kernel
-
-
 def approx_knn_join(queries: DataFrame, corpus: DataFrame, k: int = 3, qkey: str = "query_vec_id",
                     ckey: str = "vec_id", vec: str = "embedding", q_extra: Sequence[str] = (),
                     c_extra: Sequence[str] = (), n_cells: int | None = None, n_probe: int | None = None,
                     recall: float = 0.95, tile_rows: int = TILE_ROWS, seed: int = 42, refine_steps: int = 2,
-                    retry: int = 20, sample: int = 20_000, max_bytes: int = BROADCAST_CORPUS_BYTES) -> DataFrame:
+                    max_bytes: int = BROADCAST_CORPUS_BYTES) -> DataFrame:
     """Approximate k-NN for large corpora; distances of returned pairs are exact.
 
     Each corpus vector belongs to the nearest of ``n_cells`` centroids (by default the square
     root of the corpus size); a query visits its ``n_probe`` nearest cells, by default as many
-    as reach ``recall`` on some queries (:func:`probes_for_recall`). Cells hold only short codes
-    (:class:`ShortCodes`, learnt from ``sample`` vectors): one byte for every four numbers. The
-    ``retry * k`` vectors whose codes come closest are then compared exactly.
-
-    A corpus of at most ``max_bytes`` is answered by the exact search, which is faster there. So are
-    queries that find fewer than ``min(k, corpus size)`` vectors; none is short.
+    as reach ``recall`` on some queries (:func:`probes_for_recall`), and more if these hold fewer
+    than ``k`` vectors. A corpus of at most ``max_bytes`` is answered by the exact search, which
+    is faster there.
     """
     ship_package(queries.sparkSession)
-    ready = prepare_corpus(corpus, ckey, vec, c_extra, max_bytes)
+    ready = prepare_corpus(corpus, ckey, vec, c_extra, max_bytes, n_cells, tile_rows, seed, refine_steps)
     if ready.shared is not None or ready.count == 0:
         return knn_join(queries, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    sc = corpus.sparkSession.sparkContext
-    centroids = pick_centroids(corpus, n_cells or math.ceil(math.sqrt(ready.count)), ckey, vec, seed, refine_steps)
-    n_probe = n_probe or probes_for_recall(queries, corpus, centroids, k, recall, qkey, ckey, vec, seed=seed)
-    examples = (corpus.select(ckey, vec).withColumn("_o", seeded_hash(F.col(ckey), "codes", seed))
-                .orderBy("_o", ckey).limit(sample).select(vec).toArrow().column(0).combine_chunks())
-    coder = sc.broadcast(ShortCodes.learn(examples.flatten().to_numpy().reshape(len(examples), -1).astype(np.float64)))
-    # The centroid matrix (cells x dim, bounded) goes to executors once, as a broadcast.
-    shared = sc.broadcast(centroids)
-
-    def encode(batches):
-        for pdf in batches:
-            if len(pdf):
-                vectors = np.stack(pdf[vec].to_numpy()).astype(np.float64)
-                yield pd.DataFrame({ckey: pdf[ckey], "_cell": _distances(pdf[vec], shared.value).argmin(1).astype(np.int32),
-                                    vec: [code.tobytes() for code in coder.value.encode(vectors)]})
-    members = reliable_checkpoint(corpus.select(ckey, vec).mapInPandas(encode, T.StructType(
-        [_field(corpus, ckey), T.StructField("_cell", T.IntegerType()), T.StructField(vec, T.BinaryType())])))
-    visits = _with_cells(queries.select(qkey, vec), shared, vec, n_probe) \
-        .withColumn("_cell", F.explode("_cells")).drop("_cells")
-    close = _merge_topk(_search_cells(visits, members, k, qkey, ckey, vec, (), (), tile_rows,
-                                      _code_kernel(coder, retry * k, qkey, ckey, vec)), retry * k, qkey, ckey)
-    pairs = (close.select(qkey, ckey).join(ready.rows.withColumnRenamed(vec, "_theirs"), ckey)
-             .join(queries.select(qkey, *q_extra, vec), qkey))
-    apart = F.aggregate(F.zip_with(vec, "_theirs", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
-                        F.lit(0.0), lambda total, x: total + x)
-    merged = reliable_checkpoint(_merge_topk(pairs.withColumn("distance", apart).drop(vec, "_theirs"), k, qkey, ckey)
-                                 .select(qkey, *q_extra, "rank", ckey, *c_extra, "distance"))
-    complete = merged.groupBy(qkey).count().filter(F.col("count") >= min(k, ready.count)).select(qkey)
-    short = queries.join(complete, qkey, "left_anti")
-    if short.isEmpty():
-        return merged
-    exact = knn_join(short, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows)
-    return merged.join(complete, qkey, "left_semi").unionByName(exact)
+    n_probe = n_probe or probes_for_recall(queries, ready, ready.cells.centroids, k, recall, qkey, ckey, vec, seed=seed)
+    return keep(_search_blocks(queries, ready, k, qkey, ckey, vec, q_extra, c_extra, tile_rows, n_probe))
 
 
 def attach_passages(hits: DataFrame, chunks: DataFrame, doc: str = "doc_id", chunk_no: str = "chunk_no") -> DataFrame:

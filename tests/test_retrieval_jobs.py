@@ -57,6 +57,13 @@ def test_exact_search_skips_cells_too_far_away(spark):
     assert sorted(map(tuple, tiled.collect())) == sorted(map(tuple, retrieval.knn_join(queries, corpus_rows).collect()))
 
 
+def test_approximate_search_among_many_copies_returns_the_smallest_keys(spark):
+    corpus_rows, queries = clustered(spark, 40, 7, "vec_id"), clustered(spark, 1, 8, "query_vec_id")
+    copies = spark.range(1000, 1400).crossJoin(queries.select("embedding")).toDF("vec_id", "embedding")
+    found = retrieval.approx_knn_join(queries, corpus_rows.unionByName(copies), n_cells=3, n_probe=3, max_bytes=0)
+    assert [(r.vec_id, r.distance) for r in found.orderBy("rank").collect()] == [(1000, 0.0), (1001, 0.0), (1002, 0.0)]
+
+
 def test_search_in_an_empty_corpus_finds_nothing(spark):
     corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
     assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
