@@ -64,6 +64,12 @@ def test_approximate_search_among_many_copies_returns_the_smallest_keys(spark):
     assert [(r.vec_id, r.distance) for r in found.orderBy("rank").collect()] == [(1000, 0.0), (1001, 0.0), (1002, 0.0)]
 
 
+def test_large_corpus_is_searched_in_small_blocks(spark):
+    ready = retrieval.prepare_corpus(clustered(spark, 500, 9, "vec_id"), max_bytes=0, tile_rows=60)
+    sizes = [r[0] for r in ready.blocks.select(F.size("_c_vec_id")).collect()]
+    assert sum(sizes) == 500 and max(sizes) <= 60
+
+
 def test_search_in_an_empty_corpus_finds_nothing(spark):
     corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
     assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
