@@ -156,9 +156,10 @@ def gated_retrieval(questions: DataFrame, query_vectors: DataFrame,
     hits only. Only gated questions are searched; every other question keeps an empty context.
     """
     gated = questions.withColumn("needs_retrieval", T.needs_retrieval("query"))
-    wanted = gated.filter("needs_retrieval").select("query_id")
-    first_vec = (query_vectors.join(wanted, "query_id", "left_semi")
-                 .groupBy("query_id").agg(F.min("query_vec_id").alias("query_vec_id")))
+    # Measured, so that vectors stay where they are while few questions are asked.
+    wanted = small_side(gated.filter("needs_retrieval").select("query_id"))
+    first_vec = small_side(query_vectors.join(wanted, "query_id", "left_semi")
+                           .groupBy("query_id").agg(F.min("query_vec_id").alias("query_vec_id")))
     q = query_vectors.join(first_vec, ["query_id", "query_vec_id"], "left_semi")
     found = retrieval.knn_join(q, index_vectors, k, q_extra=("query_id",), c_extra=("doc_id", "chunk_no"))
     deduped = retrieval.dedupe_hits(retrieval.slice_passages(found, documents))

@@ -13,6 +13,7 @@ from ..functions import text as T
 from ..operators.joins import released
 from ..operators.retrieval import prepare_corpus
 from ..plans.retrieval import gated_retrieval
+from ..session import reliable_checkpoint
 
 PROMPT_COLUMNS = ("query_id", "query", "needs_retrieval", "context", "prompt")
 
@@ -24,10 +25,11 @@ def start_question_prompts(stream: DataFrame, query_vectors: DataFrame, index_ve
 
     Questions are deduplicated by query_id in checkpointed state; each micro-batch is cleaned,
     gated and retrieved against the static index and written to its own folder, so a replayed
-    batch overwrites its own output instead of adding rows. The index is prepared once for the
-    whole stream; what a batch caches is released when it ends.
+    batch overwrites its own output instead of adding rows. The index and the question vectors are
+    stored once for the whole stream, so a batch only reads them; what it caches is released when it ends.
     """
     index = prepare_corpus(index_vectors, c_extra=("doc_id", "chunk_no"))
+    query_vectors = reliable_checkpoint(query_vectors)
     cleaned = (stream.withColumn("query", T.strip_whitespace("query"))
                .filter(F.col("query").isNotNull() & (F.length("query") > 0))
                .dropDuplicates(["query_id"]).select("query_id", "query"))

@@ -13,6 +13,7 @@ from shopgrain.operators.ranking import dense_number
 from shopgrain.plans import corpus, corpus_job, merges
 from shopgrain.plans import retrieval as PR
 from shopgrain.sources.tables import read_table
+from shopgrain.streaming.questions import read_question_prompts, start_question_prompts
 
 
 def cached(spark):
@@ -157,3 +158,26 @@ def test_distance_profile(spark):
     nearest = spark.createDataFrame([(1, 0.5), (2, 1.5), (3, 1.0)], "query_id long, distance double")
     got = sorted(tuple(r) for r in quality.distance_profile(questions, nearest).collect())
     assert got == [("s", 2, 1, 1.0, 1.5, "far"), ("t", 1, 0, 1.0, 1.0, "far too")]
+
+
+def test_question_stream_reads_its_vectors_once_for_all_batches(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    vectors = clustered(spark, 30, 10, "query_vec_id").withColumn("query_id", F.col("query_vec_id"))
+    counted = vectors.mapInPandas(count, vectors.schema)
+    index = clustered(spark, 20, 11, "vec_id").select("vec_id", F.lit(1).cast("long").alias("doc_id"), F.lit(0).alias("chunk_no"), "embedding")
+    documents = spark.createDataFrame([(1, "a.md", "made-up text")], "doc_id long, source string, text string")
+    inbox = str(tmp_path / "inbox")
+    # Made-up questions, one file each.
+    for i in range(3):
+        spark.createDataFrame([(i, "What is the pricing trend?")], "query_id long, query string").coalesce(1).write.mode("append").parquet(inbox)
+    stream = spark.readStream.schema("query_id long, query string").option("maxFilesPerTrigger", 1).parquet(inbox)
+    out = str(tmp_path / "prompts")
+    start_question_prompts(stream, counted, index, documents, out, str(tmp_path / "checkpoint")).awaitTermination()
+    rows = read_question_prompts(spark, out).collect()
+    assert len(rows) == 3 and all("made-up text" in r.context for r in rows)
+    assert read.value <= 2 * 30  # a checkpoint computes its rows twice
