@@ -11,7 +11,7 @@ best rows per query, so vectors are shuffled once, when they are packed, however
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +29,13 @@ from .joins import keep, small_side
 CHUNK_SIZE = 300
 TILE_ROWS = 4096
 BROADCAST_CORPUS_BYTES = 100_000_000
-PARTITION_BYTES = 64_000_000
+PARTITION_BYTES = 48_000_000
 QUERY_BATCH = 256
 VISIT_BATCH = 4096
-PAIR_BATCH = 8192
+VECTOR_BATCH = 512
+CELL_BATCH = 64
+GUESS_BATCH = 2 ** 19
+PAIR_BATCH = 2048
 
 
 def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, text: str = "text",
@@ -148,8 +151,9 @@ def _pack(rows: DataFrame, columns: Sequence[str], vec: str, size: int, side: st
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, size):
-                part = batch.slice(start, size)
+            even = math.ceil(batch.num_rows / max(math.ceil(batch.num_rows / size), 1))
+            for start in range(0, batch.num_rows, even or 1):
+                part = batch.slice(start, even)
                 arrays = [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(c)) for c in columns]
                 vectors = part.column(vec).flatten().to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_arrays([*arrays, pa.array([vectors.tobytes()], pa.binary())], [*names, f"{side}vec"])
@@ -215,11 +219,13 @@ def _search_blocks(queries: DataFrame, corpus: SearchCorpus, k: int, qkey: str,
         best = spark.createDataFrame([], schema)
     else:
         sc, parts = spark.sparkContext, corpus.blocks.rdd.getNumPartitions()
-        tasks = max(math.ceil(queries.count() / tile_rows), math.ceil(sc.defaultParallelism / parts))
+        # A little room, as hashing does not fill all partitions alike: each should make one block.
+        tasks = max(math.ceil(queries.count() / (0.9 * tile_rows)), math.ceil(sc.defaultParallelism / parts))
         blocks = _pack(queries.repartition(tasks, qkey), q_columns, vec, tile_rows, "_q")
         cells = sc.broadcast((corpus.cells.centroids, corpus.cells.sizes, corpus.cells.inner, corpus.cells.outer))
         types = [np.float32 if df.schema[vec].dataType.elementType == T.FloatType() else np.float64 for df in (queries, corpus.rows)]
-        best = blocks.crossJoin(corpus.blocks).mapInArrow(
+        # The hint gives a task one partition of either side; a broadcast would give it all blocks of one.
+        best = blocks.hint("shuffle_replicate_nl").crossJoin(corpus.blocks).mapInArrow(
             _block_kernel(cells, k, n_probe, q_columns, c_columns, types), schema)
     return _merge_topk(best, k, qkey, ckey).select(qkey, *q_extra, "rank", ckey, *c_extra, "distance")
 
@@ -264,19 +270,21 @@ class Nearest:
     """The ``k`` nearest vectors found so far for each query of a block: distance, key and place in the corpus."""
 
     def __init__(self, Q: np.ndarray, cells: tuple, k: int, n_probe: int | None):
-        centroids, sizes, inner, outer = cells
-        apart = _distances(Q, centroids)
+        self.centroids, self.sizes, self.inner, self.outer = cells
         self.distance = np.full((len(Q), k), np.inf)
         self.place = np.full((len(Q), k), -1)
         self.key = None
         self.norm = np.einsum("ij,ij->i", Q, Q, dtype=np.float64)
-        if n_probe is None:
-            self.gap = _shell_gap(apart, inner, outer)
-            # All members of a cell lie within its outer distance, so one with k members bounds the k-th distance.
-            self.reach = np.where(sizes >= k, (apart + outer) ** 2 * (1 + 1e-6) + 1e-6, np.inf).min(axis=1)
-        else:
-            self.gap = np.where(_first_cells(apart, sizes, k, n_probe), 0.0, np.inf)
-            self.reach = np.full(len(Q), np.finfo(np.float64).max)
+        self.reach = np.full(len(Q), np.finfo(np.float64).max)
+        self.chosen = None if n_probe is None else np.empty((len(Q), len(self.centroids)), dtype=bool)
+        for i in range(0, len(Q), VECTOR_BATCH):
+            part = slice(i, i + VECTOR_BATCH)
+            apart = _distances(Q[part], self.centroids)
+            if n_probe is None:
+                # All members of a cell lie within its outer distance, so one with k members bounds the k-th distance.
+                self.reach[part] = np.where(self.sizes >= k, (apart + self.outer) ** 2 * (1 + 1e-6) + 1e-6, np.inf).min(axis=1)
+            else:
+                self.chosen[part] = _first_cells(apart, self.sizes, k, n_probe)
 
     def compare(self, Q: np.ndarray, C: np.ndarray, keys: np.ndarray, cell: np.ndarray, offset: int) -> None:
         """Take in a block of corpus vectors, sorted by cell."""
@@ -284,24 +292,35 @@ class Nearest:
             self.key = np.full(self.distance.shape, keys[0], dtype=keys.dtype)
         starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
         norms = np.einsum("ij,ij->i", C, C, dtype=np.float64)
-        for a, b in zip(starts, [*starts[1:], len(cell)]):
-            visitors = np.flatnonzero(self.gap[:, cell[a]] ** 2 <= self.reach)
-            if not len(visitors):
-                continue
-            guess = self.norm[visitors, None] + norms[None, a:b] - 2 * (Q[visitors] @ C[a:b].T)
-            # So much can rounding change a guess; whatever may belong to the best is then compared in full precision.
-            slack = 2 * Q.shape[1] * np.finfo(guess.dtype if Q.dtype == C.dtype == np.float64 else np.float32).eps \
-                * (self.norm[visitors] + norms[a:b].max())
-            limit = self.reach[visitors]
-            k = self.distance.shape[1]
-            if b - a >= k and np.isinf(self.distance[visitors, -1]).any():
-                limit = np.minimum(limit, np.partition(guess, k - 1, axis=1)[:, k - 1] + slack)
-            query, member = np.nonzero(guess <= (limit + slack)[:, None])
-            for i in range(0, len(query), PAIR_BATCH):
-                self._add(Q, C, visitors[query[i:i + PAIR_BATCH]], a + member[i:i + PAIR_BATCH], keys, offset)
+        ends = np.r_[starts[1:], len(cell)]
+        for i in range(0, len(starts), CELL_BATCH):
+            some = cell[starts[i:i + CELL_BATCH]]
+            gap = None if self.chosen is not None else _shell_gap(
+                _distances(Q, self.centroids[some]), self.inner[some], self.outer[some])
+            for n, (a, b) in enumerate(zip(starts[i:i + CELL_BATCH], ends[i:i + CELL_BATCH])):
+                visitors = np.flatnonzero(self.chosen[:, some[n]] if gap is None else gap[:, n] ** 2 <= self.reach)
+                # Few at a time: each is compared with all members.
+                step = max(GUESS_BATCH // (b - a), 1)
+                for j in range(0, len(visitors), step):
+                    self._visit(Q, C, visitors[j:j + step], a, b, norms[a:b], keys, offset)
+
+    def _visit(self, Q: np.ndarray, C: np.ndarray, visitors: np.ndarray, a: int, b: int, norms: np.ndarray, keys: np.ndarray,
+               offset: int) -> None:
+        guess = self.norm[visitors, None] + norms[None, :] - 2 * (Q[visitors] @ C[a:b].T)
+        # So much can rounding change a guess; whatever may belong to the best is then compared in full precision.
+        slack = 2 * Q.shape[1] * np.finfo(guess.dtype if Q.dtype == C.dtype == np.float64 else np.float32).eps \
+            * (self.norm[visitors] + norms.max())
+        limit = self.reach[visitors]
+        k = self.distance.shape[1]
+        if b - a >= k and np.isinf(self.distance[visitors, -1]).any():
+            limit = np.minimum(limit, np.partition(guess, k - 1, axis=1)[:, k - 1] + slack)
+        query, member = np.divmod(np.flatnonzero(guess <= (limit + slack)[:, None]), b - a)
+        for i in range(0, len(query), PAIR_BATCH):
+            self._add(Q, C, visitors[query[i:i + PAIR_BATCH]], a + member[i:i + PAIR_BATCH], keys, offset)
 
     def _add(self, Q: np.ndarray, C: np.ndarray, query: np.ndarray, member: np.ndarray, keys: np.ndarray, offset: int) -> None:
-        diff = C[member].astype(np.float64) - Q[query]
+        diff = C[member].astype(np.float64)
+        diff -= Q[query]
         touched, k = np.unique(query), self.distance.shape[1]
         owner = np.r_[np.repeat(touched, k), query]
         columns = [np.concatenate([old[touched].ravel(), new]) for old, new in (
@@ -345,11 +364,13 @@ class CorpusCells:
         shared = corpus.sparkSession.sparkContext.broadcast(centroids)
 
         def place(batches):
-            for pdf in batches:
-                apart = _distances(pdf[vec], shared.value)
-                cell = apart.argmin(axis=1) if len(pdf) else np.zeros(0, dtype=int)
-                yield pdf.assign(_cell=cell.astype(np.int32), _apart=apart[np.arange(len(pdf)), cell])
-        members = reliable_checkpoint(corpus.mapInPandas(place, T.StructType(
+            for batch in batches:
+                cell, near = np.zeros(batch.num_rows, dtype=np.int32), np.zeros(batch.num_rows)
+                for start, X in _matrices(batch.column(vec)):
+                    apart = _distances(X, shared.value)
+                    cell[start:start + len(X)], near[start:start + len(X)] = apart.argmin(axis=1), apart.min(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell), pa.array(near)], [*batch.schema.names, "_cell", "_apart"])
+        members = reliable_checkpoint(corpus.mapInArrow(place, T.StructType(
             [*corpus.schema.fields, T.StructField("_cell", T.IntegerType()), T.StructField("_apart", T.DoubleType())])))
         sizes, inner, outer = (np.zeros(len(centroids)) for _ in range(3))
         for r in members.groupBy("_cell").agg(F.count("*").alias("n"), F.min("_apart").alias("a"), F.max("_apart").alias("b")).collect():
@@ -378,12 +399,22 @@ class CorpusCells:
         return queries.mapInPandas(choose, T.StructType([*queries.schema.fields, T.StructField("_cell", T.IntegerType())]))
 
 
+def _matrices(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """A column of vectors as small matrices, each with the number of its first row."""
+    for start in range(0, len(vectors), VECTOR_BATCH):
+        part = vectors.slice(start, VECTOR_BATCH)
+        yield start, part.flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1)
+
+
 def _distances(vectors: pd.Series | np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Distance of every vector to every centroid."""
-    if not len(vectors):
-        return np.zeros((0, len(centroids)))
-    X = (vectors if isinstance(vectors, np.ndarray) else np.stack(vectors.to_numpy())).astype(np.float64)
-    return np.sqrt(np.maximum((X * X).sum(1)[:, None] + (centroids * centroids).sum(1)[None, :] - 2.0 * X @ centroids.T, 0))
+    found = np.zeros((len(vectors), len(centroids)))
+    for i in range(0, len(vectors), VECTOR_BATCH):
+        part = vectors[i:i + VECTOR_BATCH]
+        X = (part if isinstance(part, np.ndarray) else np.stack(part.to_numpy())).astype(np.float64)
+        found[i:i + VECTOR_BATCH] = np.sqrt(np.maximum(
+            (X * X).sum(1)[:, None] + (centroids * centroids).sum(1)[None, :] - 2.0 * X @ centroids.T, 0))
+    return found
 
 
 def _nearest_cells(shared, vec: str, n: int, out: str):
@@ -410,26 +441,26 @@ def _with_cells(df: DataFrame, shared, vec: str, n: int) -> DataFrame:
 
 
 def _partial_sums(shared, vec: str):
-    """mapInPandas function: per partition, vector sums and counts per nearest centroid."""
+    """mapInArrow function: per partition, vector sums and counts per nearest centroid."""
     def run(batches):
         centroids = shared.value
         dim = centroids.shape[1]
         sums = np.zeros_like(centroids)
         counts = np.zeros(len(centroids), dtype=np.int64)
         cc = (centroids * centroids).sum(1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = np.stack(pdf[vec].to_numpy()).astype(np.float64)
-            if X.shape[1] != dim:
-                continue
-            nearest = np.argmin(cc[None, :] - 2.0 * X @ centroids.T, axis=1)
-            np.add.at(sums, nearest, X)
-            counts += np.bincount(nearest, minlength=len(centroids))
+        for batch in batches:
+            for _, X in _matrices(batch.column(vec)):
+                if X.shape[1] != dim:
+                    continue
+                X = X.astype(np.float64)
+                nearest = np.argmin(cc[None, :] - 2.0 * X @ centroids.T, axis=1)
+                np.add.at(sums, nearest, X)
+                counts += np.bincount(nearest, minlength=len(centroids))
         used = np.nonzero(counts)[0]
         if len(used):
-            yield pd.DataFrame({"cell": used.astype(np.int32), "n": counts[used],
-                                "s": [sums[i].tolist() for i in used]})
+            starts = pa.array(np.arange(len(used) + 1, dtype=np.int32) * dim, pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used]),
+                                              pa.ListArray.from_arrays(starts, pa.array(sums[used].ravel()))], ["cell", "n", "s"])
     return run
 
 
@@ -448,7 +479,7 @@ def refine_centroids(corpus: DataFrame, centroids: np.ndarray, vec: str = "embed
     sc = corpus.sparkSession.sparkContext
     for _ in range(steps):
         shared = sc.broadcast(centroids)
-        partial = corpus.select(vec).mapInPandas(_partial_sums(shared, vec), schema)
+        partial = corpus.select(vec).mapInArrow(_partial_sums(shared, vec), schema)
         rows = partial.groupBy("cell").applyInPandas(_combine_sums, schema).collect()
         shared.unpersist()
         updated = centroids.copy()

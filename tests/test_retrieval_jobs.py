@@ -2,6 +2,7 @@
 
 import json
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -71,6 +72,22 @@ def test_large_corpus_is_searched_in_small_blocks(spark):
     assert sum(sizes) == 500 and max(sizes) <= 60
 
 
+def test_comparing_blocks_takes_little_memory():
+    rng = np.random.default_rng(10)
+    Q, C = (rng.normal(size=(4096, 16)).astype(np.float32) for _ in range(2))
+    one_cell = np.zeros((1, 16)), np.array([4096.0]), np.zeros(1), np.array([20.0])
+    tracemalloc.start()
+    try:
+        best = retrieval.Nearest(Q, one_cell, 3, None)
+        best.compare(Q, C, np.arange(4096), np.zeros(4096, dtype=np.int32), 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000
+    exact = ((Q[:50, None].astype(np.float64) - C[None]) ** 2).sum(2)
+    assert np.array_equal(best.place[:50], exact.argsort(axis=1)[:, :3])
+
+
 def test_search_in_an_empty_corpus_finds_nothing(spark):
     corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
     assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
