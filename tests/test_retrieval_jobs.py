@@ -88,6 +88,19 @@ def test_comparing_blocks_takes_little_memory():
     assert np.array_equal(best.place[:50], exact.argsort(axis=1)[:, :3])
 
 
+def test_distances_to_centroids_take_little_memory():
+    rng = np.random.default_rng(11)
+    X, centroids = rng.normal(size=(10_000, 256)).astype(np.float32), rng.normal(size=(4, 256))
+    tracemalloc.start()
+    try:
+        apart = retrieval._distances(X, centroids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 10_000_000
+    assert np.allclose(apart, np.stack([np.linalg.norm(X - c, axis=1) for c in centroids], axis=1))
+
+
 def test_search_in_an_empty_corpus_finds_nothing(spark):
     corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
     assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
