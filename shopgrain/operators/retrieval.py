@@ -47,20 +47,24 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE, text: str = "text",
 
 
 def _tile_kernel(k: int, qkey: str, ckey: str, vec: str, q_extra: Sequence[str], c_extra: Sequence[str]):
-    """Cogroup function: exact top-k of one query tile against one corpus tile."""
+    """Function of queries, corpus rows and their vectors (a matrix of doubles): exact top-k of every query.
+
+    Besides its arguments it needs little memory, however large the corpus is.
+    """
     out_cols = [qkey, *q_extra, ckey, *c_extra, "distance"]
 
-    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
+    def kernel(qdf: pd.DataFrame, cdf: pd.DataFrame, C: np.ndarray) -> pd.DataFrame:
         if qdf.empty or cdf.empty:
             return pd.DataFrame({c: [] for c in out_cols})
-        C = np.stack(cdf[vec].to_numpy()).astype(np.float64)
         cids = cdf[ckey].to_numpy()
         cc = np.einsum("ij,ij->i", C, C)
         kk = min(k, len(cids))
         m = min(len(cids), kk + 8)
         frames = []
-        for start in range(0, len(qdf), QUERY_BATCH):
-            part = qdf.iloc[start:start + QUERY_BATCH]
+        # Few at a time: each is compared with the whole corpus.
+        step = max(min(QUERY_BATCH, GUESS_BATCH // len(cids)), 1)
+        for start in range(0, len(qdf), step):
+            part = qdf.iloc[start:start + step]
             Q = np.stack(part[vec].to_numpy()).astype(np.float64)
             qq = np.einsum("ij,ij->i", Q, Q)
             approx = qq[:, None] + cc[None, :] - 2.0 * (Q @ C.T)
@@ -79,10 +83,10 @@ def _tile_kernel(k: int, qkey: str, ckey: str, vec: str, q_extra: Sequence[str],
                     outside[c_i] = False
                     if (approx[i, outside] <= kth + 2 * tol[i]).any():
                         # Near-ties outside the candidates: settle this query exactly.
-                        full = ((C - Q[i]) ** 2).sum(axis=1)
-                        c_i = np.arange(len(cids))
-                        d_i = full
-                        order = np.lexsort((cids, full))[:kk]
+                        c_i = np.flatnonzero(approx[i] <= kth + 2 * tol[i])
+                        d_i = np.concatenate([((C[c_i[j:j + PAIR_BATCH]] - Q[i]) ** 2).sum(axis=1)
+                                              for j in range(0, len(c_i), PAIR_BATCH)])
+                        order = np.lexsort((cids[c_i], d_i))[:kk]
                 rows_q.extend([start + i] * kk)
                 rows_c.extend(c_i[order])
                 rows_d.extend(d_i[order])
@@ -130,8 +134,9 @@ def prepare_corpus(corpus: DataFrame, ckey: str = "vec_id", vec: str = "embeddin
         return SearchCorpus(rows, 0, None)
     if size.n * size.dim * 8 <= max_bytes:
         table = rows.toArrow()
-        local = table.drop_columns([vec]).to_pandas()
-        local[vec] = list(table[vec].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size.dim))
+        # One matrix of doubles, as the search needs it: no task makes a copy of its own.
+        vectors = table[vec].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), size.dim)
+        local = table.drop_columns([vec]).to_pandas(), vectors.astype(np.float64)
         return SearchCorpus(rows, size.n, corpus.sparkSession.sparkContext.broadcast(local))
     ship_package(corpus.sparkSession)
     rows = reliable_checkpoint(rows)
@@ -173,11 +178,11 @@ def _broadcast_topk(queries: DataFrame, corpus: SearchCorpus, k: int, qkey: str,
                            T.StructField("distance", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 
     def run(batches):
-        corpus_pdf = shared.value
+        corpus_pdf, vectors = shared.value
         for qdf in batches:
             if qdf.empty:
                 continue
-            out = kernel(qdf, corpus_pdf)
+            out = kernel(qdf, corpus_pdf, vectors)
             out["rank"] = out.groupby(qkey, sort=False).cumcount().astype("int32") + 1
             yield out
 

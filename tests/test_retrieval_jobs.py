@@ -5,6 +5,7 @@ import os
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shopgrain.models.standins import echo_generator, hashing_encoder, space_tokenizer
@@ -101,6 +102,24 @@ def test_distances_to_centroids_take_little_memory():
     assert np.allclose(apart, np.stack([np.linalg.norm(X - c, axis=1) for c in centroids], axis=1))
 
 
+def test_searching_a_shared_corpus_takes_little_memory():
+    rng = np.random.default_rng(12)
+    Q, C = rng.normal(size=(300, 64)), rng.normal(size=(40_000, 64))
+    C[5000:35_000] = Q[0]  # far more equally near vectors than are wanted
+    search = retrieval._tile_kernel(3, "query_vec_id", "vec_id", "embedding", (), ())
+    queries, rows = pd.DataFrame({"query_vec_id": range(300), "embedding": list(Q)}), pd.DataFrame({"vec_id": range(40_000)})
+    tracemalloc.start()
+    try:
+        found = search(queries, rows, C)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
+    got = found["vec_id"].to_numpy().reshape(300, 3)
+    assert got[0].tolist() == [5000, 5001, 5002]
+    assert all(np.array_equal(got[i], ((C - Q[i]) ** 2).sum(1).argsort(kind="stable")[:3]) for i in range(0, 300, 30))
+
+
 def test_search_in_an_empty_corpus_finds_nothing(spark):
     corpus_rows, queries = clustered(spark, 5, 3, "vec_id").limit(0), clustered(spark, 5, 4, "query_vec_id")
     assert retrieval.knn_join(queries, corpus_rows).count() == retrieval.approx_knn_join(queries, corpus_rows).count() == 0
